@@ -23,8 +23,13 @@ def drop_null_link_keys(links: DataFrame) -> DataFrame:
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
-    """One row per (NPI, site); the other columns are constant per feed."""
-    return links.dropDuplicates(["provider_npi", "practice_site_id"])
+    """One row per (NPI, site); the other columns are constant per feed.
+
+    Distinct runs on the two keys and the source label only (a hash aggregate with
+    map-side combining); the relationship type is a constant added afterwards.
+    """
+    return (links.select("provider_npi", "practice_site_id", "last_seen_source").distinct()
+            .withColumn("relationship_type", F.lit(LINK_RELATIONSHIP)))
 
 
 def provider_site_links(encounter_obs: DataFrame) -> DataFrame:

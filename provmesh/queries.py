@@ -8,6 +8,8 @@ in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,3 +83,223 @@ def gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = _feed_obs(spark, data_dir)
     return P.gold_view(L.provider_site_links(_encounter_obs(spark, data_dir)),
                        R.resolve_providers(obs), R.resolve_sites(obs))
+
+
+# --- quality and steward reports -------------------------------------------------------
+
+def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and pass flag for every column of both feeds."""
+    from provmesh.operators.quality import null_counts
+    return null_counts(T.registry(spark, data_dir), "npi_registry").unionByName(
+        null_counts(T.encounters(spark, data_dir), "encounters"))
+
+
+def validate_npi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format and check-digit verdict for every NPI value seen, with its frequency."""
+    from provmesh.operators.quality import npi_validation
+    return npi_validation(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                          T.registry_changes(spark, data_dir))
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of the feeds' known defects."""
+    from provmesh.operators.quality import data_quality_summary as dq
+    return dq(T.registry(spark, data_dir), T.encounters(spark, data_dir))
+
+
+def conflicting_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry NPIs delivered several times with disagreeing values."""
+    from provmesh.operators.quality import conflicting_registry_records as crr
+    return crr(T.registry(spark, data_dir))
+
+
+def registry_only_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry providers that no encounter cites, hence absent from the gold view."""
+    reg = O.observations(T.registry(spark, data_dir), O.REGISTRY)
+    seen = T.encounters(spark, data_dir).select(
+        F.col("treating_provider_npi").alias("npi")).where(F.col("npi").isNotNull()).distinct()
+    from provmesh.operators.survivorship import first_non_null
+    per_npi = (reg.where(F.col("npi").isNotNull()).groupBy("npi")
+               .agg(first_non_null(F.col("provider_name"), F.col("obs_order")).alias("canonical_provider_name"),
+                    first_non_null(F.col("specialty"), F.col("obs_order")).alias("primary_specialty"),
+                    F.count(F.lit(1)).alias("registry_rows")))
+    return (per_npi.join(seen, "npi", "left_anti")
+            .select(F.col("npi").alias("provider_npi"), "canonical_provider_name",
+                    "primary_specialty", "registry_rows"))
+
+
+def unknown_npi_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPIs cited by encounters that the registry does not know."""
+    from provmesh.functions.npi import npi_format_ok, npi_luhn_ok
+    from provmesh.operators.survivorship import first_non_null
+    enc = O.observations(T.encounters(spark, data_dir), O.ENCOUNTERS)
+    known = T.registry(spark, data_dir).select("npi").where(F.col("npi").isNotNull()).distinct()
+    per_npi = (enc.where(F.col("npi").isNotNull()).groupBy("npi")
+               .agg(F.count_distinct(F.col("obs_order.k0")).alias("record_count"),
+                    first_non_null(F.col("provider_name"), F.col("obs_order")).alias("first_display_name")))
+    return (per_npi.join(known, "npi", "left_anti")
+            .select("npi", "record_count", "first_display_name",
+                    npi_format_ok("npi").alias("format_ok"), npi_luhn_ok("npi").alias("luhn_ok")))
+
+
+def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of each provider's name per feed, flagged when it is the canonical one."""
+    obs = _feed_obs(spark, data_dir)
+    variants = (obs.where(F.col("npi").isNotNull() & F.col("provider_name").isNotNull())
+                .groupBy(F.col("npi").alias("provider_npi"), F.col("src").alias("source_system"),
+                         "provider_name")
+                .agg(F.count(F.lit(1)).alias("occurrences")))
+    canon = R.resolve_providers(obs).select("provider_npi", "canonical_provider_name")
+    return (variants.join(canon, "provider_npi", "left")
+            .select("provider_npi", "source_system", "provider_name", "occurrences",
+                    F.coalesce(F.col("provider_name") == F.col("canonical_provider_name"),
+                               F.lit(False)).alias("is_canonical")))
+
+
+# --- lineage and documented columns ------------------------------------------------------
+
+DEFAULT_RUN_DATE = _dt.date(2025, 1, 15)
+DEFAULT_RUN_TS = _dt.datetime(2025, 1, 15, tzinfo=_dt.timezone.utc)
+DEFAULT_BUILD_ID = "local-demo-001"
+
+
+def lineage_stamp(spark: SparkSession, data_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every landed record stamped with its source and the run's ingest date."""
+    from provmesh.operators.lineage import lineage_stamp as stamp
+    rows = record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir), [], [])
+    return stamp(rows, F.col("source_system"), run_date)
+
+
+def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source observed each provider and site first and last, and when."""
+    from provmesh.operators.lineage import first_last_seen as fls
+    return fls(_feed_obs(spark, data_dir))
+
+
+def audit_columns(spark: SparkSession, data_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+                  build_id: str = DEFAULT_BUILD_ID) -> DataFrame:
+    """The gold view with the run's ingest date and build id."""
+    return P.with_audit_columns(gold_view(spark, data_dir), run_date, build_id)
+
+
+def provider_validity_columns(spark: SparkSession, data_dir: str,
+                              run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Gold providers with open type-2 validity columns."""
+    return P.with_validity_columns(P.gold_providers(resolve_providers(spark, data_dir)), run_ts)
+
+
+def specialty_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry specialty, else the encounter-side specialty, with its source."""
+    obs = O.feed_observations(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                              encounter_map=O.ENCOUNTERS.with_specialty("treating_specialty"))
+    return R.resolve_specialty(obs)
+
+
+def canonical_providers_documented(spark: SparkSession, data_dir: str,
+                                   run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Gold providers with every documented column, from one aggregation per NPI."""
+    from provmesh.operators.lineage import documented_providers
+    obs = O.feed_observations(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                              encounter_map=O.ENCOUNTERS.with_specialty("treating_specialty"))
+    return documented_providers(obs, run_ts)
+
+
+# --- encounter activity ------------------------------------------------------------------
+
+def encounter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per encounter record, with delivery and version counts."""
+    from provmesh.operators.activity import encounter_dedup as dedup
+    return dedup(T.encounters(spark, data_dir))
+
+
+def provider_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import provider_encounter_counts as f
+    return f(T.encounters(spark, data_dir))
+
+
+def site_monthly_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import site_monthly_encounters as f
+    return f(T.encounters(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import late_arrival_report as f
+    return f(T.encounters(spark, data_dir))
+
+
+def provider_quarterly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import provider_quarterly_pivot as f
+    return f(T.encounters(spark, data_dir))
+
+
+def top_providers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import top_providers_per_state as f
+    return f(T.encounters(spark, data_dir))
+
+
+def top_sites_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import top_sites_per_state as f
+    return f(T.encounters(spark, data_dir), resolve_sites(spark, data_dir))
+
+
+def state_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import state_city_rollup as f
+    return f(T.encounters(spark, data_dir))
+
+
+def specialty_state_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.activity import specialty_state_cube as f
+    return f(T.registry(spark, data_dir))
+
+
+def link_first_last_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link with first/last encounter and receipt times, records and patients."""
+    from provmesh.operators.activity import link_activity
+    return link_activity(T.encounters(spark, data_dir))
+
+
+def inactive_links(spark: SparkSession, data_dir: str,
+                   run_ts: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
+    """Links with no encounter in the 180 days before the run time."""
+    from provmesh.operators.activity import inactive_links as f
+    return f(link_first_last_encounter(spark, data_dir), run_ts)
+
+
+def xref_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that appeared or disappeared between 2023 and 2024."""
+    from provmesh.operators.activity import link_year_diff
+    return link_year_diff(T.encounters(spark, data_dir))
+
+
+def provider_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's encounters split into sessions at gaps over four hours."""
+    from provmesh.operators.activity import activity_sessions
+    return activity_sessions(T.encounters(spark, data_dir))
+
+
+def providers_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers per resolved site, by encounter links and by registry listing."""
+    obs = _feed_obs(spark, data_dir)
+    sites = R.resolve_sites(obs).select("practice_site_id", "canonical_practice_name")
+    linked = (L.provider_site_links(_encounter_obs(spark, data_dir))
+              .groupBy("practice_site_id").agg(F.count(F.lit(1)).alias("linked_providers")))
+    listed = (O.observations(T.registry(spark, data_dir), O.REGISTRY)
+              .where(F.col("npi").isNotNull())
+              .groupBy("practice_site_id").agg(F.count_distinct("npi").alias("registry_providers")))
+    return (sites.join(linked, "practice_site_id", "left").join(listed, "practice_site_id", "left")
+            .fillna(0, ["linked_providers", "registry_providers"]))
+
+
+def sites_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites per provider, by encounter links and by registry listing."""
+    obs = _feed_obs(spark, data_dir)
+    providers = (R.resolve_providers(obs).where(F.col("provider_npi").isNotNull())
+                 .select("provider_npi", "canonical_provider_name"))
+    linked = (L.provider_site_links(_encounter_obs(spark, data_dir))
+              .groupBy("provider_npi").agg(F.count(F.lit(1)).alias("linked_sites")))
+    listed = (O.observations(T.registry(spark, data_dir), O.REGISTRY)
+              .where(F.col("npi").isNotNull())
+              .groupBy(F.col("npi").alias("provider_npi"))
+              .agg(F.count_distinct("practice_site_id").alias("registry_sites")))
+    return (providers.join(linked, "provider_npi", "left").join(listed, "provider_npi", "left")
+            .fillna(0, ["linked_sites", "registry_sites"]))

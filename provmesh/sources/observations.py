@@ -37,10 +37,14 @@ class FeedMapping:
     address: str
     order: tuple[str, ...]
     specialty: str | None = None
+    event_time: str | None = None
 
     def with_specialty(self, column: str | None) -> "FeedMapping":
         return replace(self, specialty=column)
 
+    def with_event_time(self, column: str | None) -> "FeedMapping":
+        return replace(self, event_time=column)
+
     def with_order(self, *order: str) -> "FeedMapping":
         return replace(self, order=tuple(order))
 
@@ -48,12 +52,14 @@ class FeedMapping:
 REGISTRY = FeedMapping(
     label=REGISTRY_LABEL, rank=0, npi="npi", provider_name="provider_name",
     site_name="practice_name", address="practice_address",
-    order=("row_id", "CAST(NULL AS TIMESTAMP)"), specialty="primary_specialty")
+    order=("row_id", "CAST(NULL AS TIMESTAMP)"), specialty="primary_specialty",
+    event_time="updated_ts")
 
 ENCOUNTERS = FeedMapping(
     label=ENCOUNTER_LABEL, rank=1, npi="treating_provider_npi",
     provider_name="treating_provider_name", site_name="encounter_location_name",
-    address="encounter_location_address", order=("record_id", "received_ts"))
+    address="encounter_location_address", order=("record_id", "received_ts"),
+    event_time="encounter_ts")
 
 
 def observation_order(mapping: FeedMapping) -> Column:
@@ -67,10 +73,12 @@ def observations(df: DataFrame, mapping: FeedMapping) -> DataFrame:
     """One observation per source row with the standard columns.
 
     Columns: ``src``, ``src_rank``, ``obs_order``, ``npi``, ``provider_name``,
-    ``specialty``, ``site_name``, ``address`` and ``practice_site_id``.
+    ``specialty``, ``site_name``, ``address``, ``practice_site_id`` and ``event_ts``.
     """
     specialty = (F.col(mapping.specialty) if mapping.specialty
                  else F.lit(None).cast("string"))
+    event_ts = (F.col(mapping.event_time) if mapping.event_time
+                else F.lit(None).cast("timestamp"))
     return df.select(
         F.lit(mapping.label).alias("src"),
         F.lit(mapping.rank).alias("src_rank"),
@@ -81,6 +89,7 @@ def observations(df: DataFrame, mapping: FeedMapping) -> DataFrame:
         F.col(mapping.site_name).alias("site_name"),
         F.col(mapping.address).alias("address"),
         site_id_of_struct(mapping.address).alias("practice_site_id"),
+        event_ts.alias("event_ts"),
     )
 
 

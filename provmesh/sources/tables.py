@@ -9,9 +9,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A table stored as one large row group is read by one task, which then also computes
+    every per-row expression (site ids, JSON parsing) alone. Large tables already have
+    far more splits than cores, so for them this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table by name, e.g. ``npi_registry`` or ``encounters``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_if_narrow(spark.read.parquet(table_path(data_dir, name)))
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
