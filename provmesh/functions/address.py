@@ -131,12 +131,12 @@ def standardized_fields(address, abbreviations: Column) -> dict[str, Column]:
 
 # --- the same definitions as SQL text, for DuckDB reference queries ----------------------
 
-def _sql_chars(chars: str) -> str:
+def sql_chars(chars: str) -> str:
     return "||".join(f"chr({ord(c)})" for c in chars)
 
 
 def sql_site_id_part(expr: str) -> str:
-    return (f"replace(upper(trim(coalesce({expr}, ''), {_sql_chars(STRIP_CHARS)})), "
+    return (f"replace(upper(trim(coalesce({expr}, ''), {sql_chars(STRIP_CHARS)})), "
             f"'  ', ' ')")
 
 

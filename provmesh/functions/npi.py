@@ -47,3 +47,23 @@ def npi_luhn_ok(c) -> Column:
     v = _as_col(c)
     fmt = npi_format_ok(v)
     return F.when(fmt, (_luhn_sum(NPI_PREFIX, v) % 10) == 0).otherwise(fmt)
+
+
+# --- the same checks as SQL text, for DuckDB reference queries ---------------------------
+
+def sql_npi_format_ok(expr: str) -> str:
+    return f"regexp_full_match({expr}, '[0-9]{{10}}')"
+
+
+def sql_npi_luhn_ok(expr: str) -> str:
+    digits = NPI_PREFIX
+    n = len(digits) + 10
+    terms = []
+    for pos in range(n):
+        from_right = n - 1 - pos
+        d = (str(int(digits[pos])) if pos < len(digits)
+             else f"(ascii(substr({expr}, {pos - len(digits) + 1}, 1)) - 48)")
+        terms.append(f"(CASE WHEN {d} * 2 > 9 THEN {d} * 2 - 9 ELSE {d} * 2 END)"
+                     if from_right % 2 == 1 else d)
+    return (f"(CASE WHEN {sql_npi_format_ok(expr)} THEN ({' + '.join(terms)}) % 10 = 0 "
+            f"ELSE {sql_npi_format_ok(expr)} END)")

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provmesh.functions.address import STRIP_CHARS, site_id_of_struct
+from provmesh.functions.address import STRIP_CHARS, site_id_of_struct, sql_chars, sql_site_id
+from provmesh.operators.publish import FEED_OBSERVATIONS_SQL, RESOLVED_SITES_SQL
 
 ENCOUNTER_COLUMNS = ["record_id", "internal_patient_id", "treating_provider_npi",
                      "treating_provider_name", "treating_specialty", "encounter_location_name",
@@ -78,13 +79,13 @@ def site_monthly_encounters(enc: DataFrame) -> DataFrame:
 
 def late_arrival_report(enc: DataFrame) -> DataFrame:
     rows = deliveries(enc, "encounter_ts")
-    delay_s = F.col("received_ts").cast("double") - F.col("encounter_ts").cast("double")
+    delay_us = F.unix_micros("received_ts") - F.unix_micros("encounter_ts")
     return (rows.groupBy(F.to_date("received_ts").alias("received_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("encounter_ts").alias("timed_rows"),
-                 F.count_if(delay_s > 86400).alias("late_1d"),
-                 F.count_if(delay_s > 7 * 86400).alias("late_7d"),
-                 F.max(delay_s / 3600.0).alias("max_delay_hours")))
+                 F.count_if(delay_us > 86_400_000_000).alias("late_1d"),
+                 F.count_if(delay_us > 7 * 86_400_000_000).alias("late_7d"),
+                 F.max(delay_us / 3.6e9).alias("max_delay_hours")))
 
 
 QUARTERS = [f"q{y}_{q}" for y in (2023, 2024) for q in (1, 2, 3, 4)]
@@ -177,11 +178,11 @@ def link_activity(enc: DataFrame) -> DataFrame:
 def inactive_links(link_table: DataFrame, run_ts: dt.datetime, days: int = 180) -> DataFrame:
     """Links whose last encounter is older than ``days`` before the run time."""
     run = F.lit(run_ts).cast("timestamp")
-    secs = run.cast("double") - F.col("last_encounter_ts").cast("double")
+    idle_us = F.unix_micros(run) - F.unix_micros("last_encounter_ts")
     return (link_table.where(F.col("last_encounter_ts").isNotNull()
                              & (F.col("last_encounter_ts") < run - F.expr(f"INTERVAL {days} DAYS")))
             .select("provider_npi", "practice_site_id", "last_encounter_ts",
-                    F.floor(secs / 86400).cast("int").alias("days_inactive")))
+                    F.floor(idle_us / 86_400_000_000).cast("int").alias("days_inactive")))
 
 
 def link_year_diff(enc: DataFrame, year_a: int = 2023, year_b: int = 2024) -> DataFrame:
@@ -219,7 +220,6 @@ def activity_sessions(enc: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     rows = (cur.where(F.col("treating_provider_npi").isNotNull() & F.col("encounter_ts").isNotNull())
             .select(F.col("treating_provider_npi").alias("npi"),
                     F.col("encounter_ts").alias("ts"), "practice_site_id"))
-    secs = F.col("ts").cast("double")
     rows = rows.withColumn("bucket", F.floor(F.unix_micros("ts") / (gap_seconds * 1_000_000)))
     # distinct times per (provider, bucket): their predecessor decides session starts
     times = rows.select("npi", "bucket", "ts").distinct()
@@ -230,7 +230,7 @@ def activity_sessions(enc: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
               .join(bucket_last, ["npi", "bucket"], "left")
               .withColumn("prev", F.coalesce("prev", "prev_bucket_last"))
               .withColumn("is_start", F.col("prev").isNull()
-                          | (secs - F.col("prev").cast("double") > gap_seconds))
+                          | (F.unix_micros("ts") - F.unix_micros("prev") > gap_seconds * 1_000_000))
               .withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("ts")))
                           .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
     # the last start before each bucket, carried over the per-bucket summary
@@ -244,3 +244,128 @@ def activity_sessions(enc: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
             .agg(F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("encounter_count"),
                  F.count_distinct("practice_site_id").alias("site_count")))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+def sql_clean_dimension(expr: str) -> str:
+    return f"nullif(upper(trim({expr}, {sql_chars(STRIP_CHARS)})), '')"
+
+
+_SITE = sql_site_id("encounter_location_address")
+_UTC = "timezone('UTC', {})"
+
+CURRENT_ENCOUNTERS_SQL = """
+cur AS (SELECT * FROM encounters
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_ts DESC) = 1)"""
+
+ENCOUNTER_DEDUP_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL},
+c AS (SELECT record_id, count(*) AS delivery_count, count(DISTINCT received_ts) AS versions
+      FROM encounters GROUP BY record_id)
+SELECT cur.*, c.delivery_count, c.versions FROM cur JOIN c USING (record_id)"""
+
+PROVIDER_ENCOUNTER_COUNTS_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL}
+SELECT treating_provider_npi AS provider_npi, count(*) AS encounter_count,
+       count(DISTINCT internal_patient_id) AS patient_count, count(DISTINCT {_SITE}) AS site_count,
+       min(encounter_ts) AS first_encounter_ts, max(encounter_ts) AS last_encounter_ts
+FROM cur GROUP BY treating_provider_npi"""
+
+SITE_MONTHLY_ENCOUNTERS_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL}
+SELECT {_SITE} AS practice_site_id,
+       CAST(date_trunc('month', {_UTC.format('encounter_ts')}) AS DATE) AS month,
+       count(*) AS encounter_count, count(DISTINCT treating_provider_npi) AS provider_count
+FROM cur WHERE encounter_ts IS NOT NULL GROUP BY 1, 2"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT record_id, received_ts, encounter_ts FROM encounters)
+SELECT CAST({_UTC.format('received_ts')} AS DATE) AS received_date, count(*) AS rows,
+       count(encounter_ts) AS timed_rows,
+       count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(encounter_ts) > 86400000000) AS late_1d,
+       count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(encounter_ts) > 604800000000) AS late_7d,
+       max((epoch_us(received_ts) - epoch_us(encounter_ts)) / 3600000000.0) AS max_delay_hours
+FROM d GROUP BY 1"""
+
+PROVIDER_QUARTERLY_PIVOT_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL},
+k AS (SELECT treating_provider_npi AS npi, year({_UTC.format('encounter_ts')}) AS y,
+             quarter({_UTC.format('encounter_ts')}) AS q
+      FROM cur WHERE treating_provider_npi IS NOT NULL AND encounter_ts IS NOT NULL)
+SELECT npi AS provider_npi,
+       {", ".join(f"count(*) FILTER (WHERE y = {y} AND q = {q}) AS q{y}_{q}" for y in (2023, 2024) for q in (1, 2, 3, 4))},
+       count(*) FILTER (WHERE y IN (2023, 2024)) AS total
+FROM k GROUP BY npi"""
+
+TOP_PROVIDERS_PER_STATE_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL},
+k AS (SELECT {sql_clean_dimension('encounter_location_address.state')} AS state,
+             treating_provider_npi AS provider_npi FROM cur),
+c AS (SELECT state, provider_npi, count(*) AS encounter_count FROM k
+      WHERE state IS NOT NULL AND provider_npi IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY state ORDER BY encounter_count DESC) AS rank FROM c)
+SELECT state, provider_npi, encounter_count, CAST(rank AS INT) AS rank FROM r WHERE rank <= 10"""
+
+TOP_SITES_PER_STATE_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL}, {FEED_OBSERVATIONS_SQL}, {RESOLVED_SITES_SQL},
+k AS (SELECT {sql_clean_dimension('encounter_location_address.state')} AS state,
+             {_SITE} AS practice_site_id FROM cur),
+c AS (SELECT state, practice_site_id, count(*) AS encounter_count FROM k
+      WHERE state IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY state ORDER BY encounter_count DESC) AS rank FROM c)
+SELECT r.state, r.practice_site_id, s.canonical_practice_name, r.encounter_count, CAST(r.rank AS INT) AS rank
+FROM r LEFT JOIN sites s ON s.practice_site_id = r.practice_site_id WHERE r.rank <= 10"""
+
+STATE_CITY_ROLLUP_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL},
+d AS (SELECT {sql_clean_dimension('encounter_location_address.state')} AS state,
+             {sql_clean_dimension('encounter_location_address.city')} AS city,
+             {_SITE} AS practice_site_id FROM cur)
+SELECT CAST(3 - grouping(state) - grouping(city) - grouping(practice_site_id) AS INT) AS level,
+       state, city, practice_site_id, count(*) AS encounter_count
+FROM d GROUP BY ROLLUP (state, city, practice_site_id)"""
+
+SPECIALTY_STATE_CUBE_SQL = f"""
+WITH d AS (SELECT {sql_clean_dimension('practice_address.state')} AS state,
+                  {sql_clean_dimension('primary_specialty')} AS specialty, npi
+           FROM npi_registry WHERE npi IS NOT NULL)
+SELECT state, specialty, grouping(state) = 1 AS state_total, grouping(specialty) = 1 AS specialty_total,
+       count(DISTINCT npi) AS provider_count
+FROM d GROUP BY CUBE (state, specialty)"""
+
+LINK_FIRST_LAST_ENCOUNTER_SQL = f"""
+SELECT treating_provider_npi AS provider_npi, {_SITE} AS practice_site_id,
+       min(encounter_ts) AS first_encounter_ts, max(encounter_ts) AS last_encounter_ts,
+       count(DISTINCT record_id) AS record_count, count(DISTINCT internal_patient_id) AS patient_count,
+       min(received_ts) AS first_received_ts, max(received_ts) AS last_received_ts
+FROM encounters WHERE treating_provider_npi IS NOT NULL GROUP BY 1, 2"""
+
+INACTIVE_LINKS_SQL = f"""
+WITH l AS ({LINK_FIRST_LAST_ENCOUNTER_SQL})
+SELECT provider_npi, practice_site_id, last_encounter_ts,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch_us(last_encounter_ts))
+                  / 86400000000) AS INT) AS days_inactive
+FROM l WHERE last_encounter_ts IS NOT NULL
+  AND last_encounter_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 180 DAYS"""
+
+XREF_RUN_DIFF_SQL = f"""
+WITH l AS (SELECT DISTINCT treating_provider_npi AS npi, {_SITE} AS site,
+                  year({_UTC.format('encounter_ts')}) AS y
+           FROM encounters WHERE treating_provider_npi IS NOT NULL
+             AND year({_UTC.format('encounter_ts')}) IN (2023, 2024))
+SELECT npi AS provider_npi, site AS practice_site_id,
+       CASE WHEN max(y) = 2024 THEN 'added' ELSE 'removed' END AS change
+FROM l GROUP BY npi, site HAVING count(DISTINCT y) = 1"""
+
+PROVIDER_ACTIVITY_SESSIONS_SQL = f"""
+WITH {CURRENT_ENCOUNTERS_SQL},
+r AS (SELECT treating_provider_npi AS npi, encounter_ts AS ts, {_SITE} AS site FROM cur
+      WHERE treating_provider_npi IS NOT NULL AND encounter_ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                       OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 14400000000 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY npi ORDER BY ts)),
+h AS (SELECT *, sum(s) OVER (PARTITION BY npi ORDER BY ts) AS session_no FROM g)
+SELECT npi AS provider_npi, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS encounter_count, count(DISTINCT site) AS site_count
+FROM h GROUP BY npi, session_no"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provmesh.operators.publish import FEED_OBSERVATIONS_SQL
 from provmesh.operators.survivorship import first_non_null, first_non_null_with
 
 
@@ -65,3 +66,40 @@ def documented_providers(obs: DataFrame, run_ts: dt.datetime, preferred_rank: in
                     "first_seen_source", "first_seen_ts", "last_seen_source", "last_seen_ts",
                     F.lit(run_ts).cast("timestamp").alias("record_start_ts"),
                     F.lit(None).cast("timestamp").alias("record_end_ts")))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+FIRST_LAST_SEEN_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL},
+e AS (SELECT 'provider' AS entity_type, npi AS entity_key, src, src_rank, ts FROM obs
+      WHERE ts IS NOT NULL AND npi IS NOT NULL
+      UNION ALL
+      SELECT 'site', site_id, src, src_rank, ts FROM obs WHERE ts IS NOT NULL)
+SELECT entity_type, entity_key,
+       first(src ORDER BY ts, src_rank) AS first_seen_source, min(ts) AS first_seen_ts,
+       first(src ORDER BY ts DESC, src_rank DESC) AS last_seen_source, max(ts) AS last_seen_ts
+FROM e GROUP BY entity_type, entity_key"""
+
+SPECIALTY_FALLBACK_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}
+SELECT npi AS provider_npi,
+       first(specialty ORDER BY src_rank, o1, o2) FILTER (WHERE specialty IS NOT NULL) AS primary_specialty,
+       first(src ORDER BY src_rank, o1, o2) FILTER (WHERE specialty IS NOT NULL) AS specialty_source
+FROM obs GROUP BY npi"""
+
+CANONICAL_PROVIDERS_DOCUMENTED_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}
+SELECT npi AS provider_npi,
+       coalesce(first(name ORDER BY o1, o2) FILTER (WHERE name IS NOT NULL AND src_rank = 0),
+                first(name ORDER BY o1, o2) FILTER (WHERE name IS NOT NULL AND src_rank = 1))
+         AS canonical_provider_name,
+       first(specialty ORDER BY src_rank, o1, o2) FILTER (WHERE specialty IS NOT NULL) AS primary_specialty,
+       first(src ORDER BY src_rank, o1, o2) FILTER (WHERE specialty IS NOT NULL) AS specialty_source,
+       first(src ORDER BY ts, src_rank) FILTER (WHERE ts IS NOT NULL) AS first_seen_source,
+       min(ts) AS first_seen_ts,
+       first(src ORDER BY ts DESC, src_rank DESC) FILTER (WHERE ts IS NOT NULL) AS last_seen_source,
+       max(ts) AS last_seen_ts,
+       TIMESTAMPTZ '2025-01-15 00:00:00+00' AS record_start_ts,
+       CAST(NULL AS TIMESTAMPTZ) AS record_end_ts
+FROM obs WHERE npi IS NOT NULL GROUP BY npi"""

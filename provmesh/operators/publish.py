@@ -68,12 +68,12 @@ obs AS (
   SELECT *, {sql_site_id('a')} AS site_id FROM (
     SELECT 0 AS src_rank, row_id AS o1, CAST(NULL AS TIMESTAMPTZ) AS o2, 'NPI Registry' AS src,
            npi, provider_name AS name, primary_specialty AS specialty,
-           practice_name AS site_name, practice_address AS a
+           practice_name AS site_name, practice_address AS a, updated_ts AS ts
     FROM npi_registry
     UNION ALL
     SELECT 1, record_id, received_ts, 'InternalPatientSystem', treating_provider_npi,
            treating_provider_name, treating_specialty, encounter_location_name,
-           encounter_location_address
+           encounter_location_address, encounter_ts
     FROM encounters))"""
 
 RESOLVED_PROVIDERS_SQL = """

@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.functions.address import EMPTY_SITE_ID, site_id_of_struct
-from provmesh.functions.npi import npi_format_ok, npi_luhn_ok
+from provmesh.functions.address import (EMPTY_SITE_ID, STRIP_CHARS, sql_chars, site_id_of_struct,
+                                        sql_site_id)
+from provmesh.functions.npi import npi_format_ok, npi_luhn_ok, sql_npi_format_ok, sql_npi_luhn_ok
+from provmesh.operators.publish import (FEED_OBSERVATIONS_SQL, LINKS_SQL, RESOLVED_PROVIDERS_SQL,
+                                        RESOLVED_SITES_SQL)
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -80,7 +83,7 @@ def data_quality_summary(registry: DataFrame, encounters: DataFrame) -> DataFram
         "distinct_npi": F.col("distinct_npi"), "npi_repeated": F.col("npi_repeated")}))))
 
     npi = F.col("treating_provider_npi")
-    placeholder = F.upper(F.btrim(npi, F.lit(" \t\n\r\x0b\x0c"))).isin("N/A", "")
+    placeholder = F.upper(F.btrim(npi, F.lit(STRIP_CHARS))).isin("N/A", "")
     enc_rows = encounters.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(npi.isNull()).alias("null_npi"),
@@ -151,3 +154,109 @@ def conflicting_registry_records(registry: DataFrame) -> DataFrame:
                  F.count_distinct("site").alias("site_values"))
             .where((F.col("name_values") > 1) | (F.col("specialty_values") > 1)
                    | (F.col("site_values") > 1)))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+REGISTRY_COLUMNS = ["row_id", "npi", "provider_name", "primary_specialty", "practice_name",
+                    "practice_address", "source_system", "updated_ts"]
+ENCOUNTER_TABLE_COLUMNS = ["record_id", "internal_patient_id", "treating_provider_npi",
+                           "treating_provider_name", "treating_specialty",
+                           "encounter_location_name", "encounter_location_address",
+                           "encounter_ts", "received_ts", "source_system"]
+
+NULL_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count({c}) AS null_count, count(*) = count({c}) AS passed FROM {t}"
+    for t, cols in (("npi_registry", REGISTRY_COLUMNS), ("encounters", ENCOUNTER_TABLE_COLUMNS))
+    for c in cols)
+
+VALIDATE_NPI_SQL = f"""
+WITH v AS (
+  SELECT npi, 1 AS r, 0 AS e, 0 AS c FROM npi_registry WHERE npi IS NOT NULL
+  UNION ALL SELECT treating_provider_npi, 0, 1, 0 FROM encounters WHERE treating_provider_npi IS NOT NULL
+  UNION ALL SELECT npi, 0, 0, 1 FROM registry_changes WHERE npi IS NOT NULL)
+SELECT npi, {sql_npi_format_ok('npi')} AS format_ok, {sql_npi_luhn_ok('npi')} AS luhn_ok,
+       sum(r) AS registry_rows, sum(e) AS encounter_rows, sum(c) AS change_rows
+FROM v GROUP BY npi"""
+
+_PLACEHOLDER = f"upper(trim(treating_provider_npi, {sql_chars(STRIP_CHARS)})) IN ('N/A', '')"
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT 'npi_registry' AS table_name, 'rows' AS metric, count(*) AS value FROM npi_registry
+UNION ALL SELECT 'npi_registry', 'distinct_npi', count(DISTINCT npi) FROM npi_registry
+UNION ALL SELECT 'npi_registry', 'npi_repeated', count(*) FROM (
+  SELECT npi FROM npi_registry WHERE npi IS NOT NULL GROUP BY npi HAVING count(*) >= 2)
+UNION ALL SELECT 'npi_registry', 'null_name', count(*) FILTER (WHERE provider_name IS NULL) FROM npi_registry
+UNION ALL SELECT 'npi_registry', 'null_specialty', count(*) FILTER (WHERE primary_specialty IS NULL) FROM npi_registry
+UNION ALL SELECT 'npi_registry', 'null_address', count(*) FILTER (WHERE practice_address IS NULL) FROM npi_registry
+UNION ALL SELECT 'npi_registry', 'bad_npi', count(*) FILTER (WHERE npi IS NOT NULL AND NOT {sql_npi_luhn_ok('npi')}) FROM npi_registry
+UNION ALL SELECT 'encounters', 'rows', count(*) FROM encounters
+UNION ALL SELECT 'encounters', 'distinct_records', count(DISTINCT record_id) FROM encounters
+UNION ALL SELECT 'encounters', 'exact_repeats',
+  (SELECT count(*) FROM encounters) - (SELECT count(*) FROM (SELECT DISTINCT record_id, received_ts FROM encounters))
+UNION ALL SELECT 'encounters', 'corrected_records', count(*) FROM (
+  SELECT record_id FROM encounters GROUP BY record_id HAVING count(DISTINCT received_ts) >= 2)
+UNION ALL SELECT 'encounters', 'null_npi', count(*) FILTER (WHERE treating_provider_npi IS NULL) FROM encounters
+UNION ALL SELECT 'encounters', 'placeholder_npi', count(*) FILTER (WHERE treating_provider_npi IS NOT NULL AND {_PLACEHOLDER}) FROM encounters
+UNION ALL SELECT 'encounters', 'bad_npi', count(*) FILTER (WHERE treating_provider_npi IS NOT NULL AND NOT {_PLACEHOLDER}
+  AND NOT {sql_npi_luhn_ok('treating_provider_npi')}) FROM encounters
+UNION ALL SELECT 'encounters', 'null_address', count(*) FILTER (WHERE encounter_location_address IS NULL) FROM encounters
+UNION ALL SELECT 'encounters', 'null_encounter_ts', count(*) FILTER (WHERE encounter_ts IS NULL) FROM encounters
+UNION ALL SELECT 'encounters', 'late_rows', count(*) FILTER (
+  WHERE epoch_us(received_ts) - epoch_us(encounter_ts) > 86400000000) FROM encounters"""
+
+CONFLICTING_REGISTRY_RECORDS_SQL = f"""
+SELECT npi, count(*) AS row_count, count(DISTINCT provider_name) AS name_values,
+       count(DISTINCT primary_specialty) AS specialty_values,
+       count(DISTINCT {sql_site_id('practice_address')}) AS site_values
+FROM npi_registry GROUP BY npi
+HAVING count(DISTINCT provider_name) > 1 OR count(DISTINCT primary_specialty) > 1
+    OR count(DISTINCT {sql_site_id('practice_address')}) > 1"""
+
+REGISTRY_ONLY_PROVIDERS_SQL = """
+SELECT npi AS provider_npi,
+       first(provider_name ORDER BY row_id) FILTER (WHERE provider_name IS NOT NULL) AS canonical_provider_name,
+       first(primary_specialty ORDER BY row_id) FILTER (WHERE primary_specialty IS NOT NULL) AS primary_specialty,
+       count(*) AS registry_rows
+FROM npi_registry
+WHERE npi NOT IN (SELECT treating_provider_npi FROM encounters WHERE treating_provider_npi IS NOT NULL)
+GROUP BY npi"""
+
+UNKNOWN_NPI_ENCOUNTERS_SQL = f"""
+SELECT treating_provider_npi AS npi, count(DISTINCT record_id) AS record_count,
+       first(treating_provider_name ORDER BY record_id, received_ts)
+         FILTER (WHERE treating_provider_name IS NOT NULL) AS first_display_name,
+       {sql_npi_format_ok('treating_provider_npi')} AS format_ok,
+       {sql_npi_luhn_ok('treating_provider_npi')} AS luhn_ok
+FROM encounters
+WHERE treating_provider_npi IS NOT NULL
+  AND treating_provider_npi NOT IN (SELECT npi FROM npi_registry WHERE npi IS NOT NULL)
+GROUP BY treating_provider_npi"""
+
+PROVIDER_NAME_VARIANTS_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}, {RESOLVED_PROVIDERS_SQL},
+v AS (SELECT npi, src, name, count(*) AS occurrences FROM obs
+      WHERE npi IS NOT NULL AND name IS NOT NULL GROUP BY npi, src, name)
+SELECT v.npi AS provider_npi, v.src AS source_system, v.name AS provider_name, v.occurrences,
+       coalesce(v.name = coalesce(p.provider_name_npi, p.provider_name_internal), false) AS is_canonical
+FROM v LEFT JOIN providers p ON p.provider_npi = v.npi"""
+
+PROVIDERS_PER_SITE_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}, {RESOLVED_SITES_SQL}, {LINKS_SQL},
+lp AS (SELECT practice_site_id, count(*) AS n FROM links GROUP BY practice_site_id),
+rp AS (SELECT site_id, count(DISTINCT npi) AS n FROM obs WHERE src_rank = 0 AND npi IS NOT NULL GROUP BY site_id)
+SELECT s.practice_site_id, s.canonical_practice_name, coalesce(lp.n, 0) AS linked_providers,
+       coalesce(rp.n, 0) AS registry_providers
+FROM sites s LEFT JOIN lp ON lp.practice_site_id = s.practice_site_id
+LEFT JOIN rp ON rp.site_id = s.practice_site_id"""
+
+SITES_PER_PROVIDER_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}, {RESOLVED_PROVIDERS_SQL}, {LINKS_SQL},
+ls AS (SELECT provider_npi, count(*) AS n FROM links GROUP BY provider_npi),
+rs AS (SELECT npi, count(DISTINCT site_id) AS n FROM obs WHERE src_rank = 0 AND npi IS NOT NULL GROUP BY npi)
+SELECT p.provider_npi, coalesce(p.provider_name_npi, p.provider_name_internal) AS canonical_provider_name,
+       coalesce(ls.n, 0) AS linked_sites, coalesce(rs.n, 0) AS registry_sites
+FROM providers p LEFT JOIN ls ON ls.provider_npi = p.provider_npi
+LEFT JOIN rs ON rs.npi = p.provider_npi
+WHERE p.provider_npi IS NOT NULL"""

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provmesh.functions.address import normalized_fields, site_id_of_struct
+from provmesh.functions.address import (normalized_fields, site_id_of_struct, sql_display_field,
+                                        sql_site_id)
 from provmesh.operators import links as L
 from provmesh.operators import publish as P
 from provmesh.operators import resolve as R
@@ -303,3 +304,45 @@ def sites_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count_distinct("practice_site_id").alias("registry_sites")))
     return (providers.join(linked, "provider_npi", "left").join(listed, "provider_npi", "left")
             .fillna(0, ["linked_sites", "registry_sites"]))
+
+
+# --- reference SQL (DuckDB) for the per-record and published views ----------------------
+
+SITE_IDS_SQL = f"""
+SELECT 'NPI Registry' AS source_system, row_id, CAST(NULL AS TIMESTAMPTZ) AS received_ts,
+       {sql_site_id('practice_address')} AS practice_site_id
+FROM npi_registry
+UNION ALL
+SELECT DISTINCT 'InternalPatientSystem', record_id, received_ts,
+       {sql_site_id('encounter_location_address')}
+FROM encounters"""
+
+_NORM = ", ".join(f"{sql_display_field('a.' + f)} AS {n}" for f, n in (
+    ("line1", "line1_norm"), ("line2", "line2_norm"), ("city", "city_norm"),
+    ("state", "state_norm"), ("postal_code", "postal_norm")))
+
+NORMALIZE_ADDRESSES_SQL = f"""
+SELECT source_system, row_id, received_ts, {_NORM} FROM (
+  SELECT 'NPI Registry' AS source_system, row_id, CAST(NULL AS TIMESTAMPTZ) AS received_ts,
+         practice_address AS a FROM npi_registry
+  UNION ALL
+  SELECT DISTINCT 'InternalPatientSystem', record_id, received_ts, encounter_location_address
+  FROM encounters)"""
+
+LINEAGE_STAMP_SQL = """
+SELECT 'NPI Registry' AS source_system, row_id, CAST(NULL AS TIMESTAMPTZ) AS received_ts,
+       'NPI Registry' AS first_seen_source, 'NPI Registry' AS last_seen_source,
+       DATE '2025-01-15' AS ingest_date
+FROM npi_registry
+UNION ALL
+SELECT DISTINCT 'InternalPatientSystem', record_id, received_ts, 'InternalPatientSystem',
+       'InternalPatientSystem', DATE '2025-01-15'
+FROM encounters"""
+
+AUDIT_COLUMNS_SQL = f"""
+SELECT *, DATE '2025-01-15' AS ingest_date, 'local-demo-001' AS build_id FROM ({P.GOLD_VIEW_SQL})"""
+
+PROVIDER_VALIDITY_COLUMNS_SQL = f"""
+SELECT provider_npi, canonical_provider_name, primary_specialty, last_seen_source AS source_system,
+       TIMESTAMPTZ '2025-01-15 00:00:00+00' AS record_start_ts, CAST(NULL AS TIMESTAMPTZ) AS record_end_ts
+FROM ({P.RESOLVED_PROVIDERS_TABLE_SQL})"""
