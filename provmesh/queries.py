@@ -346,3 +346,69 @@ PROVIDER_VALIDITY_COLUMNS_SQL = f"""
 SELECT provider_npi, canonical_provider_name, primary_specialty, last_seen_source AS source_system,
        TIMESTAMPTZ '2025-01-15 00:00:00+00' AS record_start_ts, CAST(NULL AS TIMESTAMPTZ) AS record_end_ts
 FROM ({P.RESOLVED_PROVIDERS_TABLE_SQL})"""
+
+
+# --- ingest, silver, gold and the full refresh --------------------------------------------
+
+def _run(spark: SparkSession, purpose: str):
+    from provmesh.session import new_work_dir
+    from provmesh.sources.storage import RunFolder
+    return RunFolder(spark, new_work_dir(spark, purpose))
+
+
+def ingest_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bronze registry from delivered lines; unreadable lines go to quarantine."""
+    from provmesh.plans.ingest import BRONZE_TABLES, QUARANTINE_TABLE, ingest_feed
+    run = _run(spark, "ingest_registry")
+    bronze, _ = ingest_feed(run, T.feed_lines(spark, data_dir), "registry")
+    run.commit([BRONZE_TABLES["registry"], f"{QUARANTINE_TABLE}_registry"])
+    return bronze
+
+
+def ingest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bronze encounters from delivered lines; unreadable lines go to quarantine."""
+    from provmesh.plans.ingest import BRONZE_TABLES, QUARANTINE_TABLE, ingest_feed
+    run = _run(spark, "ingest_encounters")
+    bronze, _ = ingest_feed(run, T.feed_lines(spark, data_dir), "encounters")
+    run.commit([BRONZE_TABLES["encounters"], f"{QUARANTINE_TABLE}_encounters"])
+    return bronze
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank delivered line that its feed's declared schema cannot read."""
+    from provmesh.sources.jsonl import parse_feed, quarantine_rows
+    lines = T.feed_lines(spark, data_dir)
+    return quarantine_rows(parse_feed(lines, "registry")).unionByName(
+        quarantine_rows(parse_feed(lines, "encounters")))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields seen in delivered objects per feed, flagged if undeclared."""
+    from provmesh.sources.jsonl import schema_drift
+    return schema_drift(T.feed_lines(spark, data_dir))
+
+
+def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the three silver tables of one run; returns the provider-site links."""
+    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
+    run = _run(spark, "build_silver")
+    out = silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir))
+    run.commit(list(SILVER_TABLES))
+    return out["provider_site_link"]
+
+
+def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes silver and the four gold tables of one run; returns the gold view."""
+    from provmesh.plans.gold import GOLD_TABLES, build_gold as gold
+    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
+    run = _run(spark, "build_gold")
+    out = gold(run, silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
+    run.commit([*SILVER_TABLES, *GOLD_TABLES])
+    return out["gold_hcp_view"]
+
+
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered JSON Lines to the nine bronze, silver and gold tables; returns the view."""
+    from provmesh.plans.refresh import end_to_end as refresh
+    from provmesh.session import new_work_dir
+    return refresh(spark, T.feed_lines(spark, data_dir), new_work_dir(spark, "end_to_end"))
