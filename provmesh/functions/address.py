@@ -148,3 +148,29 @@ def sql_site_id(struct_expr: str) -> str:
 
 def sql_display_field(expr: str) -> str:
     return f"upper(trim({expr}, ' '))"
+
+
+def sql_collapse_whitespace(expr: str) -> str:
+    return f"upper(trim(regexp_replace(coalesce({expr}, ''), '{WHITESPACE_CLASS}+', ' ', 'g'), ' '))"
+
+
+def sql_abbreviate_words(expr: str, map_expr: str) -> str:
+    return (f"array_to_string(list_transform(string_split({expr}, ' '), "
+            f"lambda w: coalesce({map_expr}[regexp_replace(w, '[.]$', '')], w)), ' ')")
+
+
+def sql_standard_postal(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{5}}-[0-9]{{4}}') THEN left({expr}, 5) "
+            f"WHEN regexp_full_match({expr}, '[0-9]{{4}}') THEN '0' || {expr} ELSE {expr} END")
+
+
+def sql_standardized_fields(struct_expr: str, map_expr: str) -> dict[str, str]:
+    """SQL text for the standardised parts and standardised site id of an address struct."""
+    c = {f: sql_collapse_whitespace(f"{struct_expr}.{f}") for f in ADDRESS_FIELDS}
+    out = {"std_line1": sql_abbreviate_words(c["line1"], map_expr),
+           "std_line2": sql_abbreviate_words(c["line2"], map_expr),
+           "std_city": c["city"], "std_state": c["state"],
+           "std_postal": sql_standard_postal(c["postal_code"])}
+    parts = ", ".join(out[k] for k in ("std_line1", "std_city", "std_state", "std_postal", "std_line2"))
+    out["std_site_id"] = f"substr(sha1(concat_ws('|', {parts})), 1, 16)"
+    return out

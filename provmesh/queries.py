@@ -412,3 +412,73 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     from provmesh.plans.refresh import end_to_end as refresh
     from provmesh.session import new_work_dir
     return refresh(spark, T.feed_lines(spark, data_dir), new_work_dir(spark, "end_to_end"))
+
+
+# --- address fallback, standardisation and the SQL function ------------------------------
+
+def _encounter_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Distinct encounter deliveries with their NPI as written and raw site id."""
+    return (T.encounters(spark, data_dir)
+            .select("record_id", "received_ts", F.col("treating_provider_npi").alias("npi"),
+                    site_id_of_struct("encounter_location_address").alias("practice_site_id"),
+                    *extra)
+            .distinct())
+
+
+def address_fallback_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each encounter is attributed: by NPI, by a unique registry address, or not."""
+    candidates = L.registry_site_candidates(O.observations(T.registry(spark, data_dir), O.REGISTRY))
+    return L.address_fallback(_encounter_rows(spark, data_dir), candidates)
+
+
+def ambiguous_match_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steward queue: every registry candidate of NPI-less encounters at shared addresses."""
+    from provmesh.operators.survivorship import first_non_null
+    reg = O.observations(T.registry(spark, data_dir), O.REGISTRY)
+    names = (reg.where(F.col("npi").isNotNull()).groupBy(F.col("npi").alias("candidate_npi"))
+             .agg(first_non_null(F.col("provider_name"), F.col("obs_order")).alias("candidate_name")))
+    return L.ambiguous_queue(_encounter_rows(spark, data_dir, "treating_provider_name"), reg, names)
+
+
+def standardize_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised address parts and site id of every registry and encounter record."""
+    from provmesh.operators.standardize import abbreviation_map
+    from provmesh.functions.address import standardized_fields
+    abbr = abbreviation_map(T.street_words(spark, data_dir))
+
+    def cols(address):
+        return [c.alias(n) for n, c in standardized_fields(address, abbr).items()]
+    return record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                       cols("practice_address"), cols("encounter_location_address"))
+
+
+def site_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw site id to standardised site id, with observation and variant counts."""
+    from provmesh.functions.address import standardized_fields
+    from provmesh.operators.standardize import abbreviation_map, site_crosswalk
+    abbr = abbreviation_map(T.street_words(spark, data_dir))
+
+    def pairs(df, address):
+        return df.select(site_id_of_struct(address).alias("practice_site_id"),
+                         standardized_fields(address, abbr)["std_site_id"].alias("std_site_id"))
+    return site_crosswalk(pairs(T.registry(spark, data_dir), "practice_address").unionByName(
+        pairs(T.encounters(spark, data_dir), "encounter_location_address")))
+
+
+def gold_view_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view with valid NPIs, standard addresses and address fallback for NPI-less rows."""
+    from provmesh.operators.standardize import abbreviation_map, standardized_view
+    return standardized_view(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                             abbreviation_map(T.street_words(spark, data_dir)))
+
+
+def site_id_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the site id SQL function and uses it from SQL text over encounters."""
+    from provmesh.functions.sql_functions import register_site_id_function
+    fn = register_site_id_function(spark)
+    T.encounters(spark, data_dir).createOrReplaceTempView("encounters_for_site_ids")
+    return spark.sql(f"""
+        SELECT DISTINCT record_id, received_ts,
+               {fn}(a.line1, a.city, a.state, a.postal_code, a.line2) AS practice_site_id
+        FROM (SELECT record_id, received_ts, encounter_location_address AS a
+              FROM encounters_for_site_ids)""")
