@@ -482,3 +482,59 @@ def site_id_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
                {fn}(a.line1, a.city, a.state, a.postal_code, a.line2) AS practice_site_id
         FROM (SELECT record_id, received_ts, encounter_location_address AS a
               FROM encounters_for_site_ids)""")
+
+
+# --- registry history ---------------------------------------------------------------------
+
+DEFAULT_AS_OF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.history import registry_events
+    return registry_events(T.registry(spark, data_dir), T.registry_changes(spark, data_dir))
+
+
+def registry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of each provider's registry record."""
+    from provmesh.operators.history import scd2_versions
+    return scd2_versions(_events(spark, data_dir))
+
+
+def registry_as_of(spark: SparkSession, data_dir: str, at: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each provider's registry record as it stood at an instant."""
+    from provmesh.operators.history import registry_as_of as as_of
+    return as_of(registry_scd2(spark, data_dir), at)
+
+
+def encounter_specialty_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encounter with the treating provider's registry specialty and name at its time."""
+    from provmesh.operators.history import specialty_as_of
+    return specialty_as_of(T.encounters(spark, data_dir), registry_scd2(spark, data_dir))
+
+
+# --- batch-by-batch maintained tables ------------------------------------------------------
+
+def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current registry, kept by merging change batches into a stored table in order."""
+    from provmesh.plans.incremental import merge_registry_batches
+    from provmesh.session import new_work_dir
+    return merge_registry_batches(spark, T.registry(spark, data_dir),
+                                  T.registry_changes(spark, data_dir),
+                                  new_work_dir(spark, "registry_upsert"))
+
+
+def incremental_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched links maintained by merging each receipt day's encounters in order."""
+    from provmesh.plans.incremental import merge_link_days
+    from provmesh.session import new_work_dir
+    return merge_link_days(spark, T.encounters(spark, data_dir),
+                           new_work_dir(spark, "incremental_link_merge"), days_per_commit=31)
+
+
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands every delivered file exactly once across stops; returns the landed lines."""
+    from provmesh.plans.incremental import ingest_deliveries
+    from provmesh.session import new_work_dir
+    landed = ingest_deliveries(spark, T.feed_lines(spark, data_dir),
+                               new_work_dir(spark, "resume_ingest"))
+    return landed.where(F.col("readable")).select("feed", "file_name", "line_no")

@@ -69,3 +69,47 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return RunFolder(spark, root, run_id).read(table)
+
+
+# --- small commit records written straight to the shared file system ----------------------
+
+def _filesystem(path: str):
+    """A pyarrow file system and path for a local path or a URI (hdfs://, s3://, file:)."""
+    import pyarrow.fs as pafs
+    from urllib.parse import urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
+    return pafs.FileSystem.from_uri(path)
+
+
+def write_record(path: str, record: dict) -> None:
+    """Write a small JSON record so that it appears whole or not at all."""
+    import json
+
+    fs, p = _filesystem(path)
+    parent = p.rsplit("/", 1)[0]
+    fs.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.{p.rsplit('/', 1)[1]}.{uuid.uuid4().hex[:8]}.tmp"
+    with fs.open_output_stream(tmp) as out:
+        out.write(json.dumps(record).encode("utf-8"))
+    fs.move(tmp, p)
+
+
+def read_records(folder: str) -> list[dict]:
+    """Every JSON record in a folder (temporary files excluded); [] if it does not exist."""
+    import json
+    import pyarrow.fs as pafs
+
+    fs, p = _filesystem(folder)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.NotFound:
+        return []
+    out = []
+    for f in fs.get_file_info(pafs.FileSelector(p)):
+        name = f.base_name
+        if f.type == pafs.FileType.File and not name.startswith("."):
+            with fs.open_input_stream(f.path) as src:
+                out.append(json.loads(src.read().decode("utf-8")))
+    return out
