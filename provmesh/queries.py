@@ -538,3 +538,28 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = ingest_deliveries(spark, T.feed_lines(spark, data_dir),
                                new_work_dir(spark, "resume_ingest"))
     return landed.where(F.col("readable")).select("feed", "file_name", "line_no")
+
+
+# --- approximate aggregates and networks ----------------------------------------------------
+
+def approx_patients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.approx import approx_patients
+    return approx_patients(T.encounters(spark, data_dir))
+
+
+def approx_encounter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.approx import delay_quantiles
+    return delay_quantiles(T.encounters(spark, data_dir))
+
+
+def approx_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    from provmesh.operators.approx import heavy_sites
+    return heavy_sites(T.encounters(spark, data_dir))
+
+
+def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected provider-site networks of the link graph."""
+    from provmesh.operators.networks import practice_networks as networks
+    from provmesh.session import checkpoint_root
+    checkpoint_root(spark)
+    return networks(provider_site_links(spark, data_dir))
