@@ -563,3 +563,39 @@ def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     from provmesh.session import checkpoint_root
     checkpoint_root(spark)
     return networks(provider_site_links(spark, data_dir))
+
+
+# --- matching encounters without a usable NPI ---------------------------------------------
+
+REVIEW_CUTOFF = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
+
+
+def pseudo_provider_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPI-less encounters grouped into pseudo-providers by surname and standard site."""
+    from provmesh.operators.matching import pseudo_providers
+    from provmesh.operators.standardize import abbreviation_map
+    return pseudo_providers(T.encounters(spark, data_dir), T.registry(spark, data_dir),
+                            abbreviation_map(T.street_words(spark, data_dir)))
+
+
+def linkage_em_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fellegi-Sunter match weights for encounter-to-registry comparisons, fitted by EM."""
+    from provmesh.operators import matching as M
+    from provmesh.operators.standardize import abbreviation_map
+    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    vectors = M.comparison_vectors(M.encounter_profiles(T.encounters(spark, data_dir), abbr),
+                                   M.registry_listings(T.registry(spark, data_dir), abbr))
+    return M.em_weights(vectors)
+
+
+def match_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores each reviewed candidate with a model trained on earlier steward decisions."""
+    from provmesh.operators import matching as M
+    from provmesh.operators.standardize import abbreviation_map
+    from provmesh.session import new_work_dir
+    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    labels = M.latest_reviews(T.match_reviews(spark, data_dir))
+    feats = M.review_features(labels, T.encounters(spark, data_dir), T.registry(spark, data_dir), abbr)
+    model = M.train_match_model(feats, labels, REVIEW_CUTOFF, new_work_dir(spark, "match_model"))
+    return (M.score_candidates(model, feats).join(labels, ["record_id", "candidate_npi"])
+            .select("record_id", "candidate_npi", "score", "label"))
