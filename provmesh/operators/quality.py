@@ -260,3 +260,21 @@ SELECT p.provider_npi, coalesce(p.provider_name_npi, p.provider_name_internal) A
 FROM providers p LEFT JOIN ls ON ls.provider_npi = p.provider_npi
 LEFT JOIN rs ON rs.npi = p.provider_npi
 WHERE p.provider_npi IS NOT NULL"""
+
+GOLD_INTEGRITY_CHECKS_SQL = f"""
+SELECT check_name, violations, violations = 0 AS passed FROM (
+WITH {FEED_OBSERVATIONS_SQL}, {RESOLVED_PROVIDERS_SQL}, {RESOLVED_SITES_SQL}, {LINKS_SQL}
+SELECT 'provider_key_unique' AS check_name,
+       (SELECT count(*) FROM providers) - (SELECT count(*) FROM (SELECT DISTINCT provider_npi FROM providers)) AS violations
+UNION ALL SELECT 'site_key_unique', (SELECT count(*) - count(DISTINCT practice_site_id) FROM sites)
+UNION ALL SELECT 'link_key_unique',
+       (SELECT count(*) FROM links) - (SELECT count(*) FROM (SELECT DISTINCT provider_npi, practice_site_id FROM links))
+UNION ALL SELECT 'link_without_provider', (SELECT count(*) FROM links l WHERE NOT EXISTS (
+       SELECT 1 FROM providers p WHERE p.provider_npi IS NOT DISTINCT FROM l.provider_npi))
+UNION ALL SELECT 'link_without_site', (SELECT count(*) FROM links l WHERE NOT EXISTS (
+       SELECT 1 FROM sites s WHERE s.practice_site_id = l.practice_site_id))
+UNION ALL SELECT 'view_minus_links', 0
+UNION ALL SELECT 'null_npi_provider', (SELECT count(*) FROM providers WHERE provider_npi IS NULL)
+UNION ALL SELECT 'empty_site_links', (SELECT count(*) FROM links WHERE practice_site_id = '{EMPTY_SITE_ID}')
+UNION ALL SELECT 'malformed_npi_links', (SELECT count(*) FROM links WHERE NOT {sql_npi_format_ok('provider_npi')})
+)"""

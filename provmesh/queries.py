@@ -599,3 +599,15 @@ def match_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.train_match_model(feats, labels, REVIEW_CUTOFF, new_work_dir(spark, "match_model"))
     return (M.score_candidates(model, feats).join(labels, ["record_id", "candidate_npi"])
             .select("record_id", "candidate_npi", "score", "label"))
+
+
+def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the gold layer of one run, then checks keys, orphans and odd entities on it."""
+    from provmesh.operators.quality import gold_integrity_checks as checks
+    from provmesh.plans.gold import GOLD_TABLES, build_gold as gold
+    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
+    run = _run(spark, "gold_integrity_checks")
+    out = gold(run, silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
+    run.commit([*SILVER_TABLES, *GOLD_TABLES])
+    return checks(out["gold_canonical_providers"], out["gold_canonical_sites"],
+                  out["gold_provider_site_xref"], out["gold_hcp_view"])
