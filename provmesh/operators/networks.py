@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from provmesh.functions.address import EMPTY_SITE_ID
 from provmesh.functions.npi import npi_format_ok
+from provmesh.session import reliable_checkpoint
 
 
 def network_edges(links: DataFrame) -> DataFrame:
@@ -17,31 +18,34 @@ def network_edges(links: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest site id of its component.
 
-    Min-label propagation on the bipartite graph: each round, every provider takes the
-    smallest label among its sites and every site the smallest among its providers. Both
-    steps are equi-joins plus a partial/final min aggregate, so a provider with thousands
-    of sites is reduced map-side. Labels are checkpointed to the session's reliable
-    checkpoint folder each round, cutting lineage. The loop ends when no label changes;
-    the driver only sees one count per round.
+    Min-label propagation on the bipartite graph with pointer jumping. Each round every
+    provider takes the smallest label among its sites, every site the smallest among its
+    providers, and then every site jumps to the label of the site its label names, which
+    roughly halves the remaining distance. All steps are equi-joins plus partial/final
+    min aggregates, so a provider with thousands of sites is reduced map-side. The edge
+    list and each round's labels are checkpointed to the session's reliable checkpoint
+    folder, cutting lineage and keeping every round a short plan. The loop ends when no
+    label changes; the driver only sees one count per round.
     """
-    site_label = edges.select("site").distinct().withColumn("label", F.col("site"))
-    rounds = 0
-    while True:
-        rounds += 1
+    edges = reliable_checkpoint(edges)
+    site_label = reliable_checkpoint(
+        edges.select("site").distinct().withColumn("label", F.col("site")))
+    for _ in range(max_rounds):
         npi_label = (edges.join(site_label, "site")
                      .groupBy("npi").agg(F.min("label").alias("label")))
-        new_site = (edges.join(npi_label, "npi")
-                    .groupBy("site").agg(F.min("label").alias("label")))
-        if rounds % checkpoint_every == 0:
-            new_site = new_site.checkpoint()
+        hop = (edges.join(npi_label, "npi")
+               .groupBy("site").agg(F.min("label").alias("label")))
+        jumped = (hop.join(hop.select(F.col("site").alias("label"), F.col("label").alias("via")),
+                           "label", "left")
+                  .select("site", F.least("label", F.coalesce("via", "label")).alias("label")))
+        new_site = reliable_checkpoint(jumped)
         changed = (new_site.join(site_label.withColumnRenamed("label", "old"), "site")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         site_label = new_site
-        if changed == 0 or rounds >= max_rounds:
+        if changed == 0:
             break
     npi_label = (edges.join(site_label, "site").groupBy("npi").agg(F.min("label").alias("label")))
     return (npi_label.select(F.lit("provider").alias("node_type"), F.col("npi").alias("node_key"),

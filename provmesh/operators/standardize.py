@@ -10,6 +10,7 @@ from provmesh.functions.address import (STRIP_CHARS, sql_chars, sql_site_id,
 from provmesh.functions.npi import npi_luhn_ok, sql_npi_luhn_ok
 from provmesh.operators.links import address_fallback, registry_site_candidates
 from provmesh.operators.survivorship import first_non_null
+from provmesh.session import reliable_checkpoint
 
 # Street-word dictionaries are short reference lists (a national list has a few hundred
 # entries). They are turned into one map literal; a larger table is refused rather than
@@ -84,7 +85,9 @@ def standardized_view(registry: DataFrame, encounters: DataFrame, abbreviations:
                    F.col("encounter_location_name").alias("site_name"),
                    F.col("std_site_id").alias("practice_site_id"), *STD_FIELDS.values(),
                    "record_id", "received_ts"))
-    obs = reg.unionByName(enc)
+    # Standardisation (regex and dictionary work on every row) feeds four aggregations;
+    # it is computed once and kept in the reliable checkpoint folder.
+    obs = reliable_checkpoint(reg.unionByName(enc))
     order = F.col("obs_order")
     is_reg = F.col("src_rank") == 0
 

@@ -560,8 +560,6 @@ def approx_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected provider-site networks of the link graph."""
     from provmesh.operators.networks import practice_networks as networks
-    from provmesh.session import checkpoint_root
-    checkpoint_root(spark)
     return networks(provider_site_links(spark, data_dir))
 
 

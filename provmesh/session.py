@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    A lost executor then costs a re-read of the checkpoint, not a recomputation of the
+    whole plan behind it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
