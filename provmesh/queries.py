@@ -609,3 +609,136 @@ def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     run.commit([*SILVER_TABLES, *GOLD_TABLES])
     return checks(out["gold_canonical_providers"], out["gold_canonical_sites"],
                   out["gold_provider_site_xref"], out["gold_hcp_view"])
+
+
+# --- operator-level views: each step of the pipeline as its own job ------------------------
+
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table read back from Parquet (the registry extract)."""
+    return T.registry(spark, data_dir)
+
+
+def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the encounter table twice with overwrite; the second write replaces the first."""
+    from provmesh.session import new_work_dir
+    from provmesh.sources.storage import overwrite
+    path = f"{new_work_dir(spark, 'parquet_overwrite')}/encounters"
+    enc = T.encounters(spark, data_dir)
+    overwrite(enc, path)
+    overwrite(enc, path)
+    return spark.read.parquet(path)
+
+
+def source_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry unchanged, after checking it carries its source_system column."""
+    return O.require_columns(T.registry(spark, data_dir), "source_system")
+
+
+def registry_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.provider_rows(T.registry(spark, data_dir), O.REGISTRY)
+
+
+def encounter_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.provider_rows(T.encounters(spark, data_dir), O.ENCOUNTERS)
+
+
+def union_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry and encounter provider claims, unioned by name (missing columns NULL)."""
+    return registry_provider_rows(spark, data_dir).unionByName(
+        encounter_provider_rows(spark, data_dir), allowMissingColumns=True)
+
+
+def registry_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.site_rows(T.registry(spark, data_dir), O.REGISTRY)
+
+
+def encounter_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.site_rows(T.encounters(spark, data_dir), O.ENCOUNTERS)
+
+
+def union_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_site_rows(spark, data_dir).unionByName(encounter_site_rows(spark, data_dir))
+
+
+def flatten_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five address fields of every registry and encounter record as plain columns."""
+    from provmesh.functions.address import flatten_address as flat
+    return record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                       flat("practice_address"), flat("encounter_location_address"))
+
+
+def source_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with the constant source label of its feed and its preference rank."""
+    return _feed_obs(spark, data_dir).select("src", "src_rank", "npi", "practice_site_id")
+
+
+def encounter_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encounter as a candidate provider_at link, NULL NPIs included."""
+    return L.candidate_links(_encounter_obs(spark, data_dir))
+
+
+def drop_null_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate links with both keys present."""
+    return L.drop_null_link_keys(encounter_link_rows(spark, data_dir))
+
+
+def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivorship per NPI: first non-NULL name and specialty in observation order."""
+    from provmesh.operators.survivorship import first_non_null as first
+    obs = _feed_obs(spark, data_dir)
+    return obs.groupBy(F.col("npi").alias("provider_npi")).agg(
+        first(F.col("provider_name"), F.col("obs_order")).alias("first_name"),
+        first(F.col("specialty"), F.col("obs_order")).alias("first_specialty"))
+
+
+def last_seen_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest source label per NPI: the registry's whenever the registry knows it."""
+    return _feed_obs(spark, data_dir).groupBy(F.col("npi").alias("provider_npi")).agg(
+        F.max("src").alias("last_seen_source"))
+
+
+def preferred_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve_providers(spark, data_dir).select("provider_npi", "canonical_provider_name")
+
+
+def preferred_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve_providers(spark, data_dir).select("provider_npi", "primary_specialty")
+
+
+def gold_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.gold_providers(resolve_providers(spark, data_dir))
+
+
+def gold_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.gold_sites(resolve_sites(spark, data_dir))
+
+
+def gold_xref(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.gold_xref(provider_site_links(spark, data_dir))
+
+
+def link_provider_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links with the provider's resolved name and specialty (left join)."""
+    p = resolve_providers(spark, data_dir).select("provider_npi", "canonical_provider_name",
+                                                  "primary_specialty")
+    return provider_site_links(spark, data_dir).join(p, "provider_npi", "left")
+
+
+def link_site_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links with provider attributes and the site's resolved name and address (left joins)."""
+    s = resolve_sites(spark, data_dir).drop("last_seen_source")
+    return link_provider_join(spark, data_dir).join(s, "practice_site_id", "left")
+
+
+def expect_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The no-NULLs expectation as a verdict per column of both feeds."""
+    return null_checks(spark, data_dir)
+
+
+def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' delivered lines read under their declared schemas: readable flag per line."""
+    from provmesh.sources.jsonl import parse_feed
+    lines = T.feed_lines(spark, data_dir)
+    cols = ["line_id", "feed", "file_name", "line_no", "readable"]
+    return parse_feed(lines, "registry").select(*cols).unionByName(
+        parse_feed(lines, "encounters").select(*cols))

@@ -106,3 +106,35 @@ def feed_observations(registry: DataFrame, encounters: DataFrame,
                       encounter_map: FeedMapping = ENCOUNTERS) -> DataFrame:
     """Observations of both feeds, registry first in the observation order."""
     return combine(observations(registry, registry_map), observations(encounters, encounter_map))
+
+
+def require_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Pass a table through unchanged, failing clearly when a required column is missing."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks required column(s): {', '.join(missing)}")
+    return df
+
+
+def provider_rows(df: DataFrame, mapping: FeedMapping) -> DataFrame:
+    """A feed's provider claims: NPI, name and specialty, tagged with the feed's label.
+
+    The registry's columns are named ``provider_name_npi``/``specialty_npi``, the other
+    feeds' ``provider_name_internal``/``specialty_internal``.
+    """
+    suffix = "npi" if mapping.rank == REGISTRY.rank else "internal"
+    specialty = (F.col(mapping.specialty) if mapping.specialty else F.lit(None).cast("string"))
+    return df.select(F.col(mapping.npi).alias("provider_npi"),
+                     F.col(mapping.provider_name).alias(f"provider_name_{suffix}"),
+                     specialty.alias(f"specialty_{suffix}"),
+                     F.lit(mapping.label).alias("src"))
+
+
+def site_rows(df: DataFrame, mapping: FeedMapping) -> DataFrame:
+    """A feed's site claims: the address trimmed and upper-cased, the name as written."""
+    from provmesh.functions.address import display_field
+    a = F.col(mapping.address)
+    return df.select(*[display_field(a.getField(f)).alias(o) for f, o in (
+        ("line1", "line1"), ("line2", "line2"), ("city", "city"), ("state", "state"),
+        ("postal_code", "postal"))],
+        F.col(mapping.site_name).alias("practice_name"), F.lit(mapping.label).alias("src"))
