@@ -125,9 +125,9 @@ def gold_integrity_checks(providers: DataFrame, sites: DataFrame, links: DataFra
         .agg(F.count(F.lit(1)).alias("v"))
     orphan_s = link_keys.join(s_keys, link_keys.practice_site_id == s_keys.s_id, "left_anti") \
         .agg(F.count(F.lit(1)).alias("v"))
-    vcount = view.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1))
-    lcount = links.agg(F.count(F.lit(1)).alias("m")).withColumn("k", F.lit(1))
-    view_vs_links = vcount.join(lcount, "k").select(F.abs(F.col("n") - F.col("m")).alias("v"))
+    spark = view.sparkSession
+    view_vs_links = spark.range(1).select(F.abs(
+        view.agg(F.count(F.lit(1))).scalar() - links.agg(F.count(F.lit(1))).scalar()).alias("v"))
     checks = {
         "provider_key_unique": dup_count(providers, ["provider_npi"]),
         "site_key_unique": dup_count(sites, ["practice_site_id"]),
