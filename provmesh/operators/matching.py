@@ -138,7 +138,7 @@ def em_weights(vectors: DataFrame, iterations: int = 50, tol: float = 1e-7) -> D
     """Fellegi-Sunter m and u probabilities per comparison level, estimated by EM.
 
     The pairs are first reduced in Spark to one weighted row per comparison pattern (at
-    most 3*2*2*2 levels plus missing), so each EM step runs over that small table.
+    most 4*3*3*3 combinations, missing included), so each EM step runs over that small table.
     Missing levels contribute nothing to a pair's likelihood.
     """
     patterns = (vectors.groupBy(*COMPARISONS).agg(F.sum("rows").alias("w")).collect())

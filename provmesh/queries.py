@@ -214,41 +214,49 @@ def encounter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: current encounters, patients, sites and active period."""
     from provmesh.operators.activity import provider_encounter_counts as f
     return f(T.encounters(spark, data_dir))
 
 
 def site_monthly_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and calendar month, current encounters and distinct providers."""
     from provmesh.operators.activity import site_monthly_encounters as f
     return f(T.encounters(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receipt day, how many encounter deliveries arrive over a day or a week late."""
     from provmesh.operators.activity import late_arrival_report as f
     return f(T.encounters(spark, data_dir))
 
 
 def provider_quarterly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, current encounters in each quarter of 2023 and 2024."""
     from provmesh.operators.activity import provider_quarterly_pivot as f
     return f(T.encounters(spark, data_dir))
 
 
 def top_providers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest providers in each state, ties kept."""
     from provmesh.operators.activity import top_providers_per_state as f
     return f(T.encounters(spark, data_dir))
 
 
 def top_sites_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest practice sites in each state, ties kept, with their names."""
     from provmesh.operators.activity import top_sites_per_state as f
     return f(T.encounters(spark, data_dir), resolve_sites(spark, data_dir))
 
 
 def state_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current encounters rolled up from site to city to state to a grand total."""
     from provmesh.operators.activity import state_city_rollup as f
     return f(T.encounters(spark, data_dir))
 
 
 def specialty_state_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registry providers by state and specialty with every subtotal."""
     from provmesh.operators.activity import specialty_state_cube as f
     return f(T.registry(spark, data_dir))
 
@@ -543,16 +551,19 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate aggregates and networks ----------------------------------------------------
 
 def approx_patients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per provider from mergeable sketches."""
     from provmesh.operators.approx import approx_patients
     return approx_patients(T.encounters(spark, data_dir))
 
 
 def approx_encounter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival delay per state."""
     from provmesh.operators.approx import delay_quantiles
     return delay_quantiles(T.encounters(spark, data_dir))
 
 
 def approx_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites holding at least one percent of all encounter deliveries, with their share."""
     from provmesh.operators.approx import heavy_sites
     return heavy_sites(T.encounters(spark, data_dir))
 
@@ -635,10 +646,12 @@ def source_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry provider claims: NPI, name and specialty, tagged with the source."""
     return O.provider_rows(T.registry(spark, data_dir), O.REGISTRY)
 
 
 def encounter_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter provider claims: NPI, display name and an empty specialty, tagged."""
     return O.provider_rows(T.encounters(spark, data_dir), O.ENCOUNTERS)
 
 
@@ -649,14 +662,17 @@ def union_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry practice addresses: trimmed and upper-cased, the name as written."""
     return O.site_rows(T.registry(spark, data_dir), O.REGISTRY)
 
 
 def encounter_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter locations: trimmed, upper-cased address and the name as written."""
     return O.site_rows(T.encounters(spark, data_dir), O.ENCOUNTERS)
 
 
 def union_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry and encounter site claims in one table."""
     return registry_site_rows(spark, data_dir).unionByName(encounter_site_rows(spark, data_dir))
 
 
@@ -698,22 +714,27 @@ def last_seen_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preferred_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical provider name: the registry's, else the encounter feed's."""
     return resolve_providers(spark, data_dir).select("provider_npi", "canonical_provider_name")
 
 
 def preferred_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary specialty: the registry's first non-NULL value."""
     return resolve_providers(spark, data_dir).select("provider_npi", "primary_specialty")
 
 
 def gold_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published providers: name, specialty and source label."""
     return P.gold_providers(resolve_providers(spark, data_dir))
 
 
 def gold_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published practice sites: name, address and source label."""
     return P.gold_sites(resolve_sites(spark, data_dir))
 
 
 def gold_xref(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published provider-site links."""
     return P.gold_xref(provider_site_links(spark, data_dir))
 
 
