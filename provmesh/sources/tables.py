@@ -16,10 +16,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     every per-row expression (site ids, JSON parsing) alone. Large tables already have
     far more splits than cores, so for them this is a no-op and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (e.g. remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
