@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provmesh.functions.address import STRIP_CHARS, site_id_of_struct, sql_chars, sql_site_id
+from provmesh.functions.time import MICROS_PER_DAY, utc_date, utc_month, utc_quarter, utc_year
 from provmesh.operators.publish import FEED_OBSERVATIONS_SQL, RESOLVED_SITES_SQL
 
 ENCOUNTER_COLUMNS = ["record_id", "internal_patient_id", "treating_provider_npi",
@@ -72,7 +73,7 @@ def site_monthly_encounters(enc: DataFrame) -> DataFrame:
                                         "encounter_location_address", "encounter_ts"))
     return (cur.where(F.col("encounter_ts").isNotNull())
             .groupBy("practice_site_id",
-                     F.trunc(F.to_date("encounter_ts"), "month").alias("month"))
+                     utc_month("encounter_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("encounter_count"),
                  F.count_distinct("treating_provider_npi").alias("provider_count")))
 
@@ -80,7 +81,7 @@ def site_monthly_encounters(enc: DataFrame) -> DataFrame:
 def late_arrival_report(enc: DataFrame) -> DataFrame:
     rows = deliveries(enc, "encounter_ts")
     delay_us = F.unix_micros("received_ts") - F.unix_micros("encounter_ts")
-    return (rows.groupBy(F.to_date("received_ts").alias("received_date"))
+    return (rows.groupBy(utc_date("received_ts").alias("received_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("encounter_ts").alias("timed_rows"),
                  F.count_if(delay_us > 86_400_000_000).alias("late_1d"),
@@ -96,8 +97,8 @@ def provider_quarterly_pivot(enc: DataFrame) -> DataFrame:
     cur = current_encounters(enc, "treating_provider_npi", "encounter_ts")
     keyed = (cur.where(F.col("treating_provider_npi").isNotNull() & F.col("encounter_ts").isNotNull())
              .select(F.col("treating_provider_npi").alias("provider_npi"),
-                     F.format_string("q%d_%d", F.year("encounter_ts"),
-                                     F.quarter("encounter_ts")).alias("quarter")))
+                     F.format_string("q%d_%d", utc_year("encounter_ts"),
+                                     utc_quarter("encounter_ts")).alias("quarter")))
     pivoted = keyed.groupBy("provider_npi").pivot("quarter", QUARTERS).count().fillna(0, QUARTERS)
     total = sum((F.col(q) for q in QUARTERS[1:]), F.col(QUARTERS[0]))
     return pivoted.select("provider_npi", *[F.col(q).cast("bigint").alias(q) for q in QUARTERS],
@@ -180,7 +181,7 @@ def inactive_links(link_table: DataFrame, run_ts: dt.datetime, days: int = 180)
     run = F.lit(run_ts).cast("timestamp")
     idle_us = F.unix_micros(run) - F.unix_micros("last_encounter_ts")
     return (link_table.where(F.col("last_encounter_ts").isNotNull()
-                             & (F.col("last_encounter_ts") < run - F.expr(f"INTERVAL {days} DAYS")))
+                             & (idle_us > days * MICROS_PER_DAY))
             .select("provider_npi", "practice_site_id", "last_encounter_ts",
                     F.floor(idle_us / 86_400_000_000).cast("int").alias("days_inactive")))
 
@@ -192,10 +193,10 @@ def link_year_diff(enc: DataFrame, year_a: int = 2023, year_b: int = 2024) -> Da
     outer join between them.
     """
     rows = _with_site(enc.where(F.col("treating_provider_npi").isNotNull()
-                                & F.year("encounter_ts").isin(year_a, year_b)))
+                                & utc_year("encounter_ts").isin(year_a, year_b)))
     flags = (rows.groupBy(F.col("treating_provider_npi").alias("provider_npi"), "practice_site_id")
-             .agg(F.max((F.year("encounter_ts") == year_a).cast("int")).alias("in_a"),
-                  F.max((F.year("encounter_ts") == year_b).cast("int")).alias("in_b")))
+             .agg(F.max((utc_year("encounter_ts") == year_a).cast("int")).alias("in_a"),
+                  F.max((utc_year("encounter_ts") == year_b).cast("int")).alias("in_b")))
     return (flags.where(F.col("in_a") != F.col("in_b"))
             .select("provider_npi", "practice_site_id",
                     F.when(F.col("in_b") == 1, "added").otherwise("removed").alias("change")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from provmesh.functions.address import (EMPTY_SITE_ID, STRIP_CHARS, sql_chars, site_id_of_struct,
                                         sql_site_id)
+from provmesh.functions.time import MICROS_PER_DAY, micros_between
 from provmesh.functions.npi import npi_format_ok, npi_luhn_ok, sql_npi_format_ok, sql_npi_luhn_ok
 from provmesh.operators.publish import (FEED_OBSERVATIONS_SQL, LINKS_SQL, RESOLVED_PROVIDERS_SQL,
                                         RESOLVED_SITES_SQL)
@@ -91,7 +92,7 @@ def data_quality_summary(registry: DataFrame, encounters: DataFrame) -> DataFram
         F.count_if(npi.isNotNull() & ~placeholder & ~F.coalesce(npi_luhn_ok(npi), F.lit(False))).alias("bad_npi"),
         F.count_if(F.col("encounter_location_address").isNull()).alias("null_address"),
         F.count_if(F.col("encounter_ts").isNull()).alias("null_encounter_ts"),
-        F.count_if(F.col("received_ts") > F.col("encounter_ts") + F.expr("INTERVAL 24 HOURS")).alias("late_rows"))
+        F.count_if(micros_between("received_ts", "encounter_ts") > MICROS_PER_DAY).alias("late_rows"))
     per_record = encounters.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("received_ts").alias("versions"))
     rec = per_record.agg(

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provmesh.functions.time import utc_date
 from provmesh.sources.storage import read_records, write_record
 
 
@@ -200,7 +201,7 @@ def merge_link_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str,
                     days_per_commit: int = 1, stop_after: int | None = None) -> DataFrame:
     """The enriched link table, merged from encounters one UTC receipt day at a time."""
-    day = F.to_date("received_ts").cast("string")
+    day = utc_date("received_ts").cast("string")
     # Incoming encounters are staged once by receipt day, so each merge reads only its
     # own days' files.
     staged_path = f"{root.rstrip('/')}/_incoming"
