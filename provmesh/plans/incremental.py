@@ -11,6 +11,7 @@ impossible, and the merge functions used with it are idempotent besides.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -117,25 +118,21 @@ def merge_registry_batches(spark: SparkSession, registry: DataFrame, changes: Da
     """
     from provmesh.operators.history import current_registry, latest_events, registry_events
 
-    # Incoming batches are staged once, partitioned by batch id, so that each merge reads
-    # only its own batch's files.
-    staged_path = f"{root.rstrip('/')}/_incoming"
-    changes.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    empty_changes = staged.limit(0)
+    empty_changes = changes.limit(0)
     no_registry = registry.limit(0)
 
     def load(keys):
+        # the batch filter is pushed down to the scan of the change table
         if keys == ["extract"]:
             return registry_events(registry, empty_changes)
         ids = [int(k) for k in keys]
-        return registry_events(no_registry, staged.where(F.col("batch_id").isin(ids)))
+        return registry_events(no_registry, changes.where(F.col("batch_id").isin(ids)))
 
     def merge(stored, rows):
         return latest_events(rows if stored is None else stored.unionByName(rows))
 
     store = BatchMergeStore(spark, root)
-    order = ["extract"] + batch_values(staged, "batch_id")
+    order = ["extract"] + batch_values(changes, "batch_id")
     latest = store.merge_batches(order, load, merge, stop_after=stop_after)
     return current_registry(latest)
 
@@ -201,17 +198,15 @@ def merge_link_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str,
                     days_per_commit: int = 1, stop_after: int | None = None) -> DataFrame:
     """The enriched link table, merged from encounters one UTC receipt day at a time."""
-    day = utc_date("received_ts").cast("string")
-    # Incoming encounters are staged once by receipt day, so each merge reads only its
-    # own days' files.
-    staged_path = f"{root.rstrip('/')}/_incoming"
-    encounters.withColumn("received_day", day).write.mode("overwrite") \
-        .partitionBy("received_day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    days = batch_values(staged, F.col("received_day").cast("string"))
+    days = batch_values(encounters, utc_date("received_ts"))
 
     def load(keys):
-        return staged.where(F.col("received_day").cast("string").isin(keys)).drop("received_day")
+        # keys are consecutive receipt days present in the data, so one time range covers
+        # exactly their rows; the range is pushed down to the scan
+        start = dt.datetime.fromisoformat(keys[0]).replace(tzinfo=dt.timezone.utc)
+        end = dt.datetime.fromisoformat(keys[-1]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        return encounters.where((F.col("received_ts") >= F.lit(start))
+                                & (F.col("received_ts") < F.lit(end)))
 
     store = BatchMergeStore(spark, root)
     state = store.merge_batches(days, load, merge_link_batch, days_per_commit, stop_after)
