@@ -13,12 +13,32 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provmesh import session as SE
+from provmesh.functions import address as AD
+from provmesh.functions import npi as NPI
+from provmesh.functions import sql_functions as SQLF
 from provmesh.functions.address import (normalized_fields, site_id_of_struct, sql_display_field,
                                         sql_site_id)
+from provmesh.operators import activity as A
+from provmesh.operators import approx as AP
+from provmesh.operators import history as H
+from provmesh.operators import lineage as LN
 from provmesh.operators import links as L
+from provmesh.operators import matching as M
+from provmesh.operators import networks as NW
 from provmesh.operators import publish as P
+from provmesh.operators import quality as QA
 from provmesh.operators import resolve as R
+from provmesh.operators import standardize as ST
+from provmesh.operators import survivorship as SV
+from provmesh.plans import gold as PG
+from provmesh.plans import incremental as INC
+from provmesh.plans import ingest as ING
+from provmesh.plans import refresh as RF
+from provmesh.plans import silver as PS
+from provmesh.sources import jsonl as J
 from provmesh.sources import observations as O
+from provmesh.sources import storage as STG
 from provmesh.sources import tables as T
 
 
@@ -90,28 +110,24 @@ def gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count and pass flag for every column of both feeds."""
-    from provmesh.operators.quality import null_counts
-    return null_counts(T.registry(spark, data_dir), "npi_registry").unionByName(
-        null_counts(T.encounters(spark, data_dir), "encounters"))
+    return QA.null_counts(T.registry(spark, data_dir), "npi_registry").unionByName(
+        QA.null_counts(T.encounters(spark, data_dir), "encounters"))
 
 
 def validate_npi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format and check-digit verdict for every NPI value seen, with its frequency."""
-    from provmesh.operators.quality import npi_validation
-    return npi_validation(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+    return QA.npi_validation(T.registry(spark, data_dir), T.encounters(spark, data_dir),
                           T.registry_changes(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard of the feeds' known defects."""
-    from provmesh.operators.quality import data_quality_summary as dq
-    return dq(T.registry(spark, data_dir), T.encounters(spark, data_dir))
+    return QA.data_quality_summary(T.registry(spark, data_dir), T.encounters(spark, data_dir))
 
 
 def conflicting_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry NPIs delivered several times with disagreeing values."""
-    from provmesh.operators.quality import conflicting_registry_records as crr
-    return crr(T.registry(spark, data_dir))
+    return QA.conflicting_registry_records(T.registry(spark, data_dir))
 
 
 def registry_only_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +135,9 @@ def registry_only_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = O.observations(T.registry(spark, data_dir), O.REGISTRY)
     seen = T.encounters(spark, data_dir).select(
         F.col("treating_provider_npi").alias("npi")).where(F.col("npi").isNotNull()).distinct()
-    from provmesh.operators.survivorship import first_non_null
     per_npi = (reg.where(F.col("npi").isNotNull()).groupBy("npi")
-               .agg(first_non_null(F.col("provider_name"), F.col("obs_order")).alias("canonical_provider_name"),
-                    first_non_null(F.col("specialty"), F.col("obs_order")).alias("primary_specialty"),
+               .agg(SV.first_non_null(F.col("provider_name"), F.col("obs_order")).alias("canonical_provider_name"),
+                    SV.first_non_null(F.col("specialty"), F.col("obs_order")).alias("primary_specialty"),
                     F.count(F.lit(1)).alias("registry_rows")))
     return (per_npi.join(seen, "npi", "left_anti")
             .select(F.col("npi").alias("provider_npi"), "canonical_provider_name",
@@ -131,16 +146,14 @@ def registry_only_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_npi_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPIs cited by encounters that the registry does not know."""
-    from provmesh.functions.npi import npi_format_ok, npi_luhn_ok
-    from provmesh.operators.survivorship import first_non_null
     enc = O.observations(T.encounters(spark, data_dir), O.ENCOUNTERS)
     known = T.registry(spark, data_dir).select("npi").where(F.col("npi").isNotNull()).distinct()
     per_npi = (enc.where(F.col("npi").isNotNull()).groupBy("npi")
                .agg(F.count_distinct(F.col("obs_order.k0")).alias("record_count"),
-                    first_non_null(F.col("provider_name"), F.col("obs_order")).alias("first_display_name")))
+                    SV.first_non_null(F.col("provider_name"), F.col("obs_order")).alias("first_display_name")))
     return (per_npi.join(known, "npi", "left_anti")
             .select("npi", "record_count", "first_display_name",
-                    npi_format_ok("npi").alias("format_ok"), npi_luhn_ok("npi").alias("luhn_ok")))
+                    NPI.npi_format_ok("npi").alias("format_ok"), NPI.npi_luhn_ok("npi").alias("luhn_ok")))
 
 
 def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,15 +179,13 @@ DEFAULT_BUILD_ID = "local-demo-001"
 
 def lineage_stamp(spark: SparkSession, data_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every landed record stamped with its source and the run's ingest date."""
-    from provmesh.operators.lineage import lineage_stamp as stamp
     rows = record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir), [], [])
-    return stamp(rows, F.col("source_system"), run_date)
+    return LN.lineage_stamp(rows, F.col("source_system"), run_date)
 
 
 def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source observed each provider and site first and last, and when."""
-    from provmesh.operators.lineage import first_last_seen as fls
-    return fls(_feed_obs(spark, data_dir))
+    return LN.first_last_seen(_feed_obs(spark, data_dir))
 
 
 def audit_columns(spark: SparkSession, data_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
@@ -199,91 +210,77 @@ def specialty_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_providers_documented(spark: SparkSession, data_dir: str,
                                    run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Gold providers with every documented column, from one aggregation per NPI."""
-    from provmesh.operators.lineage import documented_providers
     obs = O.feed_observations(T.registry(spark, data_dir), T.encounters(spark, data_dir),
                               encounter_map=O.ENCOUNTERS.with_specialty("treating_specialty"))
-    return documented_providers(obs, run_ts)
+    return LN.documented_providers(obs, run_ts)
 
 
 # --- encounter activity ------------------------------------------------------------------
 
 def encounter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per encounter record, with delivery and version counts."""
-    from provmesh.operators.activity import encounter_dedup as dedup
-    return dedup(T.encounters(spark, data_dir))
+    return A.encounter_dedup(T.encounters(spark, data_dir))
 
 
 def provider_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider: current encounters, patients, sites and active period."""
-    from provmesh.operators.activity import provider_encounter_counts as f
-    return f(T.encounters(spark, data_dir))
+    return A.provider_encounter_counts(T.encounters(spark, data_dir))
 
 
 def site_monthly_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and calendar month, current encounters and distinct providers."""
-    from provmesh.operators.activity import site_monthly_encounters as f
-    return f(T.encounters(spark, data_dir))
+    return A.site_monthly_encounters(T.encounters(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receipt day, how many encounter deliveries arrive over a day or a week late."""
-    from provmesh.operators.activity import late_arrival_report as f
-    return f(T.encounters(spark, data_dir))
+    return A.late_arrival_report(T.encounters(spark, data_dir))
 
 
 def provider_quarterly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, current encounters in each quarter of 2023 and 2024."""
-    from provmesh.operators.activity import provider_quarterly_pivot as f
-    return f(T.encounters(spark, data_dir))
+    return A.provider_quarterly_pivot(T.encounters(spark, data_dir))
 
 
 def top_providers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest providers in each state, ties kept."""
-    from provmesh.operators.activity import top_providers_per_state as f
-    return f(T.encounters(spark, data_dir))
+    return A.top_providers_per_state(T.encounters(spark, data_dir))
 
 
 def top_sites_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest practice sites in each state, ties kept, with their names."""
-    from provmesh.operators.activity import top_sites_per_state as f
-    return f(T.encounters(spark, data_dir), resolve_sites(spark, data_dir))
+    return A.top_sites_per_state(T.encounters(spark, data_dir), resolve_sites(spark, data_dir))
 
 
 def state_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current encounters rolled up from site to city to state to a grand total."""
-    from provmesh.operators.activity import state_city_rollup as f
-    return f(T.encounters(spark, data_dir))
+    return A.state_city_rollup(T.encounters(spark, data_dir))
 
 
 def specialty_state_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct registry providers by state and specialty with every subtotal."""
-    from provmesh.operators.activity import specialty_state_cube as f
-    return f(T.registry(spark, data_dir))
+    return A.specialty_state_cube(T.registry(spark, data_dir))
 
 
 def link_first_last_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with first/last encounter and receipt times, records and patients."""
-    from provmesh.operators.activity import link_activity
-    return link_activity(T.encounters(spark, data_dir))
+    return A.link_activity(T.encounters(spark, data_dir))
 
 
 def inactive_links(spark: SparkSession, data_dir: str,
                    run_ts: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     """Links with no encounter in the 180 days before the run time."""
-    from provmesh.operators.activity import inactive_links as f
-    return f(link_first_last_encounter(spark, data_dir), run_ts)
+    return A.inactive_links(link_first_last_encounter(spark, data_dir), run_ts)
 
 
 def xref_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that appeared or disappeared between 2023 and 2024."""
-    from provmesh.operators.activity import link_year_diff
-    return link_year_diff(T.encounters(spark, data_dir))
+    return A.link_year_diff(T.encounters(spark, data_dir))
 
 
 def provider_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's encounters split into sessions at gaps over four hours."""
-    from provmesh.operators.activity import activity_sessions
-    return activity_sessions(T.encounters(spark, data_dir))
+    return A.activity_sessions(T.encounters(spark, data_dir))
 
 
 def providers_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,67 +356,56 @@ FROM ({P.RESOLVED_PROVIDERS_TABLE_SQL})"""
 # --- ingest, silver, gold and the full refresh --------------------------------------------
 
 def _run(spark: SparkSession, purpose: str):
-    from provmesh.session import new_work_dir
-    from provmesh.sources.storage import RunFolder
-    return RunFolder(spark, new_work_dir(spark, purpose))
+    return STG.RunFolder(spark, SE.new_work_dir(spark, purpose))
 
 
 def ingest_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bronze registry from delivered lines; unreadable lines go to quarantine."""
-    from provmesh.plans.ingest import BRONZE_TABLES, QUARANTINE_TABLE, ingest_feed
     run = _run(spark, "ingest_registry")
-    bronze, _ = ingest_feed(run, T.feed_lines(spark, data_dir), "registry")
-    run.commit([BRONZE_TABLES["registry"], f"{QUARANTINE_TABLE}_registry"])
+    bronze, _ = ING.ingest_feed(run, T.feed_lines(spark, data_dir), "registry")
+    run.commit([ING.BRONZE_TABLES["registry"], f"{ING.QUARANTINE_TABLE}_registry"])
     return bronze
 
 
 def ingest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bronze encounters from delivered lines; unreadable lines go to quarantine."""
-    from provmesh.plans.ingest import BRONZE_TABLES, QUARANTINE_TABLE, ingest_feed
     run = _run(spark, "ingest_encounters")
-    bronze, _ = ingest_feed(run, T.feed_lines(spark, data_dir), "encounters")
-    run.commit([BRONZE_TABLES["encounters"], f"{QUARANTINE_TABLE}_encounters"])
+    bronze, _ = ING.ingest_feed(run, T.feed_lines(spark, data_dir), "encounters")
+    run.commit([ING.BRONZE_TABLES["encounters"], f"{ING.QUARANTINE_TABLE}_encounters"])
     return bronze
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank delivered line that its feed's declared schema cannot read."""
-    from provmesh.sources.jsonl import parse_feed, quarantine_rows
     lines = T.feed_lines(spark, data_dir)
-    return quarantine_rows(parse_feed(lines, "registry")).unionByName(
-        quarantine_rows(parse_feed(lines, "encounters")))
+    return J.quarantine_rows(J.parse_feed(lines, "registry")).unionByName(
+        J.quarantine_rows(J.parse_feed(lines, "encounters")))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields seen in delivered objects per feed, flagged if undeclared."""
-    from provmesh.sources.jsonl import schema_drift
-    return schema_drift(T.feed_lines(spark, data_dir))
+    return J.schema_drift(T.feed_lines(spark, data_dir))
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three silver tables of one run; returns the provider-site links."""
-    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
     run = _run(spark, "build_silver")
-    out = silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir))
-    run.commit(list(SILVER_TABLES))
+    out = PS.build_silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir))
+    run.commit(list(PS.SILVER_TABLES))
     return out["provider_site_link"]
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes silver and the four gold tables of one run; returns the gold view."""
-    from provmesh.plans.gold import GOLD_TABLES, build_gold as gold
-    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
     run = _run(spark, "build_gold")
-    out = gold(run, silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
-    run.commit([*SILVER_TABLES, *GOLD_TABLES])
+    out = PG.build_gold(run, PS.build_silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
+    run.commit([*PS.SILVER_TABLES, *PG.GOLD_TABLES])
     return out["gold_hcp_view"]
 
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered JSON Lines to the nine bronze, silver and gold tables; returns the view."""
-    from provmesh.plans.refresh import end_to_end as refresh
-    from provmesh.session import new_work_dir
-    return refresh(spark, T.feed_lines(spark, data_dir), new_work_dir(spark, "end_to_end"))
+    return RF.end_to_end(spark, T.feed_lines(spark, data_dir), SE.new_work_dir(spark, "end_to_end"))
 
 
 # --- address fallback, standardisation and the SQL function ------------------------------
@@ -441,49 +427,42 @@ def address_fallback_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_match_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steward queue: every registry candidate of NPI-less encounters at shared addresses."""
-    from provmesh.operators.survivorship import first_non_null
     reg = O.observations(T.registry(spark, data_dir), O.REGISTRY)
     names = (reg.where(F.col("npi").isNotNull()).groupBy(F.col("npi").alias("candidate_npi"))
-             .agg(first_non_null(F.col("provider_name"), F.col("obs_order")).alias("candidate_name")))
+             .agg(SV.first_non_null(F.col("provider_name"), F.col("obs_order")).alias("candidate_name")))
     return L.ambiguous_queue(_encounter_rows(spark, data_dir, "treating_provider_name"), reg, names)
 
 
 def standardize_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised address parts and site id of every registry and encounter record."""
-    from provmesh.operators.standardize import abbreviation_map
-    from provmesh.functions.address import standardized_fields
-    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
 
     def cols(address):
-        return [c.alias(n) for n, c in standardized_fields(address, abbr).items()]
+        return [c.alias(n) for n, c in AD.standardized_fields(address, abbr).items()]
     return record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir),
                        cols("practice_address"), cols("encounter_location_address"))
 
 
 def site_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw site id to standardised site id, with observation and variant counts."""
-    from provmesh.functions.address import standardized_fields
-    from provmesh.operators.standardize import abbreviation_map, site_crosswalk
-    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
 
     def pairs(df, address):
         return df.select(site_id_of_struct(address).alias("practice_site_id"),
-                         standardized_fields(address, abbr)["std_site_id"].alias("std_site_id"))
-    return site_crosswalk(pairs(T.registry(spark, data_dir), "practice_address").unionByName(
+                         AD.standardized_fields(address, abbr)["std_site_id"].alias("std_site_id"))
+    return ST.site_crosswalk(pairs(T.registry(spark, data_dir), "practice_address").unionByName(
         pairs(T.encounters(spark, data_dir), "encounter_location_address")))
 
 
 def gold_view_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view with valid NPIs, standard addresses and address fallback for NPI-less rows."""
-    from provmesh.operators.standardize import abbreviation_map, standardized_view
-    return standardized_view(T.registry(spark, data_dir), T.encounters(spark, data_dir),
-                             abbreviation_map(T.street_words(spark, data_dir)))
+    return ST.standardized_view(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                             ST.abbreviation_map(T.street_words(spark, data_dir)))
 
 
 def site_id_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the site id SQL function and uses it from SQL text over encounters."""
-    from provmesh.functions.sql_functions import register_site_id_function
-    fn = register_site_id_function(spark)
+    fn = SQLF.register_site_id_function(spark)
     T.encounters(spark, data_dir).createOrReplaceTempView("encounters_for_site_ids")
     return spark.sql(f"""
         SELECT DISTINCT record_id, received_ts,
@@ -498,53 +477,43 @@ DEFAULT_AS_OF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from provmesh.operators.history import registry_events
-    return registry_events(T.registry(spark, data_dir), T.registry_changes(spark, data_dir))
+    return H.registry_events(T.registry(spark, data_dir), T.registry_changes(spark, data_dir))
 
 
 def registry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each provider's registry record."""
-    from provmesh.operators.history import scd2_versions
-    return scd2_versions(_events(spark, data_dir))
+    return H.scd2_versions(_events(spark, data_dir))
 
 
 def registry_as_of(spark: SparkSession, data_dir: str, at: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each provider's registry record as it stood at an instant."""
-    from provmesh.operators.history import registry_as_of as as_of
-    return as_of(registry_scd2(spark, data_dir), at)
+    return H.registry_as_of(registry_scd2(spark, data_dir), at)
 
 
 def encounter_specialty_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter with the treating provider's registry specialty and name at its time."""
-    from provmesh.operators.history import specialty_as_of
-    return specialty_as_of(T.encounters(spark, data_dir), registry_scd2(spark, data_dir))
+    return H.specialty_as_of(T.encounters(spark, data_dir), registry_scd2(spark, data_dir))
 
 
 # --- batch-by-batch maintained tables ------------------------------------------------------
 
 def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current registry, kept by merging change batches into a stored table in order."""
-    from provmesh.plans.incremental import merge_registry_batches
-    from provmesh.session import new_work_dir
-    return merge_registry_batches(spark, T.registry(spark, data_dir),
+    return INC.merge_registry_batches(spark, T.registry(spark, data_dir),
                                   T.registry_changes(spark, data_dir),
-                                  new_work_dir(spark, "registry_upsert"))
+                                  SE.new_work_dir(spark, "registry_upsert"))
 
 
 def incremental_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched links maintained by merging each receipt day's encounters in order."""
-    from provmesh.plans.incremental import merge_link_days
-    from provmesh.session import new_work_dir
-    return merge_link_days(spark, T.encounters(spark, data_dir),
-                           new_work_dir(spark, "incremental_link_merge"), days_per_commit=31)
+    return INC.merge_link_days(spark, T.encounters(spark, data_dir),
+                           SE.new_work_dir(spark, "incremental_link_merge"), days_per_commit=31)
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands every delivered file exactly once across stops; returns the landed lines."""
-    from provmesh.plans.incremental import ingest_deliveries
-    from provmesh.session import new_work_dir
-    landed = ingest_deliveries(spark, T.feed_lines(spark, data_dir),
-                               new_work_dir(spark, "resume_ingest"))
+    landed = INC.ingest_deliveries(spark, T.feed_lines(spark, data_dir),
+                               SE.new_work_dir(spark, "resume_ingest"))
     return landed.where(F.col("readable")).select("feed", "file_name", "line_no")
 
 
@@ -552,26 +521,22 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per provider from mergeable sketches."""
-    from provmesh.operators.approx import approx_patients
-    return approx_patients(T.encounters(spark, data_dir))
+    return AP.approx_patients(T.encounters(spark, data_dir))
 
 
 def approx_encounter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per state."""
-    from provmesh.operators.approx import delay_quantiles
-    return delay_quantiles(T.encounters(spark, data_dir))
+    return AP.delay_quantiles(T.encounters(spark, data_dir))
 
 
 def approx_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites holding at least one percent of all encounter deliveries, with their share."""
-    from provmesh.operators.approx import heavy_sites
-    return heavy_sites(T.encounters(spark, data_dir))
+    return AP.heavy_sites(T.encounters(spark, data_dir))
 
 
 def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected provider-site networks of the link graph."""
-    from provmesh.operators.networks import practice_networks as networks
-    return networks(provider_site_links(spark, data_dir))
+    return NW.practice_networks(provider_site_links(spark, data_dir))
 
 
 # --- matching encounters without a usable NPI ---------------------------------------------
@@ -581,17 +546,13 @@ REVIEW_CUTOFF = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
 
 def pseudo_provider_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPI-less encounters grouped into pseudo-providers by surname and standard site."""
-    from provmesh.operators.matching import pseudo_providers
-    from provmesh.operators.standardize import abbreviation_map
-    return pseudo_providers(T.encounters(spark, data_dir), T.registry(spark, data_dir),
-                            abbreviation_map(T.street_words(spark, data_dir)))
+    return M.pseudo_providers(T.encounters(spark, data_dir), T.registry(spark, data_dir),
+                            ST.abbreviation_map(T.street_words(spark, data_dir)))
 
 
 def linkage_em_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fellegi-Sunter match weights for encounter-to-registry comparisons, fitted by EM."""
-    from provmesh.operators import matching as M
-    from provmesh.operators.standardize import abbreviation_map
-    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
     vectors = M.comparison_vectors(M.encounter_profiles(T.encounters(spark, data_dir), abbr),
                                    M.registry_listings(T.registry(spark, data_dir), abbr))
     return M.em_weights(vectors)
@@ -599,26 +560,20 @@ def linkage_em_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores each reviewed candidate with a model trained on earlier steward decisions."""
-    from provmesh.operators import matching as M
-    from provmesh.operators.standardize import abbreviation_map
-    from provmesh.session import new_work_dir
-    abbr = abbreviation_map(T.street_words(spark, data_dir))
+    abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
     labels = M.latest_reviews(T.match_reviews(spark, data_dir))
     feats = M.review_features(labels, T.encounters(spark, data_dir), T.registry(spark, data_dir), abbr)
-    model = M.train_match_model(feats, labels, REVIEW_CUTOFF, new_work_dir(spark, "match_model"))
+    model = M.train_match_model(feats, labels, REVIEW_CUTOFF, SE.new_work_dir(spark, "match_model"))
     return (M.score_candidates(model, feats).join(labels, ["record_id", "candidate_npi"])
             .select("record_id", "candidate_npi", "score", "label"))
 
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the gold layer of one run, then checks keys, orphans and odd entities on it."""
-    from provmesh.operators.quality import gold_integrity_checks as checks
-    from provmesh.plans.gold import GOLD_TABLES, build_gold as gold
-    from provmesh.plans.silver import SILVER_TABLES, build_silver as silver
     run = _run(spark, "gold_integrity_checks")
-    out = gold(run, silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
-    run.commit([*SILVER_TABLES, *GOLD_TABLES])
-    return checks(out["gold_canonical_providers"], out["gold_canonical_sites"],
+    out = PG.build_gold(run, PS.build_silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir)))
+    run.commit([*PS.SILVER_TABLES, *PG.GOLD_TABLES])
+    return QA.gold_integrity_checks(out["gold_canonical_providers"], out["gold_canonical_sites"],
                   out["gold_provider_site_xref"], out["gold_hcp_view"])
 
 
@@ -631,12 +586,10 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the encounter table twice with overwrite; the second write replaces the first."""
-    from provmesh.session import new_work_dir
-    from provmesh.sources.storage import overwrite
-    path = f"{new_work_dir(spark, 'parquet_overwrite')}/encounters"
+    path = f"{SE.new_work_dir(spark, 'parquet_overwrite')}/encounters"
     enc = T.encounters(spark, data_dir)
-    overwrite(enc, path)
-    overwrite(enc, path)
+    STG.overwrite(enc, path)
+    STG.overwrite(enc, path)
     return spark.read.parquet(path)
 
 
@@ -678,9 +631,8 @@ def union_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five address fields of every registry and encounter record as plain columns."""
-    from provmesh.functions.address import flatten_address as flat
     return record_rows(T.registry(spark, data_dir), T.encounters(spark, data_dir),
-                       flat("practice_address"), flat("encounter_location_address"))
+                       AD.flatten_address("practice_address"), AD.flatten_address("encounter_location_address"))
 
 
 def source_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -700,11 +652,10 @@ def drop_null_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivorship per NPI: first non-NULL name and specialty in observation order."""
-    from provmesh.operators.survivorship import first_non_null as first
     obs = _feed_obs(spark, data_dir)
     return obs.groupBy(F.col("npi").alias("provider_npi")).agg(
-        first(F.col("provider_name"), F.col("obs_order")).alias("first_name"),
-        first(F.col("specialty"), F.col("obs_order")).alias("first_specialty"))
+        SV.first_non_null(F.col("provider_name"), F.col("obs_order")).alias("first_name"),
+        SV.first_non_null(F.col("specialty"), F.col("obs_order")).alias("first_specialty"))
 
 
 def last_seen_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -758,8 +709,7 @@ def expect_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds' delivered lines read under their declared schemas: readable flag per line."""
-    from provmesh.sources.jsonl import parse_feed
     lines = T.feed_lines(spark, data_dir)
     cols = ["line_id", "feed", "file_name", "line_no", "readable"]
-    return parse_feed(lines, "registry").select(*cols).unionByName(
-        parse_feed(lines, "encounters").select(*cols))
+    return J.parse_feed(lines, "registry").select(*cols).unionByName(
+        J.parse_feed(lines, "encounters").select(*cols))
