@@ -245,3 +245,62 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, root: str,
 
     store = BatchMergeStore(spark, root)
     return store.append_batches(delivery_order(lines), load, stop_after)
+
+
+# --- type-2 registry history, merged one change batch at a time -----------------------------
+
+EVENT_COLUMNS = ["npi", "is_delete", "provider_name", "primary_specialty", "practice_name",
+                 "practice_address", "event_ts", "event_rank", "event_id", "change_id", "opened_by"]
+VERSION_COLUMNS = ["npi", "provider_name", "primary_specialty", "practice_name", "practice_address",
+                   "record_start_ts", "record_end_ts", "is_current", "opened_by"]
+
+
+def merge_scd2_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of registry events into the stored history.
+
+    The stored table keeps every event (``part = 'event'``) and the current versions
+    (``part = 'version'``). Only NPIs the batch touches have their versions re-derived,
+    from their full event list, so late events land in the right place; every other
+    NPI's versions are carried over unchanged.
+    """
+    from provmesh.operators.history import scd2_versions
+
+    if stored is None:
+        old_events = batch.limit(0)
+        old_versions = scd2_versions(batch.limit(0))
+    else:
+        old_events = stored.where(F.col("part") == "event").select(*EVENT_COLUMNS)
+        old_versions = stored.where(F.col("part") == "version").select(*VERSION_COLUMNS)
+    touched = batch.select(F.col("npi").alias("t_npi")).distinct()
+    events = old_events.unionByName(batch.select(*EVENT_COLUMNS))
+    touched_events = events.join(touched, events.npi.eqNullSafe(touched.t_npi), "left_semi")
+    kept = old_versions.join(touched, old_versions.npi.eqNullSafe(touched.t_npi), "left_anti")
+    versions = kept.unionByName(scd2_versions(touched_events))
+    return (events.withColumn("part", F.lit("event"))
+            .unionByName(versions.withColumn("part", F.lit("version")), allowMissingColumns=True))
+
+
+def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFrame, root: str,
+                       batches_per_commit: int = 1, stop_after: int | None = None) -> DataFrame:
+    """The type-2 history kept by merging the extract, then change batches in batch_id order."""
+    from provmesh.operators.history import registry_events
+
+    empty_changes = changes.limit(0)
+    no_registry = registry.limit(0)
+
+    def load(keys):
+        parts = []
+        if "extract" in keys:
+            parts.append(registry_events(registry, empty_changes))
+        ids = [int(k) for k in keys if k != "extract"]
+        if ids:
+            parts.append(registry_events(no_registry, changes.where(F.col("batch_id").isin(ids))))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    store = BatchMergeStore(spark, root)
+    order = ["extract"] + batch_values(changes, "batch_id")
+    state = store.merge_batches(order, load, merge_scd2_batch, batches_per_commit, stop_after)
+    return state.where(F.col("part") == "version").select(*VERSION_COLUMNS)

@@ -481,18 +481,30 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each provider's registry record."""
+    """Type-2 history of each provider's registry record, merged batch by batch.
+
+    The stored history is updated by merging the extract and then the weekly change
+    batches in order (four batches per commit); only providers a batch touches are
+    re-derived.
+    """
+    return INC.merge_scd2_batches(spark, T.registry(spark, data_dir),
+                                  T.registry_changes(spark, data_dir),
+                                  SE.new_work_dir(spark, "registry_scd2"), batches_per_commit=4)
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 versions derived in one pass over all events (the same rows as the merged history)."""
     return H.scd2_versions(_events(spark, data_dir))
 
 
 def registry_as_of(spark: SparkSession, data_dir: str, at: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each provider's registry record as it stood at an instant."""
-    return H.registry_as_of(registry_scd2(spark, data_dir), at)
+    return H.registry_as_of(_versions(spark, data_dir), at)
 
 
 def encounter_specialty_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter with the treating provider's registry specialty and name at its time."""
-    return H.specialty_as_of(T.encounters(spark, data_dir), registry_scd2(spark, data_dir))
+    return H.specialty_as_of(T.encounters(spark, data_dir), _versions(spark, data_dir))
 
 
 # --- batch-by-batch maintained tables ------------------------------------------------------

@@ -57,3 +57,13 @@ def test_resumed_ingest_lands_each_line_once(spark, sf_small):
     enc = Q.ingest_encounters(spark, sf_small).select("file_name", "line_no")
     assert rows_of(got.where(F.col("feed") == "registry").select("file_name", "line_no")) == rows_of(reg)
     assert rows_of(got.where(F.col("feed") == "encounters").select("file_name", "line_no")) == rows_of(enc)
+
+
+def test_scd2_merged_by_batch_with_restart_equals_reference(spark, sf_small):
+    from provmesh.plans.incremental import merge_scd2_batches
+    reg, chg = T.registry(spark, sf_small), T.registry_changes(spark, sf_small)
+    root = _root()
+    merge_scd2_batches(spark, reg, chg, root, batches_per_commit=8, stop_after=2)
+    final = merge_scd2_batches(spark, reg, chg, root, batches_per_commit=8)
+    assert_same(final, duck(sf_small), H.REGISTRY_SCD2_SQL)
+    assert rows_of(final) == rows_of(H.scd2_versions(H.registry_events(reg, chg)))
