@@ -281,3 +281,9 @@ def score_candidates(model, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("score"))
 
 
+
+
+def load_match_model(model_path: str):
+    """A saved review model, ready to score new candidates with :func:`score_candidates`."""
+    from pyspark.ml import PipelineModel
+    return PipelineModel.load(model_path)

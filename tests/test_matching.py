@@ -66,6 +66,19 @@ def test_review_model_quality_and_determinism(spark, data_root):
     assert first.count() == reviews.select("record_id", "candidate_npi").distinct().count()
 
 
+def test_saved_model_scores_new_candidates(spark, sf_mid):
+    import tempfile
+    abbr = abbreviation_map(T.street_words(spark, sf_mid))
+    labels = M.latest_reviews(T.match_reviews(spark, sf_mid))
+    feats = M.review_features(labels, T.encounters(spark, sf_mid), T.registry(spark, sf_mid), abbr)
+    path = tempfile.mkdtemp(prefix="provmesh-model-") + "/model"
+    fitted = M.train_match_model(feats, labels, Q.REVIEW_CUTOFF, path)
+    again = M.load_match_model(path)
+    a = {(r[0], r[1]): r[2] for r in M.score_candidates(fitted, feats).collect()}
+    b = {(r[0], r[1]): r[2] for r in M.score_candidates(again, feats).collect()}
+    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], abs_tol=1e-12) for k in a)
+
+
 def test_pseudo_providers_group_by_surname_and_site(spark):
     # made-up encounters: two spellings of one clinician, a valid NPI, a junk NPI
     enc = spark.createDataFrame([
