@@ -9,6 +9,7 @@ in a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -463,12 +464,12 @@ def gold_view_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_id_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the site id SQL function and uses it from SQL text over encounters."""
     fn = SQLF.register_site_id_function(spark)
-    T.encounters(spark, data_dir).createOrReplaceTempView("encounters_for_site_ids")
+    view = f"encounters_{uuid.uuid4().hex[:12]}"  # one view per call, so calls never collide
+    T.encounters(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT DISTINCT record_id, received_ts,
                {fn}(a.line1, a.city, a.state, a.postal_code, a.line2) AS practice_site_id
-        FROM (SELECT record_id, received_ts, encounter_location_address AS a
-              FROM encounters_for_site_ids)""")
+        FROM (SELECT record_id, received_ts, encounter_location_address AS a FROM {view})""")
 
 
 # --- registry history ---------------------------------------------------------------------
