@@ -49,13 +49,49 @@ class BatchMergeStore:
         paths = [r["path"] for r in self._log()]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def commit(self, version: int, df: DataFrame, batches: list[str]) -> str:
+    def commit(self, version: int, df: DataFrame, batches: list[str], kind: str = "full") -> str:
         path = f"{self.root}/versions/{version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         write_record(f"{self.root}/_log/{version:08d}.json",
-                     {"version": version, "path": path, "batches": batches})
+                     {"version": version, "path": path, "batches": batches, "kind": kind})
         return path
 
+    def read_reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """For merge-on-read stores: ``reduce`` over the latest base and the parts after it."""
+        log = self._log()
+        bases = [i for i, r in enumerate(log) if r.get("kind") == "base"]
+        paths = [r["path"] for r in log[(bases[-1] if bases else 0):]]
+        return reduce(self.spark.read.parquet(*paths)) if paths else None
+
+    def merge_on_read(self, batches: Iterable[str], load: Callable[[list[str]], DataFrame],
+                      reduce: Callable[[DataFrame], DataFrame], compact_every: int = 16,
+                      stop_after: int | None = None) -> DataFrame | None:
+        """Merge batches in order, writing only each batch's own reduced rows.
+
+        ``reduce`` must be idempotent and order-free over unions (like "latest event per
+        key"): then reducing the union of all parts equals merging every batch in turn.
+        Each commit writes one small part instead of rewriting the stored table; every
+        ``compact_every`` parts are folded into a new base, so reads stay short.
+        """
+        log = self._log()
+        version = log[-1]["version"] if log else -1
+        merged = {b for r in log for b in r["batches"]}
+        bases = [i for i, r in enumerate(log) if r.get("kind") == "base"]
+        since_base = len(log) - (bases[-1] + 1 if bases else 0)
+        commits = 0
+        for key in [b for b in batches if b not in merged]:
+            if stop_after is not None and commits >= stop_after:
+                break
+            version += 1
+            self.commit(version, reduce(load([key])), [key], kind="part")
+            commits += 1
+            since_base += 1
+            if since_base >= compact_every:
+                version += 1
+                self.commit(version, self.read_reduced(reduce), [], kind="base")
+                since_base = 0
+        return self.read_reduced(reduce)
+
     def merge_batches(self, batches: Iterable[str], load: Callable[[list[str]], DataFrame],
                       merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                       batches_per_commit: int = 1,
@@ -114,7 +150,8 @@ def merge_registry_batches(spark: SparkSession, registry: DataFrame, changes: Da
     The stored table holds the last event per NPI, deletes included, so a change that
     arrives late (older than the stored event) never overwrites a newer record, and the
     outcome does not depend on the order batches are applied in. The extract itself is
-    the first batch.
+    the first batch. Merging is on read: each batch commits only its own latest events,
+    and parts are periodically compacted into a new base.
     """
     from provmesh.operators.history import current_registry, latest_events, registry_events
 
@@ -128,12 +165,9 @@ def merge_registry_batches(spark: SparkSession, registry: DataFrame, changes: Da
         ids = [int(k) for k in keys]
         return registry_events(no_registry, changes.where(F.col("batch_id").isin(ids)))
 
-    def merge(stored, rows):
-        return latest_events(rows if stored is None else stored.unionByName(rows))
-
     store = BatchMergeStore(spark, root)
     order = ["extract"] + batch_values(changes, "batch_id")
-    latest = store.merge_batches(order, load, merge, stop_after=stop_after)
+    latest = store.merge_on_read(order, load, latest_events, stop_after=stop_after)
     return current_registry(latest)
 
 
