@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,6 @@ def remainder_of_id(column: str, buckets: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
 
 
-def text_of(batch, column: str = "text") -> list[str]:
-    """The texts of an Arrow batch with missing ones as empty strings."""
-    return [t or "" for t in batch.column(column).to_pylist()]
+def each_text(column) -> Iterator[str]:
+    """The texts of an Arrow array one at a time, with missing ones as empty strings."""
+    return (t.as_py() or "" for t in column)

@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provmesh.llm.common import each_text
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_BITS = 5
 ITEMS_AT_ONCE = 20_000  # items are searched in blocks of so many, each in its own pass
 SIZES = [s for k in range(8) for s in sorted({1 << k, 3 << k >> 1})]  # 1, 2, 3, 4, 6, 8, 12, ... 192
 WORDS_AT_ONCE = 1 << 14
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 18
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype("u8")
@@ -54,19 +57,18 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def window_prints(words: np.ndarray, sizes: list[int]):
-    """For each size, the fingerprints of all windows of so many words."""
-    sums = {1: np.unpackbits(words.view("u1"), bitorder="little").reshape(-1, 64)}
-
-    def counts(size: int) -> np.ndarray:
-        if size not in sums:
-            low = 1 << ((size - 1).bit_length() - 1)
-            a, b = counts(low), counts(size - low)
-            n = max(len(words) - size + 1, 0)
-            sums[size] = a[:n] + b[low:low + n]
-        return sums[size]
-
+    """For each size in SIZES, ascending, the fingerprints of all windows of so many words."""
+    known, sums = 1, np.unpackbits(words.view("u1"), bitorder="little").reshape(-1, 64)  # of a power of two
+    before = sums
     for size in sizes:
-        yield size, np.packbits(counts(size) > size // 2, axis=1, bitorder="little").view("<u8").ravel()
+        while 2 * known <= size:
+            n = max(len(sums) - known, 0)
+            before, sums, known = sums, sums[:n] + sums[known:known + n], 2 * known
+        votes = sums
+        if size > known:  # half as much again
+            n = max(len(words) - size + 1, 0)
+            votes = sums[:n] + before[known:known + n]
+        yield size, np.packbits(votes > size // 2, axis=1, bitorder="little").view("<u8").ravel()
 
 
 @dataclass
@@ -168,14 +170,13 @@ def find(items: Items, words: np.ndarray, ends: np.ndarray, max_bits: int = MAX_
 
 def _matches(texts: pa.Array, items: Items, max_bits: int, min_similarity: float):
     """(row, item, similarity, first word) of all matches in an Arrow array of texts."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    texts = pa.concat_arrays([texts])  # without an offset
-    offsets = np.frombuffer(texts.buffers()[1], "i8")[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", "u1")
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    before = np.r_[0, np.cumsum(sizes, dtype="i8")]
     row = 0
     while row < len(texts):
-        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BYTES_AT_ONCE, side="right")) - 1)
-        words, ends = word_hashes(data[offsets[row]:offsets[to]], offsets[row + 1:to + 1] - offsets[row])
+        to = max(row + 1, int(np.searchsorted(before, before[row] + BYTES_AT_ONCE, side="right")) - 1)
+        data = np.frombuffer("".join(each_text(texts[row:to])).encode("utf-8"), "u1")
+        words, ends = word_hashes(data, before[row + 1:to + 1] - before[row])
         for (text, k), (value, first) in sorted(find(items, words, ends, max_bits, min_similarity).items()):
             yield row + text, items.ids[k], value, first
         row = to

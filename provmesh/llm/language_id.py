@@ -8,7 +8,9 @@ that needs the fewest phrases, for the size of its sample, wins.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from provmesh.llm.common import text_of
+from provmesh.llm.common import each_text
 
-DOCS_PER_LANGUAGE = 200
+DOCS_PER_LANGUAGE = 80
 CHARS_PER_DOCUMENT = 400
 SYMBOLS = 64  # 0: unknown letter, 1: anything between words, then the most frequent letters
 PIECE = 512  # texts are parsed in pieces of so many symbols, side by side
-SYMBOLS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 19
 UNKNOWN = "und"
 
 
@@ -99,25 +101,26 @@ class Languages:
         np.add.at(counts, [i for i, _ in pieces], found.T)
         return counts
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: Iterable[str]) -> tuple[list[str], list[float]]:
         """Language and confidence of each text; texts without letters are unknown."""
-        names, scores = [], []
-        group: list[str] = []
-        for k, text in enumerate(texts):
-            group.append(text)
-            if k + 1 < len(texts) and sum(map(len, group)) < SYMBOLS_AT_ONCE:
-                continue
+        names, scores, group, chars = [], [], [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                group.append(text)
+                chars += len(text)
+                if chars < CHARS_AT_ONCE:
+                    continue
             costs = self.phrases([self.encode(t) for t in group]) * np.log2(self.sizes)
             for t, cost in zip(group, costs):
-                order = np.argsort(cost, kind="stable")
-                if not len(order) or not any(map(str.isalpha, t)):
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                best, other = cost[order[0]], cost[order[1]] if len(order) > 1 else np.inf
-                names.append(self.names[order[0]])
-                scores.append(float(1 - best / (best + other)) if np.isfinite(other) else 1.0)
-            group = []
+                name, score = UNKNOWN, 0.0
+                if len(cost) and any(map(str.isalpha, t)):
+                    order = np.argsort(cost, kind="stable")
+                    name, score = self.names[order[0]], 1.0
+                    if len(order) > 1:
+                        score = float(cost[order[1]] / (cost[order[0]] + cost[order[1]]))
+                names.append(name)
+                scores.append(score)
+            group, chars = [], 0
         return names, scores
 
 
@@ -166,7 +169,7 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
 
     def predict(batches):
         for batch in batches:
-            names, scores = languages.predict(text_of(batch))
+            names, scores = languages.predict(each_text(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"])

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.llm.common import stage, text_of
+from provmesh.llm.common import each_text, stage
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
 
     def add(batches):
         for batch in batches:
-            prints = np.array([fingerprint(t, words_each) for t in text_of(batch)], "u8").view("i8")
+            prints = np.array([fingerprint(t, words_each) for t in each_text(batch.column("text"))], "u8").view("i8")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)],
                                              names=["doc_id", "fingerprint"])
 

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from provmesh.llm.common import stage, text_of
+from provmesh.llm.common import each_text, stage
 
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 # A token never spans a letter followed by a sign, so a space may be put between them.
 SIGN_AFTER_LETTER = re.compile(r"(?<=[a-z])[^\w\s]")
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_LENG
         tokenizer = WordTokenizer.load(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), text_of(batch)):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), each_text(batch.column("text"))):
                 ids = tokenizer.ids(text) + end
                 n = len(ids) // 4
                 rows += [(doc, s, min(size, n - s), zlib.crc32(ids[4 * s:4 * (s + size)]), n)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.llm.common import text_of
+from provmesh.llm.common import each_text
 
 KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -95,7 +95,7 @@ def scan(docs: DataFrame) -> DataFrame:
     def search(batches):
         for batch in batches:
             rows = []
-            for text in text_of(batch):
+            for text in each_text(batch.column("text")):
                 known, spans = find_secrets(text)
                 kinds = [k for _, _, k in known]
                 rows.append((*(kinds.count(k) for k in KINDS[:3]),

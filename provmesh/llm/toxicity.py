@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.llm.common import stage
+from provmesh.llm.common import each_text, stage
 
 MAX_LABELLED = 20_000  # most labelled documents that the lexicon and the classifier are fitted on
 MAX_TERMS = 64
@@ -39,7 +39,7 @@ def _arrays(make, element: str):
 
     @F.arrow_udf(f"array<{element}>")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([make(t or "") for t in texts.to_pylist()], kind)
+        return pa.array([make(t) for t in each_text(texts)], kind)
 
     return run
 
