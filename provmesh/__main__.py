@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables as Parquet")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
+    parser.add_argument("--root", default=None, help="where jobs keep the tables that they update or replace")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir or not args.output:
         parser.error("give a job name (see --list), a data folder and an output path")
     spark = build_session(master=args.master, app_name=f"provmesh-{args.job}")
+    if args.root:
+        spark.conf.set("provmesh.output.root", args.root)
     available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     spark.stop()
     return 0

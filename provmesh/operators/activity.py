@@ -40,7 +40,7 @@ def encounter_dedup(enc: DataFrame) -> DataFrame:
     return (enc.groupBy("record_id")
             .agg(F.max_by(payload, F.col("received_ts")).alias("cur"),
                  F.count(F.lit(1)).alias("delivery_count"),
-                 F.count_distinct("received_ts").alias("versions"))
+                 F.size(F.collect_set("received_ts")).cast("long").alias("versions"))
             .select("record_id", "cur.*", "delivery_count", "versions")
             .select(*ENCOUNTER_COLUMNS, "delivery_count", "versions"))
 
@@ -192,7 +192,10 @@ def link_year_diff(enc: DataFrame, year_a: int = 2023, year_b: int = 2024) -> Da
     One aggregation over (NPI, site) with two flags replaces two distinct sets and an
     outer join between them.
     """
-    rows = _with_site(enc.where(F.col("treating_provider_npi").isNotNull()
+    first, last = min(year_a, year_b), max(year_a, year_b) + 1
+    in_range = ((F.col("encounter_ts") >= F.lit(f"{first}-01-01T00:00:00Z").cast("timestamp"))
+                & (F.col("encounter_ts") < F.lit(f"{last}-01-01T00:00:00Z").cast("timestamp")))
+    rows = _with_site(enc.where(F.col("treating_provider_npi").isNotNull() & in_range
                                 & utc_year("encounter_ts").isin(year_a, year_b)))
     flags = (rows.groupBy(F.col("treating_provider_npi").alias("provider_npi"), "practice_site_id")
              .agg(F.max((utc_year("encounter_ts") == year_a).cast("int")).alias("in_a"),

@@ -18,41 +18,42 @@ def network_edges(links: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest site id of its component.
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for every node with a link.
 
-    Min-label propagation on the bipartite graph with pointer jumping. Each round every
-    provider takes the smallest label among its sites, every site the smallest among its
-    providers, and then every site jumps to the label of the site its label names, which
-    roughly halves the remaining distance. All steps are equi-joins plus partial/final
-    min aggregates, so a provider with thousands of sites is reduced map-side. The edge
-    list and each round's labels are checkpointed to the session's reliable checkpoint
-    folder, cutting lineage and keeping every round a short plan. The loop ends when no
-    label changes; the driver only sees one count per round.
+    Alternates two contractions until every node points straight at its smallest one: a node's
+    larger neighbours are linked to its smallest neighbour, then so are its smaller ones. The
+    number of rounds grows with the logarithm of the longest chain. Each round is stored, and
+    only its count of links still to move reaches the driver.
     """
-    edges = reliable_checkpoint(edges)
-    site_label = reliable_checkpoint(
-        edges.select("site").distinct().withColumn("label", F.col("site")))
-    for _ in range(max_rounds):
-        npi_label = (edges.join(site_label, "site")
-                     .groupBy("npi").agg(F.min("label").alias("label")))
-        hop = (edges.join(npi_label, "npi")
-               .groupBy("site").agg(F.min("label").alias("label")))
-        jumped = (hop.join(hop.select(F.col("site").alias("label"), F.col("label").alias("via")),
-                           "label", "left")
-                  .select("site", F.least("label", F.coalesce("via", "label")).alias("label")))
-        new_site = reliable_checkpoint(jumped)
-        changed = (new_site.join(site_label.withColumnRenamed("label", "old"), "site")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        site_label = new_site
-        if changed == 0:
-            break
-    npi_label = (edges.join(site_label, "site").groupBy("npi").agg(F.min("label").alias("label")))
-    return (npi_label.select(F.lit("provider").alias("node_type"), F.col("npi").alias("node_key"),
-                             F.col("label").alias("component_id"))
-            .unionByName(site_label.select(F.lit("site").alias("node_type"),
-                                           F.col("site").alias("node_key"),
-                                           F.col("label").alias("component_id"))))
+    edges = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                                .distinct())
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .where("u <> v").distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").select(F.explode(F.array(
+            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.*").where("u <> v").distinct())
+        new = reliable_checkpoint(small)
+        # Done when no node has two targets and no target points elsewhere.
+        open_nodes = (new.groupBy("u").count().where("count > 1").select("u")
+                      .union(new.select("v").distinct().join(new.select(F.col("u").alias("v")), "v", "left_semi")))
+        if open_nodes.isEmpty():
+            return new.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                new.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        edges = new
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of (npi, site) edges with the smallest site id of its component."""
+    # The first character tells the kinds apart and puts sites first.
+    links = edges.select(F.concat(F.lit("1"), "npi").alias("a"), F.concat(F.lit("0"), "site").alias("b"))
+    return components(links).select(
+        F.when(F.col("node").startswith("0"), "site").otherwise("provider").alias("node_type"),
+        F.expr("substring(node, 2)").alias("node_key"), F.expr("substring(component, 2)").alias("component_id"))
 
 
 def practice_networks(links: DataFrame) -> DataFrame:

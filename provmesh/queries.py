@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the tables (``npi_registry``,
 ``encounters``, ``registry_changes``, ``feed_lines``, ``match_reviews``, ``street_words``
-as Parquet) and returns the job's result as a DataFrame. Jobs that write tables put them
-in a fresh folder under the session's checkpoint root.
+as Parquet) and returns the job's result as a DataFrame. Jobs that write tables keep them
+under the folder that the session setting ``provmesh.output.root`` names.
 """
 
 from __future__ import annotations
@@ -357,7 +357,7 @@ FROM ({P.RESOLVED_PROVIDERS_TABLE_SQL})"""
 # --- ingest, silver, gold and the full refresh --------------------------------------------
 
 def _run(spark: SparkSession, purpose: str):
-    return STG.RunFolder(spark, SE.new_work_dir(spark, purpose))
+    return STG.RunFolder(spark, SE.job_root(spark, purpose))
 
 
 def ingest_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +406,7 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered JSON Lines to the nine bronze, silver and gold tables; returns the view."""
-    return RF.end_to_end(spark, T.feed_lines(spark, data_dir), SE.new_work_dir(spark, "end_to_end"))
+    return RF.end_to_end(spark, T.feed_lines(spark, data_dir), SE.job_root(spark, "end_to_end"))
 
 
 # --- address fallback, standardisation and the SQL function ------------------------------
@@ -490,7 +490,7 @@ def registry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return INC.merge_scd2_batches(spark, T.registry(spark, data_dir),
                                   T.registry_changes(spark, data_dir),
-                                  SE.new_work_dir(spark, "registry_scd2"), batches_per_commit=4)
+                                  SE.job_root(spark, "registry_scd2"), batches_per_commit=4)
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,19 +514,19 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current registry, kept by merging change batches into a stored table in order."""
     return INC.merge_registry_batches(spark, T.registry(spark, data_dir),
                                   T.registry_changes(spark, data_dir),
-                                  SE.new_work_dir(spark, "registry_upsert"))
+                                  SE.job_root(spark, "registry_upsert"))
 
 
 def incremental_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched links maintained by merging each receipt day's encounters in order."""
     return INC.merge_link_days(spark, T.encounters(spark, data_dir),
-                           SE.new_work_dir(spark, "incremental_link_merge"), days_per_commit=31)
+                           SE.job_root(spark, "incremental_link_merge"), days_per_commit=31)
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands every delivered file exactly once across stops; returns the landed lines."""
     landed = INC.ingest_deliveries(spark, T.feed_lines(spark, data_dir),
-                               SE.new_work_dir(spark, "resume_ingest"))
+                               SE.job_root(spark, "resume_ingest"))
     return landed.where(F.col("readable")).select("feed", "file_name", "line_no")
 
 
@@ -576,7 +576,7 @@ def match_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
     labels = M.latest_reviews(T.match_reviews(spark, data_dir))
     feats = M.review_features(labels, T.encounters(spark, data_dir), T.registry(spark, data_dir), abbr)
-    model = M.train_match_model(feats, labels, REVIEW_CUTOFF, SE.new_work_dir(spark, "match_model"))
+    model = M.train_match_model(feats, labels, REVIEW_CUTOFF, SE.job_root(spark, "match_model"))
     return (M.score_candidates(model, feats).join(labels, ["record_id", "candidate_npi"])
             .select("record_id", "candidate_npi", "score", "label"))
 

@@ -62,11 +62,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_root(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its tables: ``<provmesh.output.root>/<job>`` if that setting is given.
+
+    With the setting, a rerun replaces the job's tables and a stopped job resumes from them.
+    Without it, every run gets a fresh folder under the checkpoint root.
+    """
+    root = spark.conf.get("provmesh.output.root", None)
+    return f"{root.rstrip('/')}/{job}" if root else new_work_dir(spark, job)
+
+
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+    """Write ``df`` to the session's shared checkpoint folder as Parquet and read it back.
 
-    A lost executor then costs a re-read of the checkpoint, not a recomputation of the
-    whole plan behind it.
+    A lost executor then costs a re-read, not a recomputation of the plan behind it, and later
+    steps read only the columns they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = new_work_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

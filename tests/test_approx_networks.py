@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 
+from provmesh.operators.networks import connected_components
 from provmesh import queries as Q
 from provmesh.functions.address import sql_site_id
 from provmesh.functions.npi import sql_npi_format_ok
@@ -92,3 +93,12 @@ def test_networks_match_union_find(spark, sf_mid):
             want[(t, k)] = (comp, p, s)
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in Q.practice_networks(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_network(spark):
+    # Site k and k + 1 share provider k; ids are out of order along the chain.
+    name = lambda k: f"{k * 37 % 101:016x}"
+    edges = spark.createDataFrame([(f"{k:010d}", name(k + d)) for k in range(100) for d in (0, 1)],
+                                  "npi string, site string")
+    rows = connected_components(edges).collect()
+    assert len(rows) == 201 and {r["component_id"] for r in rows} == {f"{0:016x}"}
