@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provmesh.llm.common import each_text, stage
+from provmesh.operators.networks import components
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -165,35 +166,6 @@ def close_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(_links_of_tiles(max_bits), "a long, b long"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node reachable, for every node with a link.
-
-    Alternates two contractions until every node points straight at its smallest one: a node's
-    larger neighbours are linked to its smallest neighbour, then so are its smaller ones. The
-    number of rounds grows with the logarithm of the longest chain. Each round is stored, and
-    only its count of links still to move reaches the driver.
-    """
-    edges = stage(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                  .distinct(), "links")
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .where("u <> v").distinct())
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u").select(F.explode(F.array(
-            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-            .select("e.*").where("u <> v").distinct())
-        new = stage(small, "links")
-        # Done when no node has two targets and no target points elsewhere.
-        open_nodes = (new.groupBy("u").count().where("count > 1").select("u")
-                      .union(new.select("v").distinct().join(new.select(F.col("u").alias("v")), "v", "left_semi")))
-        if open_nodes.isEmpty():
-            return new.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                new.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        edges = new
-
-
 def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document its ``fingerprint`` and ``component_id``, the smallest id in its group.
 
