@@ -110,7 +110,7 @@ def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int,
     """Packing patterns as (count, lengths) that hold every length of the histogram.
 
     Lengths are placed longest first. A length goes to packs that it fills exactly, else to the
-    shortest pack so far, and opens new packs when none has room. Equal packs are handled
+    shortest pack so far, and fills new packs when none has room. Equal packs are handled
     together as one pattern with a count, so the work depends on the number of different
     lengths and not on the number of documents.
     """
@@ -131,7 +131,11 @@ def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int,
             if not packs.get(held):
                 held = shortest[0] if shortest and shortest[0] + length <= size else None
             if not held:
-                put(length, left, (length,))
+                each = size // length
+                if left >= each:
+                    put(each * length, left // each, (length,) * each)
+                if left % each:
+                    put(left % each * length, 1, (length,) * (left % each))
                 break
             count, lengths = packs[held].pop()
             used = min(count, left)
