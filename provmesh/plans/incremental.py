@@ -1,340 +1,206 @@
-"""Batch-by-batch maintenance of stored tables, safe to stop and restart at any point.
-
-A :class:`BatchMergeStore` keeps a stored table under ``root`` as immutable versions
-(``<root>/versions/<n>-<uuid>``) plus a commit log (``<root>/_log/<n>``) naming, for each
-version, its data folder and the batches merged into it. A new version is written in full
-first and only then logged, so a stop while writing leaves a folder that no log entry
-points to and that readers never see. On restart the store reads its log, skips every
-batch already merged and resumes at the first unmerged one; merging a batch twice is
-impossible, and the merge functions used with it are idempotent besides.
+"""Stored tables kept up to date batch by batch, safe to stop and restart at any point.
+
+A :class:`MergedTable` is a set of immutable Parquet parts and a log. Each commit writes only
+what its batches add, and then one log record that names the parts and batches so far. A stop
+while writing leaves a part that no record names and readers never see; the next run merges that
+batch again. Rows are combined by a ``reduce`` function that gives the same table in any order
+and when a batch is merged twice ("latest event per key", "earliest and latest time per link").
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from provmesh.functions.address import site_id_of_struct
 from provmesh.functions.time import utc_date
-from provmesh.sources.storage import read_records, write_record
+from provmesh.operators.history import (current_registry, latest_events, registry_events, scd2_versions)
+from provmesh.sources.jsonl import parse_lines
+from provmesh.sources.storage import newest_record, write_new_record
+
+FOLD_AFTER_PARTS = 16
 
 
-class BatchMergeStore:
-    """A stored table maintained by merging ordered batches into it."""
+class MergedTable:
+    """A stored table that grows by merged batches.
+
+    Each batch is logged with a mark, such as its number of rows. A batch whose mark has changed
+    since (rows that came late) is pending again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.state = newest_record(spark, f"{self.root}/_log") or {"version": -1, "parts": [], "batches": {}}
 
-    def _log(self) -> list[dict]:
-        return sorted(read_records(f"{self.root}/_log"), key=lambda r: r["version"])
-
-    def state(self) -> tuple[int, str | None, set[str]]:
-        """(latest version, its data folder, every batch merged so far)."""
-        log = self._log()
-        if not log:
-            return -1, None, set()
-        merged = {b for r in log for b in r["batches"]}
-        return log[-1]["version"], log[-1]["path"], merged
+    def pending(self, batches: dict[str, int]) -> dict[str, int]:
+        """The batches not merged yet, or merged with another mark, in the given order."""
+        return {name: mark for name, mark in batches.items() if self.state["batches"].get(name) != mark}
 
     def read(self) -> DataFrame | None:
-        _, path, _ = self.state()
-        return self.spark.read.parquet(path) if path else None
-
-    def read_appended(self) -> DataFrame | None:
-        """Union of every committed part, for stores whose commits only append."""
-        paths = [r["path"] for r in self._log()]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def commit(self, version: int, df: DataFrame, batches: list[str], kind: str = "full") -> str:
-        path = f"{self.root}/versions/{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        write_record(f"{self.root}/_log/{version:08d}.json",
-                     {"version": version, "path": path, "batches": batches, "kind": kind})
-        return path
-
-    def read_reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """For merge-on-read stores: ``reduce`` over the latest base and the parts after it."""
-        log = self._log()
-        bases = [i for i, r in enumerate(log) if r.get("kind") == "base"]
-        paths = [r["path"] for r in log[(bases[-1] if bases else 0):]]
-        return reduce(self.spark.read.parquet(*paths)) if paths else None
-
-    def merge_on_read(self, batches: Iterable[str], load: Callable[[list[str]], DataFrame],
-                      reduce: Callable[[DataFrame], DataFrame], compact_every: int = 16,
-                      stop_after: int | None = None) -> DataFrame | None:
-        """Merge batches in order, writing only each batch's own reduced rows.
-
-        ``reduce`` must be idempotent and order-free over unions (like "latest event per
-        key"): then reducing the union of all parts equals merging every batch in turn.
-        Each commit writes one small part instead of rewriting the stored table; every
-        ``compact_every`` parts are folded into a new base, so reads stay short.
-        """
-        log = self._log()
-        version = log[-1]["version"] if log else -1
-        merged = {b for r in log for b in r["batches"]}
-        bases = [i for i, r in enumerate(log) if r.get("kind") == "base"]
-        since_base = len(log) - (bases[-1] + 1 if bases else 0)
-        commits = 0
-        for key in [b for b in batches if b not in merged]:
-            if stop_after is not None and commits >= stop_after:
-                break
-            version += 1
-            self.commit(version, reduce(load([key])), [key], kind="part")
-            commits += 1
-            since_base += 1
-            if since_base >= compact_every:
-                version += 1
-                self.commit(version, self.read_reduced(reduce), [], kind="base")
-                since_base = 0
-        return self.read_reduced(reduce)
-
-    def merge_batches(self, batches: Iterable[str], load: Callable[[list[str]], DataFrame],
-                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                      batches_per_commit: int = 1,
-                      stop_after: int | None = None) -> DataFrame | None:
-        """Merge every not-yet-merged batch, in the given order, then return the table.
-
-        ``load(keys)`` returns the rows of those batches; ``merge(stored, rows)`` returns
-        the new table (``stored`` is None before the first commit). Each commit merges up
-        to ``batches_per_commit`` consecutive batches, in order, and records each of them.
-        ``stop_after`` ends the run after that many commits (an interruption point).
-        """
-        version, path, merged = self.state()
-        pending = [b for b in batches if b not in merged]
-        commits = 0
-        for i in range(0, len(pending), batches_per_commit):
-            if stop_after is not None and commits >= stop_after:
-                break
-            keys = pending[i:i + batches_per_commit]
-            stored = self.spark.read.parquet(path) if path else None
-            version += 1
-            path = self.commit(version, merge(stored, load(keys)), keys)
-            commits += 1
-        return self.spark.read.parquet(path) if path else None
-
-    def append_batches(self, batches: Iterable[str], load: Callable[[list[str]], DataFrame],
-                       stop_after: int | None = None) -> DataFrame | None:
-        """Append each not-yet-appended batch as its own committed part, in order."""
-        version, _, merged = self.state()
-        commits = 0
-        for key in [b for b in batches if b not in merged]:
-            if stop_after is not None and commits >= stop_after:
-                break
-            version += 1
-            self.commit(version, load([key]), [key])
-            commits += 1
-        return self.read_appended()
-
-
-def batch_values(df: DataFrame, column) -> list[str]:
-    """Distinct batch keys of a table in their natural order, as strings.
-
-    Only one short row per batch (a week, a day or a file) reaches the driver.
-    """
-    col = F.col(column) if isinstance(column, str) else column
-    values = [r[0] for r in df.select(col.alias("k")).distinct().orderBy("k").collect()
-              if r[0] is not None]
-    return [str(v) for v in values]
-
+        """All stored rows, not yet reduced; None before the first commit."""
+        parts = self.state["parts"]
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def add(self, rows: DataFrame, batches: dict[str, int],
+            reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Commit the rows of some batches; with ``reduce``, fold the parts into one now and then."""
+        self._commit(rows, batches, self.state["parts"])
+        if reduce and len(self.state["parts"]) > FOLD_AFTER_PARTS:
+            self._commit(reduce(self.read()), {}, [])
+
+    def _commit(self, rows: DataFrame, batches: dict[str, int], earlier_parts: list[str]) -> None:
+        version = self.state["version"] + 1
+        part = f"{self.root}/parts/{version:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(part)
+        state = {"version": version, "parts": [*earlier_parts, part],
+                 "batches": {**self.state["batches"], **batches}}
+        try:
+            write_new_record(self.spark, f"{self.root}/_log/{version:08d}.json", state)
+        except FileExistsError as error:
+            raise RuntimeError(f"another run is merging into {self.root}; this batch was not merged, "
+                               "run the job again") from error
+        self.state = state
+
+
+def batch_sizes(df: DataFrame, batch) -> dict[str, int]:
+    """Rows per batch, in batch order. One short row per batch (a week or a day) reaches the driver."""
+    counts = df.groupBy(batch.alias("batch")).count().where("batch IS NOT NULL").orderBy("batch")
+    return {str(row["batch"]): row["count"] for row in counts.collect()}
+
+
+# --- the registry, merged one change batch at a time ---------------------------------------
+
+def _pending_events(table: MergedTable, registry: DataFrame, changes: DataFrame):
+    """(batch, mark, its events) for the registry extract and then each change batch not merged yet."""
+    batches = {"extract": registry.count(), **batch_sizes(changes, F.col("batch_id"))}
+    for name, mark in table.pending(batches).items():
+        if name == "extract":
+            yield name, mark, registry_events(registry, changes.limit(0))
+        else:  # the filter reaches the scan of the change table
+            yield name, mark, registry_events(registry.limit(0), changes.where(F.col("batch_id") == int(name)))
 
-# --- the current registry, merged one change batch at a time -----------------------------
 
 def merge_registry_batches(spark: SparkSession, registry: DataFrame, changes: DataFrame,
-                           root: str, stop_after: int | None = None) -> DataFrame:
+                           root: str) -> DataFrame:
     """Current registry kept by merging change batches in batch_id order.
 
-    The stored table holds the last event per NPI, deletes included, so a change that
-    arrives late (older than the stored event) never overwrites a newer record, and the
-    outcome does not depend on the order batches are applied in. The extract itself is
-    the first batch. Merging is on read: each batch commits only its own latest events,
-    and parts are periodically compacted into a new base.
+    The stored table holds the last event per NPI, deletes included, so a change that arrives
+    late never overwrites a newer record.
     """
-    from provmesh.operators.history import current_registry, latest_events, registry_events
-
-    empty_changes = changes.limit(0)
-    no_registry = registry.limit(0)
+    table = MergedTable(spark, root)
+    for name, mark, events in _pending_events(table, registry, changes):
+        table.add(latest_events(events), {name: mark}, latest_events)
+    return current_registry(latest_events(table.read()))
 
-    def load(keys):
-        # the batch filter is pushed down to the scan of the change table
-        if keys == ["extract"]:
-            return registry_events(registry, empty_changes)
-        ids = [int(k) for k in keys]
-        return registry_events(no_registry, changes.where(F.col("batch_id").isin(ids)))
-
-    store = BatchMergeStore(spark, root)
-    order = ["extract"] + batch_values(changes, "batch_id")
-    latest = store.merge_on_read(order, load, latest_events, stop_after=stop_after)
-    return current_registry(latest)
 
+VERSION_COLUMNS = ["npi", "provider_name", "primary_specialty", "practice_name", "practice_address",
+                   "record_start_ts", "record_end_ts", "is_current", "opened_by"]
 
-# --- enriched links, merged one receipt day at a time --------------------------------------
 
-LINK_KEY = ["provider_npi", "practice_site_id"]
-LINK_STATE_SCHEMA = ("provider_npi string, practice_site_id string, part string, value string, "
-                     "first_encounter_ts timestamp, last_encounter_ts timestamp, "
-                     "record_count bigint, patient_count bigint, first_received_ts timestamp, "
-                     "last_received_ts timestamp")
+def newest_history(stored: DataFrame) -> DataFrame:
+    """Each event once, and for each NPI the versions of the last commit that touched it."""
+    events = stored.where(F.col("part") == "event").dropDuplicates(["npi", "opened_by"])
+    last = F.max("merged_in").over(Window.partitionBy("npi"))
+    versions = (stored.where(F.col("part") == "version").withColumn("_last", last)
+                .where(F.col("merged_in") == F.col("_last")).drop("_last"))
+    return events.unionByName(versions)
 
 
-def merge_link_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of encounters into the stored link table.
+def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFrame,
+                       root: str) -> DataFrame:
+    """The type-2 history kept by merging the extract, then change batches in batch_id order.
 
-    The stored table has three kinds of rows (``part``): one ``link`` row per link with
-    its times and counts, and the ``record`` and ``patient`` values already counted for
-    it. New links are inserted; existing ones have their times widened and their counts
-    raised by records and patients not counted before. Merging the same rows twice
-    changes nothing.
+    The stored table keeps events and versions. A batch adds its own events and the versions of the
+    NPIs that it touches, derived from all their events, so late events land in the right place.
     """
-    from provmesh.functions.address import site_id_of_struct
-
-    spark = batch.sparkSession
-    if stored is None:
-        stored = spark.createDataFrame([], LINK_STATE_SCHEMA)
-    rows = (batch.where(F.col("treating_provider_npi").isNotNull())
-            .select(F.col("treating_provider_npi").alias("provider_npi"),
-                    site_id_of_struct("encounter_location_address").alias("practice_site_id"),
-                    "record_id", "internal_patient_id", "encounter_ts", "received_ts"))
-    seen = stored.where(F.col("part") != "link").select(*LINK_KEY, "part", "value")
-    facts = (rows.select(*LINK_KEY, F.lit("record").alias("part"),
-                         F.col("record_id").cast("string").alias("value"))
-             .unionByName(rows.where(F.col("internal_patient_id").isNotNull())
-                          .select(*LINK_KEY, F.lit("patient").alias("part"),
-                                  F.col("internal_patient_id").alias("value")))
-             .distinct())
-    new_facts = facts.join(seen, [*LINK_KEY, "part", "value"], "left_anti")
-    delta = (rows.groupBy(*LINK_KEY).agg(
-                 F.min("encounter_ts").alias("b_first_enc"), F.max("encounter_ts").alias("b_last_enc"),
-                 F.min("received_ts").alias("b_first_rec"), F.max("received_ts").alias("b_last_rec"))
-             .join(new_facts.groupBy(*LINK_KEY).agg(
-                 F.count_if(F.col("part") == "record").alias("new_records"),
-                 F.count_if(F.col("part") == "patient").alias("new_patients")), LINK_KEY, "left"))
-    old = stored.where(F.col("part") == "link")
-    links = old.join(delta, LINK_KEY, "full_outer").select(
-        *LINK_KEY, F.lit("link").alias("part"), F.lit(None).cast("string").alias("value"),
-        F.least("first_encounter_ts", "b_first_enc").alias("first_encounter_ts"),
-        F.greatest("last_encounter_ts", "b_last_enc").alias("last_encounter_ts"),
-        (F.coalesce("record_count", F.lit(0)) + F.coalesce("new_records", F.lit(0))).alias("record_count"),
-        (F.coalesce("patient_count", F.lit(0)) + F.coalesce("new_patients", F.lit(0))).alias("patient_count"),
-        F.least("first_received_ts", "b_first_rec").alias("first_received_ts"),
-        F.greatest("last_received_ts", "b_last_rec").alias("last_received_ts"))
-    nulls = {c: F.lit(None).cast(t) for c, t in (
-        ("first_encounter_ts", "timestamp"), ("last_encounter_ts", "timestamp"),
-        ("record_count", "bigint"), ("patient_count", "bigint"),
-        ("first_received_ts", "timestamp"), ("last_received_ts", "timestamp"))}
-    return (links.unionByName(stored.where(F.col("part") != "link"))
-            .unionByName(new_facts.withColumns(nulls)))
-
-
-def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str,
-                    days_per_commit: int = 1, stop_after: int | None = None) -> DataFrame:
-    """The enriched link table, merged from encounters one UTC receipt day at a time."""
-    days = batch_values(encounters, utc_date("received_ts"))
-
-    def load(keys):
-        # keys are consecutive receipt days present in the data, so one time range covers
-        # exactly their rows; the range is pushed down to the scan
-        start = dt.datetime.fromisoformat(keys[0]).replace(tzinfo=dt.timezone.utc)
-        end = dt.datetime.fromisoformat(keys[-1]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-        return encounters.where((F.col("received_ts") >= F.lit(start))
-                                & (F.col("received_ts") < F.lit(end)))
-
-    store = BatchMergeStore(spark, root)
-    state = store.merge_batches(days, load, merge_link_batch, days_per_commit, stop_after)
-    return (state.where(F.col("part") == "link")
-            .select(*LINK_KEY, "first_encounter_ts", "last_encounter_ts", "record_count",
-                    "patient_count", "first_received_ts", "last_received_ts"))
+    table = MergedTable(spark, root)
+    for name, mark, events in _pending_events(table, registry, changes):
+        stored = table.read()
+        known = events
+        if stored is not None:
+            touched = events.select(F.col("npi").alias("_npi")).distinct()
+            earlier = stored.where(F.col("part") == "event").select(events.columns)
+            known = (earlier.join(touched, earlier.npi.eqNullSafe(touched["_npi"]), "left_semi")
+                     .unionByName(events).dropDuplicates(["npi", "opened_by"]))
+        rows = (events.withColumn("part", F.lit("event"))
+                .unionByName(scd2_versions(known).withColumn("part", F.lit("version")), allowMissingColumns=True)
+                .withColumn("merged_in", F.lit(table.state["version"] + 1)))
+        table.add(rows, {name: mark}, newest_history)
+    return newest_history(table.read()).where(F.col("part") == "version").select(*VERSION_COLUMNS)
+
+
+# --- enriched links, merged by receipt day -------------------------------------------------
 
+LINK_KEY = ["provider_npi", "practice_site_id"]
 
-# --- resumable ingest of delivered files -----------------------------------------------------
 
-def delivery_order(lines: DataFrame) -> list[str]:
-    """Delivered files ordered by the dt= date in their path, then by name."""
-    dated = lines.select("file_name").distinct().select(
-        F.regexp_extract("file_name", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).alias("dt"), "file_name")
-    return [r["file_name"] for r in dated.orderBy("dt", "file_name").collect()]
+def fold_link_facts(facts: DataFrame) -> DataFrame:
+    """One row per link, record and patient, with its earliest and latest times."""
+    return facts.groupBy(*LINK_KEY, "record_id", "internal_patient_id").agg(
+        F.min("first_encounter_ts").alias("first_encounter_ts"),
+        F.max("last_encounter_ts").alias("last_encounter_ts"),
+        F.min("first_received_ts").alias("first_received_ts"),
+        F.max("last_received_ts").alias("last_received_ts"))
 
 
-def ingest_deliveries(spark: SparkSession, lines: DataFrame, root: str,
-                      stop_after: int | None = None) -> DataFrame:
-    """Land each delivered file once, in delivery order, resuming after the last commit.
+def link_facts(encounters: DataFrame) -> DataFrame:
+    """What some encounters say about links, as :func:`fold_link_facts` stores it."""
+    return fold_link_facts(encounters.where(F.col("treating_provider_npi").isNotNull()).select(
+        F.col("treating_provider_npi").alias("provider_npi"),
+        site_id_of_struct("encounter_location_address").alias("practice_site_id"),
+        "record_id", "internal_patient_id",
+        F.col("encounter_ts").alias("first_encounter_ts"), F.col("encounter_ts").alias("last_encounter_ts"),
+        F.col("received_ts").alias("first_received_ts"), F.col("received_ts").alias("last_received_ts")))
 
-    Each delivery's parsed lines (bronze rows of both feeds and quarantine rows together,
-    told apart by ``feed`` and ``readable``) are written as one committed part; a
-    delivery interrupted while writing is never logged and is redone on restart.
-    """
-    from provmesh.sources.jsonl import parse_feed
 
-    def load(keys):
-        part = lines.where(F.col("file_name").isin(keys))
-        reg = parse_feed(part, "registry")
-        enc = parse_feed(part, "encounters")
-        keep = ["line_id", "feed", "file_name", "line_no", "line", "readable"]
-        return (reg.select(*keep, F.struct(*reg.columns[6:]).alias("registry_row"))
-                .unionByName(enc.select(*keep, F.struct(*enc.columns[6:]).alias("encounter_row")),
-                             allowMissingColumns=True))
+def links_of_facts(facts: DataFrame) -> DataFrame:
+    """The enriched link table: times, records and patients of each link."""
+    return facts.groupBy(*LINK_KEY).agg(
+        F.min("first_encounter_ts").alias("first_encounter_ts"),
+        F.max("last_encounter_ts").alias("last_encounter_ts"),
+        F.count_distinct("record_id").alias("record_count"),
+        F.count_distinct("internal_patient_id").alias("patient_count"),
+        F.min("first_received_ts").alias("first_received_ts"),
+        F.max("last_received_ts").alias("last_received_ts"))
 
-    store = BatchMergeStore(spark, root)
-    return store.append_batches(delivery_order(lines), load, stop_after)
 
+def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str) -> DataFrame:
+    """The enriched link table, merged from encounters by UTC receipt day.
 
-# --- type-2 registry history, merged one change batch at a time -----------------------------
+    A run merges the days that are new or have grown since they were merged. A daily run thus
+    writes one day; a first run catches up on all days with one commit.
+    """
+    table = MergedTable(spark, root)
+    day = utc_date("received_ts")
+    days = table.pending(batch_sizes(encounters, day))
+    if days:
+        # the time range reaches the scan; the list of days drops merged days in between
+        start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (min(days), max(days)))
+        received = F.col("received_ts")
+        rows = encounters.where((received >= start) & (received < end + F.expr("INTERVAL 24 HOURS"))
+                                & day.cast("string").isin(list(days)))
+        table.add(link_facts(rows), days, fold_link_facts)
+    stored = table.read()
+    return links_of_facts(link_facts(encounters.limit(0)) if stored is None else stored)
 
-EVENT_COLUMNS = ["npi", "is_delete", "provider_name", "primary_specialty", "practice_name",
-                 "practice_address", "event_ts", "event_rank", "event_id", "change_id", "opened_by"]
-VERSION_COLUMNS = ["npi", "provider_name", "primary_specialty", "practice_name", "practice_address",
-                   "record_start_ts", "record_end_ts", "is_current", "opened_by"]
 
+# --- resumable ingest of delivered files -----------------------------------------------------
 
-def merge_scd2_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of registry events into the stored history.
+def ingest_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Land each delivered file once; a rerun lands only the files that are not there yet.
 
-    The stored table keeps every event (``part = 'event'``) and the current versions
-    (``part = 'version'``). Only NPIs the batch touches have their versions re-derived,
-    from their full event list, so late events land in the right place; every other
-    NPI's versions are carried over unchanged.
+    The landed table itself tells which files it holds, so no list of files passes through the
+    driver. A run that stops while writing leaves nothing visible, and its files land next time.
     """
-    from provmesh.operators.history import scd2_versions
-
-    if stored is None:
-        old_events = batch.limit(0)
-        old_versions = scd2_versions(batch.limit(0))
-    else:
-        old_events = stored.where(F.col("part") == "event").select(*EVENT_COLUMNS)
-        old_versions = stored.where(F.col("part") == "version").select(*VERSION_COLUMNS)
-    touched = batch.select(F.col("npi").alias("t_npi")).distinct()
-    events = old_events.unionByName(batch.select(*EVENT_COLUMNS))
-    touched_events = events.join(touched, events.npi.eqNullSafe(touched.t_npi), "left_semi")
-    kept = old_versions.join(touched, old_versions.npi.eqNullSafe(touched.t_npi), "left_anti")
-    versions = kept.unionByName(scd2_versions(touched_events))
-    return (events.withColumn("part", F.lit("event"))
-            .unionByName(versions.withColumn("part", F.lit("version")), allowMissingColumns=True))
-
-
-def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFrame, root: str,
-                       batches_per_commit: int = 1, stop_after: int | None = None) -> DataFrame:
-    """The type-2 history kept by merging the extract, then change batches in batch_id order."""
-    from provmesh.operators.history import registry_events
-
-    empty_changes = changes.limit(0)
-    no_registry = registry.limit(0)
-
-    def load(keys):
-        parts = []
-        if "extract" in keys:
-            parts.append(registry_events(registry, empty_changes))
-        ids = [int(k) for k in keys if k != "extract"]
-        if ids:
-            parts.append(registry_events(no_registry, changes.where(F.col("batch_id").isin(ids))))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    store = BatchMergeStore(spark, root)
-    order = ["extract"] + batch_values(changes, "batch_id")
-    state = store.merge_batches(order, load, merge_scd2_batch, batches_per_commit, stop_after)
-    return state.where(F.col("part") == "version").select(*VERSION_COLUMNS)
+    table = MergedTable(spark, root)
+    landed = table.read()
+    if landed is not None:
+        files = landed.select(F.col("file_name").alias("_landed")).distinct()
+        lines = lines.join(files, lines["file_name"].eqNullSafe(files["_landed"]), "left_anti")
+    if landed is None or not lines.isEmpty():
+        table.add(parse_lines(lines), {})
+    return table.read()

@@ -484,13 +484,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each provider's registry record, merged batch by batch.
 
-    The stored history is updated by merging the extract and then the weekly change
-    batches in order (four batches per commit); only providers a batch touches are
-    re-derived.
+    The stored history is updated by merging the extract and then each weekly change batch in
+    order; only providers that a batch touches are derived and written again.
     """
     return INC.merge_scd2_batches(spark, T.registry(spark, data_dir),
                                   T.registry_changes(spark, data_dir),
-                                  SE.job_root(spark, "registry_scd2"), batches_per_commit=4)
+                                  SE.job_root(spark, "registry_scd2"))
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,9 +517,9 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched links maintained by merging each receipt day's encounters in order."""
+    """Enriched links maintained by merging the receipt days that are new or have grown."""
     return INC.merge_link_days(spark, T.encounters(spark, data_dir),
-                           SE.job_root(spark, "incremental_link_merge"), days_per_commit=31)
+                               SE.job_root(spark, "incremental_link_merge"))
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ and rerunning replaces every table whole.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -71,45 +73,44 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return RunFolder(spark, root, run_id).read(table)
 
 
-# --- small commit records written straight to the shared file system ----------------------
-
-def _filesystem(path: str):
-    """A pyarrow file system and path for a local path or a URI (hdfs://, s3://, file:)."""
-    import pyarrow.fs as pafs
-    from urllib.parse import urlparse
-
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
-    return pafs.FileSystem.from_uri(path)
-
-
-def write_record(path: str, record: dict) -> None:
-    """Write a small JSON record so that it appears whole or not at all."""
-    import json
-
-    fs, p = _filesystem(path)
-    parent = p.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{p.rsplit('/', 1)[1]}.{uuid.uuid4().hex[:8]}.tmp"
-    with fs.open_output_stream(tmp) as out:
-        out.write(json.dumps(record).encode("utf-8"))
-    fs.move(tmp, p)
-
-
-def read_records(folder: str) -> list[dict]:
-    """Every JSON record in a folder (temporary files excluded); [] if it does not exist."""
-    import json
-    import pyarrow.fs as pafs
-
-    fs, p = _filesystem(folder)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.NotFound:
-        return []
-    out = []
-    for f in fs.get_file_info(pafs.FileSelector(p)):
-        name = f.base_name
-        if f.type == pafs.FileType.File and not name.startswith("."):
-            with fs.open_input_stream(f.path) as src:
-                out.append(json.loads(src.read().decode("utf-8")))
-    return out
+# --- small commit records, on the same file system as the tables ---------------------------
+
+def write_new_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a small JSON record that appears whole, or raise if one of that name exists.
+
+    Records go through the session's Hadoop file systems, like the tables that they describe.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    files = target.getFileSystem(conf)
+    draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex[:8]}")
+    out = files.create(draft)
+    out.write(bytearray(json.dumps(record), "utf-8"))
+    out.close()
+    never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    never_replace[0] = hadoop.Options.Rename.NONE
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(draft, target, never_replace)
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise FileExistsError(path) from error
+        raise
+
+
+def newest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The JSON record with the greatest name in a folder; None if there is none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    names = [n for n in (f.getPath().getName() for f in files.listStatus(path)) if not n.startswith(".")]
+    if not names:
+        return None
+    stream = files.open(hadoop.Path(path, max(names)))
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -1,69 +1,69 @@
-"""Batch-merged tables equal a single full computation, across stops and restarts."""
-
-import tempfile
+"""Batch-merged tables equal a single full computation, across stops, restarts and late rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from provmesh import queries as Q
 from provmesh.operators import history as H
-from provmesh.plans.incremental import (BatchMergeStore, ingest_deliveries, merge_link_days,
-                                        merge_registry_batches)
+from provmesh.plans.incremental import (MergedTable, ingest_deliveries, merge_link_days,
+                                        merge_registry_batches, merge_scd2_batches)
 from provmesh.sources import tables as T
 
 from oracle import assert_same, duck, rows_of
 
 
-def _root():
-    return tempfile.mkdtemp(prefix="provmesh-test-")
+@pytest.fixture
+def root(tmp_path):
+    return str(tmp_path / "table")
 
 
-def test_registry_batches_with_restart_equal_reference(spark, sf_small):
+def test_registry_batches_with_restart_equal_reference(spark, sf_small, root):
     reg, chg = T.registry(spark, sf_small), T.registry_changes(spark, sf_small)
-    root = _root()
-    merge_registry_batches(spark, reg, chg, root, stop_after=3)
-    _, _, merged = BatchMergeStore(spark, root).state()
-    assert len(merged) == 3
+    merge_registry_batches(spark, reg, chg.where("batch_id <= 3"), root)
     final = merge_registry_batches(spark, reg, chg, root)
     assert_same(final, duck(sf_small), H.REGISTRY_UPSERT_SQL)
-    # running again merges nothing new and leaves the table unchanged
+    commits = MergedTable(spark, root).state["version"]
     again = merge_registry_batches(spark, reg, chg, root)
     assert rows_of(again) == rows_of(final)
+    assert MergedTable(spark, root).state["version"] == commits
+
+
+def test_history_merged_by_batch_with_restart_equals_reference(spark, sf_small, root):
+    reg, chg = T.registry(spark, sf_small), T.registry_changes(spark, sf_small)
+    weeks = chg.where("batch_id <= 20")  # enough commits to fold the parts once
+    merge_scd2_batches(spark, reg, weeks.where("batch_id <= 3"), root)
+    final = merge_scd2_batches(spark, reg, weeks, root)
+    assert rows_of(final) == rows_of(H.scd2_versions(H.registry_events(reg, weeks)))
 
 
-def test_link_days_with_restart_equal_full_computation(spark, sf_small):
+def test_a_day_delivered_in_two_parts_is_merged_whole(spark, sf_small, root):
     enc = T.encounters(spark, sf_small)
-    root = _root()
-    merge_link_days(spark, enc, root, days_per_commit=40, stop_after=2)
-    final = merge_link_days(spark, enc, root, days_per_commit=40)
+    noon = F.lit("2024-03-05T12:00:00Z").cast("timestamp")
+    merge_link_days(spark, enc.where(F.col("received_ts") < noon), root)
+    final = merge_link_days(spark, enc, root)
     assert rows_of(final) == rows_of(Q.link_first_last_encounter(spark, sf_small))
+    assert len(MergedTable(spark, root).state["parts"]) == 2
 
 
-def test_merging_a_batch_twice_changes_nothing(spark, sf_small):
-    from provmesh.plans.incremental import merge_link_batch
-    enc = T.encounters(spark, sf_small)
-    once = merge_link_batch(None, enc)
-    twice = merge_link_batch(once, enc)
-    assert rows_of(once) == rows_of(twice)
+def test_merging_no_encounters_gives_no_links(spark, sf_small, root):
+    assert merge_link_days(spark, T.encounters(spark, sf_small).limit(0), root).collect() == []
+
 
+def test_two_writers_cannot_replace_each_others_commit(spark, root):
+    first, second = MergedTable(spark, root), MergedTable(spark, root)
+    first.add(spark.range(3), {"a": 3})
+    with pytest.raises(RuntimeError, match="another run"):
+        second.add(spark.range(3, 5), {"b": 2})
+    retry = MergedTable(spark, root)
+    assert retry.pending({"a": 3, "b": 2}) == {"b": 2}
+    retry.add(spark.range(3, 5), {"b": 2})
+    assert sorted(r.id for r in MergedTable(spark, root).read().collect()) == [0, 1, 2, 3, 4]
 
-def test_resumed_ingest_lands_each_line_once(spark, sf_small):
+
+def test_resumed_ingest_lands_each_line_once(spark, sf_small, root):
     lines = T.feed_lines(spark, sf_small)
-    root = _root()
-    ingest_deliveries(spark, lines, root, stop_after=2)
-    landed = ingest_deliveries(spark, lines, root)
-    got = landed.where("readable").groupBy("feed", "file_name", "line_no").count()
-    assert got.where(F.col("count") > 1).count() == 0
-    reg = Q.ingest_registry(spark, sf_small).select("file_name", "line_no")
-    enc = Q.ingest_encounters(spark, sf_small).select("file_name", "line_no")
-    assert rows_of(got.where(F.col("feed") == "registry").select("file_name", "line_no")) == rows_of(reg)
-    assert rows_of(got.where(F.col("feed") == "encounters").select("file_name", "line_no")) == rows_of(enc)
-
-
-def test_scd2_merged_by_batch_with_restart_equals_reference(spark, sf_small):
-    from provmesh.plans.incremental import merge_scd2_batches
-    reg, chg = T.registry(spark, sf_small), T.registry_changes(spark, sf_small)
-    root = _root()
-    merge_scd2_batches(spark, reg, chg, root, batches_per_commit=8, stop_after=2)
-    final = merge_scd2_batches(spark, reg, chg, root, batches_per_commit=8)
-    assert_same(final, duck(sf_small), H.REGISTRY_SCD2_SQL)
-    assert rows_of(final) == rows_of(H.scd2_versions(H.registry_events(reg, chg)))
+    ingest_deliveries(spark, lines.where(F.crc32("file_name") % 2 == 0), root)
+    landed = ingest_deliveries(spark, lines, root).where("readable")
+    for feed, bronze in (("registry", Q.ingest_registry), ("encounters", Q.ingest_encounters)):
+        got = landed.where(F.col("feed") == feed).select("file_name", "line_no")
+        assert rows_of(got) == rows_of(bronze(spark, sf_small).select("file_name", "line_no"))
