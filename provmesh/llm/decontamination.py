@@ -96,12 +96,28 @@ def _key(prints: np.ndarray, a: int, b: int) -> np.ndarray:
     return (prints >> np.uint64(a) & np.uint64((1 << (b - a)) - 1)).astype("i8")
 
 
+def anchor_windows(words: int) -> set[tuple[int, int]]:
+    """(size, offset) of the windows by which an item of so many words is looked up.
+
+    Two windows nearly as long as the item start and end with it. The others lie side by side in
+    its middle, one more than the words that can be changed, added or left out there before the
+    similarity falls below MIN_SIMILARITY. One of them is therefore whole in every such passage.
+    """
+    def fitting(n):
+        return max(s for s in SIZES if s <= max(n, 1))
+
+    size = fitting(words)
+    lost = int(max(words - SHINGLE_WORDS + 1, 0) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + 1e-9)
+    edge = min(lost, SHINGLE_WORDS - 2)  # a change nearer to an end costs fewer shingles
+    pieces = lost // (SHINGLE_WORDS - 1) + 1
+    room = (words - 2 * edge) // pieces
+    return {(size, 0), (size, words - size), *((fitting(room), edge + k * room) for k in range(pieces))}
+
+
 def prepare(ids: list, texts: list[str], max_bits: int = MAX_BITS) -> Items:
-    """Index items by the fingerprints of their first and last words.
+    """Index items by the fingerprints of some of their windows.
 
-    A window is as long as the item or up to a third shorter, so that a change at one end leaves
-    the other window whole. A shingle weighs less the more items have it. Items without words
-    are left out.
+    A shingle weighs less the more items have it. Items without words are left out.
     """
     found = []
     for i, t in zip(ids, texts):
@@ -112,8 +128,7 @@ def prepare(ids: list, texts: list[str], max_bits: int = MAX_BITS) -> Items:
     df = Counter(s for _, w in found for s in shingles(w))
     anchors: dict[int, list] = {}
     for k, (_, w) in enumerate(found):
-        size = max(s for s in SIZES if s <= len(w))
-        for offset in {0, len(w) - size}:
+        for size, offset in sorted(anchor_windows(len(w))):
             (_, p), = window_prints(w[offset:offset + size], [size])
             anchors.setdefault(size, []).append((p[0], k, offset))
     columns = {s: tuple(np.array(c, t) for c, t in zip(zip(*v), ("u8", "i8", "i8"))) for s, v in anchors.items()}

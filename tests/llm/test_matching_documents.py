@@ -109,6 +109,24 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_matches(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_every_changed_passage_of_enough_similarity_is_found():
+    pick, checked = random.Random(4), 0
+    for n in range(8, 180, 2):
+        item = words(f"item {n}", n)
+        items = decontamination.prepare([n], [" ".join(item)])
+        for changes in range(1, 5):
+            passage = list(item)
+            for at in pick.sample(range(n), changes):
+                passage[at] = "other"
+            around = words("around", 30)
+            text = " ".join(around + passage + around).encode()
+            hashes, ends = decontamination.word_hashes(np.frombuffer(text, "u1"), np.array([len(text)]))
+            if decontamination.similarity(items, 0, hashes[30:30 + n]) >= decontamination.MIN_SIMILARITY:
+                checked += 1
+                assert (0, 0) in decontamination.find(items, hashes, ends), (n, changes)
+    assert checked > 80
+
+
 def test_boilerplate_lines_go_per_site(spark):
     texts = [(i, f"All rights reserved\nown line {i}\n\n  All rights reserved ") for i in range(10)]
     texts += [(20 + i, "copied\ndocument") for i in range(5)] + [(30, "All rights reserved"), (31, None), (32, "")]
