@@ -21,32 +21,11 @@ def npi_format_ok(c) -> Column:
     return _as_col(c).rlike("\\A[0-9]{10}\\z")
 
 
-def _luhn_sum(digits: str, value: Column) -> Column:
-    """Luhn sum over ``digits`` (literal prefix) followed by the ten digits of ``value``."""
-    n = len(digits) + 10
-    terms = []
-    for pos in range(n):
-        from_right = n - 1 - pos
-        if pos < len(digits):
-            d = F.lit(int(digits[pos]))
-        else:
-            d = F.ascii(F.substring(value, pos - len(digits) + 1, 1)) - F.lit(48)
-        if from_right % 2 == 1:
-            doubled = d * 2
-            terms.append(F.when(doubled > 9, doubled - 9).otherwise(doubled))
-        else:
-            terms.append(d)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def npi_luhn_ok(c) -> Column:
     """True when the value has the NPI format and passes the Luhn check over 80840+digits."""
     v = _as_col(c)
     fmt = npi_format_ok(v)
-    return F.when(fmt, (_luhn_sum(NPI_PREFIX, v) % 10) == 0).otherwise(fmt)
+    return F.when(fmt, F.call_function("luhn_check", F.concat(F.lit(NPI_PREFIX), v))).otherwise(fmt)
 
 
 # --- the same checks as SQL text, for DuckDB reference queries ---------------------------

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.operators.publish import FEED_OBSERVATIONS_SQL
+from provmesh.operators.publish import FEED_OBSERVATIONS_SQL, RESOLVED_SITES_TABLE_SQL
+from provmesh.operators.resolve import site_attributes
 from provmesh.operators.survivorship import first_non_null, first_non_null_with
+from provmesh.sources.observations import ENCOUNTERS, LINK_RELATIONSHIP
 
 
 def lineage_stamp(df: DataFrame, source_label: Column, run_date: dt.date) -> DataFrame:
@@ -68,6 +70,29 @@ def documented_providers(obs: DataFrame, run_ts: dt.datetime, preferred_rank: in
                     F.lit(None).cast("timestamp").alias("record_end_ts")))
 
 
+SEEN_COLUMNS = ["first_seen_source", "first_seen_ts", "last_seen_source", "last_seen_ts"]
+
+
+def documented_sites(obs: DataFrame) -> DataFrame:
+    """Gold sites with name, address, and the sources that saw them first and last, in one aggregation."""
+    return obs.groupBy("practice_site_id").agg(
+        *site_attributes(), *_seen(F.col("event_ts"), F.col("src_rank"), F.col("src")))
+
+
+def documented_links(obs: DataFrame, link_rank: int = ENCOUNTERS.rank) -> DataFrame:
+    """Gold links with their type and the sources that saw them first and last.
+
+    Only the feed with ``link_rank`` creates links; the others add to the times of links that it has.
+    """
+    return (obs.where(F.col("npi").isNotNull())
+            .groupBy(F.col("npi").alias("provider_npi"), "practice_site_id")
+            .agg(F.max(F.col("src_rank") == link_rank).alias("linked"),
+                 *_seen(F.col("event_ts"), F.col("src_rank"), F.col("src")))
+            .where("linked")
+            .select("provider_npi", "practice_site_id", F.lit(LINK_RELATIONSHIP).alias("relationship_type"),
+                    *SEEN_COLUMNS))
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
 FIRST_LAST_SEEN_SQL = f"""
@@ -103,3 +128,16 @@ SELECT npi AS provider_npi,
        TIMESTAMPTZ '2025-01-15 00:00:00+00' AS record_start_ts,
        CAST(NULL AS TIMESTAMPTZ) AS record_end_ts
 FROM obs WHERE npi IS NOT NULL GROUP BY npi"""
+
+CANONICAL_SITES_DOCUMENTED_SQL = f"""
+SELECT s.* EXCLUDE (last_seen_source), f.first_seen_source, f.first_seen_ts, f.last_seen_source, f.last_seen_ts
+FROM ({RESOLVED_SITES_TABLE_SQL}) s
+LEFT JOIN ({FIRST_LAST_SEEN_SQL}) f ON f.entity_type = 'site' AND f.entity_key = s.practice_site_id"""
+
+CANONICAL_LINKS_DOCUMENTED_SQL = f"""
+WITH {FEED_OBSERVATIONS_SQL}
+SELECT npi AS provider_npi, site_id AS practice_site_id, 'provider_at' AS relationship_type,
+       first(src ORDER BY ts, src_rank) FILTER (WHERE ts IS NOT NULL) AS first_seen_source, min(ts) AS first_seen_ts,
+       first(src ORDER BY ts DESC, src_rank DESC) FILTER (WHERE ts IS NOT NULL) AS last_seen_source,
+       max(ts) AS last_seen_ts
+FROM obs WHERE npi IS NOT NULL GROUP BY npi, site_id HAVING max(src_rank) = 1"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provmesh.functions.address import display_field
@@ -53,19 +53,23 @@ def resolve_specialty(obs: DataFrame) -> DataFrame:
                     F.col("w.extra").alias("specialty_source")))
 
 
-def resolve_sites(obs: DataFrame) -> DataFrame:
-    """One row per practice site id over every observation of every feed.
+def site_attributes() -> list[Column]:
+    """Aggregates over a site's observations: its name and each address field, chosen separately.
 
-    The name and each address field are chosen separately (first non-NULL in observation
-    order), so one row may combine several observations. Address fields are trimmed of
-    spaces and upper-cased for display; the site id itself is computed from the raw parts.
+    Each is the first non-NULL value in observation order, so one row may combine several
+    observations. Address fields are trimmed of spaces and upper-cased for display.
     """
-    order = F.col("obs_order")
-    addr = F.col("address")
+    order, addr = F.col("obs_order"), F.col("address")
     fields = {"practice_line1": "line1", "practice_line2": "line2", "practice_city": "city",
               "practice_state": "state", "practice_postal": "postal_code"}
-    aggs = [first_non_null(F.col("site_name"), order).alias("canonical_practice_name")]
-    aggs += [first_non_null(display_field(addr.getField(f)), order).alias(out)
-             for out, f in fields.items()]
-    aggs.append(F.max("src").alias("last_seen_source"))
-    return obs.groupBy("practice_site_id").agg(*aggs).select(*SITE_COLUMNS)
+    return [first_non_null(F.col("site_name"), order).alias("canonical_practice_name"),
+            *[first_non_null(display_field(addr.getField(f)), order).alias(out) for out, f in fields.items()]]
+
+
+def resolve_sites(obs: DataFrame) -> DataFrame:
+    """One row per practice site id over every observation of every feed.
+
+    The site id itself is computed from the raw address parts.
+    """
+    return (obs.groupBy("practice_site_id").agg(*site_attributes(), F.max("src").alias("last_seen_source"))
+            .select(*SITE_COLUMNS))

@@ -22,6 +22,7 @@ from provmesh.functions.address import (normalized_fields, site_id_of_struct, sq
                                         sql_site_id)
 from provmesh.operators import activity as A
 from provmesh.operators import approx as AP
+from provmesh.operators import attribution as AT
 from provmesh.operators import history as H
 from provmesh.operators import lineage as LN
 from provmesh.operators import links as L
@@ -29,7 +30,9 @@ from provmesh.operators import matching as M
 from provmesh.operators import networks as NW
 from provmesh.operators import publish as P
 from provmesh.operators import quality as QA
+from provmesh.operators import referrals as RE
 from provmesh.operators import resolve as R
+from provmesh.operators import site_pairs as SP
 from provmesh.operators import standardize as ST
 from provmesh.operators import survivorship as SV
 from provmesh.plans import gold as PG
@@ -404,6 +407,15 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["gold_hcp_view"]
 
 
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes gold from stored silver, without the NULL provider and the empty site; returns the view."""
+    root = SE.job_root(spark, "publish_gold")
+    run = STG.RunFolder(spark, f"{root}/silver")
+    PS.build_silver(run, T.registry(spark, data_dir), T.encounters(spark, data_dir))
+    run.commit(list(PS.SILVER_TABLES))
+    return PG.publish_gold(spark, run.root, f"{root}/gold")
+
+
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered JSON Lines to the nine bronze, silver and gold tables; returns the view."""
     return RF.end_to_end(spark, T.feed_lines(spark, data_dir), SE.job_root(spark, "end_to_end"))
@@ -472,6 +484,38 @@ def site_id_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM (SELECT record_id, received_ts, encounter_location_address AS a FROM {view})""")
 
 
+def attribute_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider of every encounter by the best evidence: NPI, steward decision, name, address."""
+    return AT.attribute_encounters(T.encounters(spark, data_dir), T.registry(spark, data_dir),
+                                   T.match_reviews(spark, data_dir), ST.abbreviation_map(T.street_words(spark, data_dir)))
+
+
+def repair_mistyped_npis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry NPIs that encounters with a wrong check digit may have meant, backed by the name."""
+    return AT.repair_mistyped_npis(T.encounters(spark, data_dir), T.registry(spark, data_dir))
+
+
+def site_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of standardised sites that are probably one place."""
+    return SP.site_merge_candidates(SP.standard_sites(T.registry(spark, data_dir), T.encounters(spark, data_dir),
+                                                      ST.abbreviation_map(T.street_words(spark, data_dir))))
+
+
+def shared_patient_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered provider pairs with the number of patients the second saw soon after the first."""
+    return RE.shared_patient_network(T.encounters(spark, data_dir))
+
+
+def canonical_sites_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold sites with name, address, and the sources that saw them first and last."""
+    return LN.documented_sites(_feed_obs(spark, data_dir))
+
+
+def canonical_links_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold links with their type and the sources that saw them first and last."""
+    return LN.documented_links(_feed_obs(spark, data_dir))
+
+
 # --- registry history ---------------------------------------------------------------------
 
 DEFAULT_AS_OF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
