@@ -36,6 +36,7 @@ from provmesh.operators import site_pairs as SP
 from provmesh.operators import standardize as ST
 from provmesh.operators import survivorship as SV
 from provmesh.plans import gold as PG
+from provmesh.plans import gold_refresh as GR
 from provmesh.plans import incremental as INC
 from provmesh.plans import ingest as ING
 from provmesh.plans import refresh as RF
@@ -560,6 +561,12 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                   SE.job_root(spark, "registry_upsert"))
 
 
+def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider-site view kept current as encounters and registry changes arrive."""
+    return GR.refresh_gold(spark, T.registry(spark, data_dir), T.registry_changes(spark, data_dir),
+                           T.encounters(spark, data_dir), SE.job_root(spark, "refresh_gold_incrementally"))
+
+
 def incremental_link_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched links maintained by merging the receipt days that are new or have grown."""
     return INC.merge_link_days(spark, T.encounters(spark, data_dir),
