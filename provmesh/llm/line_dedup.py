@@ -1,7 +1,8 @@
 """Removal of boilerplate lines, judged within each site, in native Spark SQL.
 
-A line that stands on a large share of a site's pages is part of the site's frame (menus,
-notices, licence lines) and not of its documents.
+A line that stands on many different pages of a site is part of the site's frame (menus,
+notices, licence lines) and not of its documents. Copies of one document aren't different
+pages, also when each has a few words changed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from provmesh.llm.common import stage
 
 MAX_SHARE = 0.1
 MIN_PAGES = 3
+SKETCH = 32  # word triples that stand for a page
+OWN = 1 / 8  # a page with a smaller share of triples of its own is a copy
 
 
 def _line_keys(text: str):
@@ -20,23 +23,48 @@ def _line_keys(text: str):
     return F.transform(F.split(F.col(text), "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def _sketch(text: str):
+    """The least hashes of the text's word triples; similar texts have most of them in common."""
+    words = F.split(F.trim(F.col(text)), r"\s+")
+    triples = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"),
+                                       F.slice(words, 3, F.size(words)).alias("c")),
+                          lambda t: F.xxhash64(t["a"], t["b"], t["c"]))
+    return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH)
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of lines on more than ``max_share`` of its pages.
 
-    Pages with the same text count once, so that copies of a document don't make frames of its
-    lines, and a line on fewer than ``min_pages`` pages is never boilerplate. Each page adds to
-    the counts of its lines before anything meets per site. A site has at most (lines per page /
-    ``max_share``) such lines, whatever its number of pages.
+    Pages with the same text count once, and so do near copies, so that copies of a document
+    don't make frames of its lines. Near copies are pages with hardly a word triple that isn't
+    common on the site; they are told apart by their first common one. A line on fewer than
+    ``min_pages`` pages is never boilerplate. Each page adds to the counts of its lines before
+    anything meets per site. A site has at most (lines per page / ``max_share``) such lines,
+    whatever its number of pages.
     """
-    pages = (docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                     F.array_distinct(F.array_compact(_line_keys(text))).alias("lines")))
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (pages.select("site", "page", F.explode("lines").alias("line")).distinct()
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("on_pages"))
-              .where(F.col("on_pages") >= min_pages))
-    return (counts.join(totals, "site").where(F.col("on_pages") > max_share * F.col("pages"))
+    pages = stage(docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
+                  .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
+                          F.array_distinct(F.array_compact(_line_keys(text))).alias("lines"),
+                          _sketch(text).alias("sketch")).distinct(), "page-lines")
+    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+
+    def common(column: str, share: float, least: int) -> DataFrame:
+        counts = (pages.select("site", F.explode(column).alias("key")).groupBy("site", "key")
+                  .agg(F.count(F.lit(1)).alias("on_pages")).where(F.col("on_pages") >= least))
+        return (counts.join(totals, "site").where(F.col("on_pages") > share * F.col("pages"))
+                .groupBy("site").agg(F.collect_list("key").alias(f"common_{column}")))
+
+    # Copies lose some triples to their changes, so half the share makes a triple common.
+    known = common("lines", max_share, min_pages).join(common("sketch", max_share / 2, 2), "site", "left")
+    shared = F.coalesce(F.array_intersect("sketch", "common_sketch"), F.array().cast("array<long>"))
+    copy = F.size("sketch") - F.size("shared") < OWN * F.size("sketch")
+    different = (pages.join(known, "site").withColumn("shared", shared)
+                 .select("site", F.when(copy, F.get("shared", F.lit(0))).otherwise(F.col("page")).alias("page"),
+                         F.explode(F.array_intersect("lines", "common_lines")).alias("line")).distinct())
+    return (different.groupBy("site", "line").agg(F.count(F.lit(1)).alias("on_pages"))
+            .where(F.col("on_pages") >= min_pages).join(totals, "site")
+            .where(F.col("on_pages") > max_share * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("frame")))
 
 

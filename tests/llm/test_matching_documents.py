@@ -140,3 +140,16 @@ def test_boilerplate_lines_go_per_site(spark):
     same = {i: t for i, t in texts if i >= 20}
     assert {i: rows[i]["text"] for i in same} == same
     assert line_dedup.drop_boilerplate(table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("lines", [2, 12])
+def test_near_copies_keep_their_lines(spark, lines):
+    article = [words(f"line {k}", 40) for k in range(lines)]
+    pick, texts = random.Random(5), []
+    for i in range(60):  # copies of one article with a word changed, all below the same notice
+        copy = [list(line) for line in article]
+        copy[pick.randrange(lines)][pick.randrange(40)] = f"edit{i}"
+        texts.append((i, "\n".join(["Some notice", *(" ".join(line) for line in copy)])))
+    texts += [(100 + i, "Some notice\n" + " ".join(words(i, 40))) for i in range(120)]
+    rows = line_dedup.drop_boilerplate(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: t.split("\n", 1)[1] for i, t in texts}
