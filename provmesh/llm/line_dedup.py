@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from provmesh.llm.common import stage
 
-MAX_SHARE = 0.1
+MAX_SHARE = 0.01
 MIN_PAGES = 3
 SKETCH = 32  # word triples that stand for a page
 OWN = 1 / 8  # a page with a smaller share of triples of its own is a copy

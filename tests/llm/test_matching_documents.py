@@ -142,6 +142,12 @@ def test_boilerplate_lines_go_per_site(spark):
     assert line_dedup.drop_boilerplate(table(spark, [])).count() == 0
 
 
+def test_lines_on_a_small_share_of_a_large_site_are_boilerplate(spark):
+    texts = [(i, " ".join(words(i, 30)) + ("\nAll rights reserved" if i < 10 else "")) for i in range(400)]
+    rows = {r["doc_id"]: r for r in line_dedup.drop_boilerplate(table(spark, texts)).collect()}
+    assert {i for i, r in rows.items() if r["dropped_lines"]} == set(range(10))
+
+
 @pytest.mark.parametrize("lines", [2, 12])
 def test_near_copies_keep_their_lines(spark, lines):
     article = [words(f"line {k}", 40) for k in range(lines)]
