@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.llm.common import each_text
+from provmesh.llm.common import each_text, stage
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -77,14 +78,22 @@ class Items:
 
     ids: list
     words: list[np.ndarray]
-    weights: dict[tuple, float]
+    weights: dict[int, float]  # of shingles that several texts of the benchmark have
     anchors: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by size: prints, item, offset
     tables: dict[int, list[tuple[np.ndarray, np.ndarray]]]  # by size and bit range: first anchor of a key, order
 
 
 def shingles(words: np.ndarray) -> Counter:
-    w = words.tolist()
-    return Counter(zip(*(w[i:] for i in range(min(SHINGLE_WORDS, len(w)))))) if w else Counter()
+    """Hashes of every five neighbouring words, or of all words if there are fewer, with their counts."""
+    size = min(SHINGLE_WORDS, len(words))
+    n = len(words) - size + 1
+    return Counter(sum((words[i:i + n] * p for i, p in enumerate(_powers(_BASE, size))), np.zeros(n, "u8"))
+                   .view("i8").tolist()) if size else Counter()
+
+
+def _words(text: str | None) -> np.ndarray:
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), "u1")
+    return word_hashes(data, np.array([len(data)]))[0]
 
 
 def _ranges(max_bits: int) -> list[tuple[int, int]]:
@@ -114,18 +123,13 @@ def anchor_windows(words: int) -> set[tuple[int, int]]:
     return {(size, 0), (size, words - size), *((fitting(room), edge + k * room) for k in range(pieces))}
 
 
-def prepare(ids: list, texts: list[str], max_bits: int = MAX_BITS) -> Items:
+def prepare(ids: list, texts: list[str], max_bits: int = MAX_BITS, shared: dict[int, int] | None = None) -> Items:
     """Index items by the fingerprints of some of their windows.
 
-    A shingle weighs less the more items have it. Items without words are left out.
+    ``shared`` has the number of texts for each shingle that several texts of the benchmark
+    have; such a shingle weighs less. Items without words are left out.
     """
-    found = []
-    for i, t in zip(ids, texts):
-        data = np.frombuffer((t or "").encode("utf-8", "surrogatepass"), "u1")
-        words, _ = word_hashes(data, np.array([len(data)]))
-        if len(words):
-            found.append((i, words))
-    df = Counter(s for _, w in found for s in shingles(w))
+    found = [(i, w) for i, w in zip(ids, map(_words, texts)) if len(w)]
     anchors: dict[int, list] = {}
     for k, (_, w) in enumerate(found):
         for size, offset in sorted(anchor_windows(len(w))):
@@ -140,14 +144,20 @@ def prepare(ids: list, texts: list[str], max_bits: int = MAX_BITS) -> Items:
             order = np.argsort(key, kind="stable")
             tables[size].append((np.searchsorted(key[order], np.arange((1 << (b - a)) + 1)), order))
     return Items([i for i, _ in found], [w for _, w in found],
-                 {s: 1 / n for s, n in df.items()}, columns, tables)
+                 {s: 1 / n for s, n in (shared or {}).items()}, columns, tables)
 
 
 def similarity(items: Items, item: int, passage: np.ndarray) -> float:
-    """Weighted Jaccard similarity of an item's and a passage's shingles, repeats included."""
+    """Weighted Jaccard similarity of an item's and a passage's shingles, repeats included.
+
+    Shingles that the item doesn't have weigh as much as the item's own on average, so a changed
+    word counts the same whether or not other items repeat the text.
+    """
     a, b = shingles(items.words[item]), shingles(passage)
-    weight = lambda counts: sum(n * items.weights.get(s, 1.0) for s, n in counts.items())
-    return weight(a & b) / weight(a | b) if a or b else 0.0
+    known = {s: items.weights.get(s, 1.0) for s in a}
+    mean = sum(n * known[s] for s, n in a.items()) / a.total()
+    weight = lambda counts: sum(n * known.get(s, mean) for s, n in counts.items())
+    return weight(a & b) / weight(a | b)
 
 
 def find(items: Items, words: np.ndarray, ends: np.ndarray, max_bits: int = MAX_BITS,
@@ -197,13 +207,36 @@ def _matches(texts: pa.Array, items: Items, max_bits: int, min_similarity: float
         row = to
 
 
-def _item_blocks(benchmark: DataFrame, at_once: int):
-    """The benchmark's items in blocks of bounded size, by hash of the item id."""
+def _item_shingles(batches):
+    """(block, text, shingle) of the different shingles of each item; equal words are one text."""
+    for batch in batches:
+        for block, text in zip(batch.column("block").to_pylist(), each_text(batch.column("text"))):
+            words = _words(text)
+            found = np.array(list(shingles(words)), "i8")
+            key = int.from_bytes(blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), block, "i8")), pa.array(np.full(len(found), key, "i8")), pa.array(found)],
+                names=["block", "words", "shingle"])
+
+
+def _item_blocks(benchmark: DataFrame, at_once: int, max_bits: int):
+    """The benchmark's items, ready for the search, in blocks of bounded size, by hash of the item.
+
+    Shingles are counted over the different texts of the whole benchmark, so the blocks don't
+    change any similarity.
+    """
     known = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     blocks = max(1, -(-known.count() * 5 // (at_once * 4)))  # a fifth less for uneven hashes
+    known = known.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    rows = stage(known.mapInArrow(_item_shingles, "block long, words long, shingle long"), "item-shingles")
+    counts = (rows.select("words", "shingle").distinct().groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+              .where("texts > 1"))
+    shared = stage(rows.select("block", "shingle").distinct().join(counts, "shingle"), "shared-shingles")
     for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield [r["item_id"] for r in rows], [r["text"] for r in rows]
+        items = known.where(F.col("block") == block).collect()
+        weights = shared.where(F.col("block") == block).select("shingle", "texts").toArrow()
+        yield prepare([r["item_id"] for r in items], [r["text"] for r in items], max_bits,
+                      dict(zip(*(weights.column(c).to_pylist() for c in ("shingle", "texts")))))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_bits: int = MAX_BITS,
@@ -215,9 +248,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_bits: int = MAX
     nothing; repeated documents and items repeat their matches.
     """
     found = None
-    for ids, texts in _item_blocks(benchmark, at_once):
-        items = prepare(ids, texts, max_bits)
-
+    for items in _item_blocks(benchmark, at_once, max_bits):
         def search(batches, items=items):
             for batch in batches:
                 doc = batch.column("doc_id")
@@ -246,6 +277,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = MAX
 
         return clean("text")
 
-    for ids, texts in _item_blocks(benchmark, at_once):
-        docs = docs.where(without(prepare(ids, texts, max_bits)))
+    for items in _item_blocks(benchmark, at_once, max_bits):
+        docs = docs.where(without(items))
     return docs

@@ -109,6 +109,17 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_matches(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_repeated_benchmark_items_are_found_with_a_changed_word(spark):
+    once, often = words("once", 59), words("often", 100)
+    texts = [(1, " ".join(once[:30] + ["other"] + once[31:])), (2, " ".join(often[:50] + ["other"] + often[51:]))]
+    rows = [(1, " ".join(once)), (2, " ".join(once) + " "), *((3 + k, " ".join([*often, f"end{k}"])) for k in range(5))]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    found = [{(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontamination.benchmark_matches(
+        table(spark, texts), items, at_once=n).collect()} for n in (100, 3)]
+    assert found[0].keys() == {(1, 1), (1, 2), *((2, 3 + k) for k in range(5))}
+    assert found[0] == found[1] and found[0][1, 1] == round(50 / 60, 9)
+
+
 def test_every_changed_passage_of_enough_similarity_is_found():
     pick, checked = random.Random(4), 0
     for n in range(8, 180, 2):
