@@ -2,8 +2,8 @@
 
 A fingerprint has 128 bits in two longs. Every pair of neighbouring words is a term; its hash
 votes on each bit with the weight of the term, its length. Close fingerprints are found with
-block tables: each table is keyed by one quarter of the bits, and two fingerprints that differ
-in at most three bits agree on at least one quarter.
+block tables: the bits are cut into eight ranges, each table is keyed by two of them, and two
+fingerprints that differ in at most six bits agree on at least two ranges.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 from provmesh.llm.common import stage
 
 BITS = 128
-MAX_BITS = 3
+MAX_BITS = 6
+RANGES = 8  # of 16 bits
 LANES = (1 << 32) | 1  # two 32-bit counters in one long
 
 
@@ -65,29 +66,34 @@ def as_text(high: str, low: str) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
 
 
+def _ranges(high: Column, low: Column) -> list[Column]:
+    return [F.shiftrightunsigned(half, shift).bitwiseAND(F.lit(0xFFFF)) for half in (high, low) for shift in (48, 32, 16, 0)]
+
+
 def close_fingerprints(prints: DataFrame, queries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """For each different query fingerprint, how many rows of ``prints`` are within ``max_bits``.
 
-    Both inputs have columns ``high`` and ``low``; ``max_bits`` is at most three, so that one
-    quarter of the bits is equal. Equal fingerprints are looked up once and counted by their
-    number of rows. A pair that agrees on several quarters is taken from the first of them.
+    Both inputs have columns ``high`` and ``low``; ``max_bits`` is at most six, so that two
+    ranges of the bits are equal. Equal fingerprints are looked up once and counted by their
+    number of rows. A pair that agrees on more ranges is taken from the table of the first two.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("max_bits must be from 0 to 3")
+    if not 0 <= max_bits <= RANGES - 2:
+        raise ValueError(f"max_bits must be from 0 to {RANGES - 2}")
 
     def tables(rows: DataFrame) -> DataFrame:
-        quarters = [F.shiftrightunsigned("high", 32), F.col("high").bitwiseAND(F.lit((1 << 32) - 1)),
-                    F.shiftrightunsigned("low", 32), F.col("low").bitwiseAND(F.lit((1 << 32) - 1))]
-        return rows.select("*", F.posexplode(F.array(*quarters)).alias("table", "quarter"))
+        ranges = _ranges(F.col("high"), F.col("low"))
+        keys = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.shiftleft(ranges[a], 16).bitwiseOR(ranges[b]).alias("key"))
+                for b in range(RANGES) for a in range(b)]
+        return rows.select("*", F.inline(F.array(*keys)))
 
     index = tables(prints.groupBy("high", "low").agg(F.count(F.lit(1)).alias("rows"))).alias("i")
     asked = tables(queries.select("high", "low").distinct()).alias("q")
     high, low = (F.col(f"i.{c}").bitwiseXOR(F.col(f"q.{c}")) for c in ("high", "low"))
-    first = (F.when(F.shiftrightunsigned(high, 32) == 0, 0)
-             .when(high.bitwiseAND(F.lit((1 << 32) - 1)) == 0, 1)
-             .when(F.shiftrightunsigned(low, 32) == 0, 2).otherwise(3))
-    near = asked.join(index, (F.col("i.table") == F.col("q.table")) & (F.col("i.quarter") == F.col("q.quarter"))
-                      & (F.bit_count(high) + F.bit_count(low) <= max_bits) & (first == F.col("q.table")))
+    equal_before = sum((F.when((r == 0) & (F.col("q.b") > k), 1).otherwise(0)
+                        for k, r in enumerate(_ranges(high, low)[:-1])), F.lit(0))
+    near = asked.join(index, (F.col("i.a") == F.col("q.a")) & (F.col("i.b") == F.col("q.b"))
+                      & (F.col("i.key") == F.col("q.key"))
+                      & (F.bit_count(high) + F.bit_count(low) <= max_bits) & (equal_before == 1))
     return near.groupBy("q.high", "q.low").agg(F.sum("i.rows").alias("close_rows"))
 
 
@@ -149,7 +155,7 @@ def fingerprint_report(docs: DataFrame, every: int = 100) -> DataFrame:
     """The comparison of :func:`compare_with_edits` with fingerprints as text.
 
     For documents whose id is a multiple of ``every``, ``close_docs`` counts the documents whose
-    fingerprint is within three bits, the document itself included; it is NULL for the others.
+    fingerprint is within six bits, the document itself included; it is NULL for the others.
     """
     compared = stage(compare_with_edits(docs), "fingerprints")
     asked = F.col("doc_id") % every == 0

@@ -90,6 +90,17 @@ def test_edited_documents_and_close_fingerprints(spark):
     assert fingerprints.fingerprint_report(table(spark, [])).count() == 0
 
 
+def test_close_fingerprints_match_brute_force(spark):
+    pick = random.Random(6)
+    base = [pick.getrandbits(128) for _ in range(3)]
+    prints = [b ^ sum(1 << k for k in pick.sample(range(128), n % 9)) for b in base for n in range(90)]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    halves = lambda x: (signed(x >> 64), signed(x & (1 << 64) - 1))
+    rows = spark.createDataFrame([halves(p) for p in prints], "high long, low long")
+    found = {(r["high"], r["low"]): r["close_rows"] for r in fingerprints.close_fingerprints(rows, rows).collect()}
+    assert found == {halves(p): sum((p ^ q).bit_count() <= 6 for q in prints) for p in prints}
+
+
 def test_benchmark_passages(spark):
     item = words("item", 40)
     changed = item[:-1] + ["other"]
