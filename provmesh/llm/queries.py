@@ -1,6 +1,6 @@
 """Jobs over a corpus folder: each takes a session and the folder and returns a DataFrame.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as Parquet. Jobs that learn
+The folder holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet. Jobs that learn
 hold out a fixed part of the labelled rows, by the hash of the id, and flag it as ``held_out``.
 """
 
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provmesh.llm import (decontamination, fingerprints, html_text, language_id, line_dedup, near_dedup, packing,
-                          quality, secrets, toxicity)
+from provmesh.llm import (decontamination, embedding_dedup, fingerprints, html_text, language_id, line_dedup,
+                          near_dedup, packing, quality, search, secrets, toxicity)
 from provmesh.llm.common import remainder_of_id, table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,13 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.benchmark_matches(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.search(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def group_close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close vectors of every embedding and the group that they form."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"))
