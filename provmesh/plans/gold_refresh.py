@@ -4,7 +4,7 @@ The store keeps three kinds of rows. A *claim* holds the first non-NULL value of
 the encounters of one provider at one site carry, with its place in the observation order; claims
 merge by taking the smaller. An *event* is a provider's newest registry record. A *link* is a row of
 the view. A batch adds its claims and events, and writes again only the links whose provider or site
-it touches. All three go into one commit, so a stop at any point leaves the view of the last batch.
+it touches. All three are stored together, and a batch that a stop cut short is applied again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from provmesh.functions.address import display_field, site_id_of_struct
 from provmesh.functions.time import utc_date
 from provmesh.operators.history import current_registry, latest_events, registry_events
 from provmesh.operators.publish import VIEW_COLUMNS
-from provmesh.plans.incremental import MergedTable, batch_sizes
+from provmesh.plans.incremental import BatchTable, batch_sizes, pending_events
 from provmesh.sources.observations import ENCOUNTER_LABEL
 
 LINK = ["provider_npi", "practice_site_id"]
@@ -24,7 +24,7 @@ PROVIDER_VALUES = ["canonical_provider_name", "primary_specialty"]
 ADDRESS_VALUES = {"practice_line1": "line1", "practice_line2": "line2", "practice_city": "city",
                   "practice_state": "state", "practice_postal": "postal_code"}
 SITE_VALUES = ["canonical_practice_name", *ADDRESS_VALUES]
-CHANGE_BATCHES_AT_ONCE = 26  # half a year of weekly deliveries
+CHANGE_BATCHES_AT_ONCE = 26  # half a year of weekly deliveries, when many wait
 
 
 def _claims(df: DataFrame, order: Column, npi: str, name: str, specialty: Column, site_name: str,
@@ -70,15 +70,7 @@ def _newest_links(links: DataFrame) -> DataFrame:
     return links.groupBy(*LINK).agg(F.max_by(payload, "merged_in").alias("row")).select(*LINK, "row.*")
 
 
-def fold(store: DataFrame) -> DataFrame:
-    """The store with one row per claim, event and link."""
-    claims = _stored(store, "claim")
-    merged = claims.groupBy(*LINK).agg(*[F.min(c).alias(c) for c in claims.columns if c not in LINK])
-    return (_rows(merged, "claim").unionByName(_rows(latest_events(_stored(store, "event")), "event"), True)
-            .unionByName(_rows(_newest_links(_stored(store, "link")), "link"), True))
-
-
-def apply_batch(table: MergedTable, batch: dict[str, int], encounters: DataFrame, events: DataFrame) -> None:
+def apply_batch(table: BatchTable, batch: dict[str, int], encounters: DataFrame, events: DataFrame) -> None:
     """Merge some encounters and registry events, and renew the links that they touch."""
     claims, events = encounter_claims(encounters), latest_events(events)
     store = table.read()
@@ -102,12 +94,11 @@ def apply_batch(table: MergedTable, batch: dict[str, int], encounters: DataFrame
 
     view = (renewed.join(resolved("provider_npi", PROVIDER_VALUES), "provider_npi")
             .join(resolved("practice_site_id", SITE_VALUES), "practice_site_id")
-            .select(*LINK, *PROVIDER_VALUES, *SITE_VALUES, F.lit(table.state["version"] + 1).alias("merged_in")))
-    table.add(_rows(claims, "claim").unionByName(_rows(events, "event"), True).unionByName(_rows(view, "link"), True),
-              batch, fold)
+            .select(*LINK, *PROVIDER_VALUES, *SITE_VALUES, F.lit(table.step).alias("merged_in")))
+    table.merge(_rows(claims, "claim").unionByName(_rows(events, "event"), True).unionByName(_rows(view, "link"), True), batch)
 
 
-def current_view(table: MergedTable) -> DataFrame:
+def current_view(table: BatchTable) -> DataFrame:
     """The view as of the last batch."""
     return _newest_links(_stored(table.read(), "link")).withColumn(
         "source_system", F.lit(ENCOUNTER_LABEL)).select(*VIEW_COLUMNS)
@@ -117,17 +108,12 @@ def refresh_gold(spark: SparkSession, registry: DataFrame, changes: DataFrame, e
                  root: str) -> DataFrame:
     """The current view after merging what is new: the registry extract, encounters by the quarter of
     their receipt, and registry changes by delivery. A batch with late rows is merged again."""
-    table = MergedTable(spark, root)
-    no_events, no_encounters = registry_events(registry.limit(0), changes.limit(0)), encounters.limit(0)
-    for name, size in table.pending({"extract": registry.count()}).items():
-        apply_batch(table, {name: size}, no_encounters, registry_events(registry, changes.limit(0)))
+    table = BatchTable(spark, root)
     quarter = F.trunc(utc_date("received_ts"), "quarter")
+    no_events = registry_events(registry.limit(0), changes.limit(0))
     for start, size in table.pending(batch_sizes(encounters, quarter)).items():
         since = F.col("received_ts") >= F.lit(f"{start}T00:00:00Z").cast("timestamp")  # reaches the scan
         apply_batch(table, {start: size}, encounters.where(since & (quarter == F.lit(start).cast("date"))), no_events)
-    waiting = list(table.pending(batch_sizes(changes, F.col("batch_id"))).items())
-    for at in range(0, len(waiting), CHANGE_BATCHES_AT_ONCE):
-        some = dict(waiting[at:at + CHANGE_BATCHES_AT_ONCE])
-        delivered = changes.where(F.col("batch_id").isin([int(b) for b in some]))
-        apply_batch(table, some, no_encounters, registry_events(registry.limit(0), delivered))
+    for batches, events in pending_events(table, registry, changes, CHANGE_BATCHES_AT_ONCE):
+        apply_batch(table, batches, encounters.limit(0), events)
     return current_view(table)

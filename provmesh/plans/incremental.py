@@ -1,69 +1,70 @@
 """Stored tables kept up to date batch by batch, safe to stop and restart at any point.
 
-A :class:`MergedTable` is a set of immutable Parquet parts and a log. Each commit writes only
-what its batches add, and then one log record that names the parts and batches so far. A stop
-while writing leaves a part that no record names and readers never see; the next run merges that
-batch again. Rows are combined by a ``reduce`` function that gives the same table in any order
-and when a batch is merged twice ("latest event per key", "earliest and latest time per link").
+Each batch is a partition of a plain Parquet table, so a batch that is merged again replaces only
+itself. Readers combine the partitions by key with an aggregate that doesn't depend on their order
+("latest event per key", "earliest and latest time per link"). One run at a time may merge into a table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from provmesh.functions.address import site_id_of_struct
 from provmesh.functions.time import utc_date
 from provmesh.operators.history import (current_registry, latest_events, registry_events, scd2_versions)
 from provmesh.sources.jsonl import parse_lines
-from provmesh.sources.storage import newest_record, write_new_record
+from provmesh.sources.storage import read_stored, replace_partitions
 
-FOLD_AFTER_PARTS = 16
+CHANGE_BATCHES_AT_ONCE = 13  # a quarter of weekly deliveries, when many wait
+MERGED = "batch string, size long, step int, columns string"
 
 
-class MergedTable:
-    """A stored table that grows by merged batches.
+class BatchTable:
+    """A Parquet table with a partition per batch, and beside it a small table of merged batches.
 
-    Each batch is logged with a mark, such as its number of rows. A batch whose mark has changed
-    since (rows that came late) is pending again.
+    A batch is noted there with its size after its rows are stored. A stop in between makes the next
+    run merge the batch again. A batch that has grown since (rows that came late) is pending again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = newest_record(spark, f"{self.root}/_log") or {"version": -1, "parts": [], "batches": {}}
+        noted = read_stored(spark, f"{self.root}/merged", MERGED).orderBy("step").collect()  # a short row per batch
+        self.sizes = {row["batch"]: row["size"] for row in noted}
+        self.step = noted[-1]["step"] + 1 if noted else 1
+        columns = [row["columns"] for row in noted if row["columns"]]
+        self.schema = T.StructType.fromJson(json.loads(columns[-1])) if columns else None
 
     def pending(self, batches: dict[str, int]) -> dict[str, int]:
-        """The batches not merged yet, or merged with another mark, in the given order."""
-        return {name: mark for name, mark in batches.items() if self.state["batches"].get(name) != mark}
+        """The batches not merged yet, or merged with another size, in the given order."""
+        return {name: size for name, size in batches.items() if self.sizes.get(name) != size}
 
     def read(self) -> DataFrame | None:
-        """All stored rows, not yet reduced; None before the first commit."""
-        parts = self.state["parts"]
-        return self.spark.read.parquet(*parts) if parts else None
-
-    def add(self, rows: DataFrame, batches: dict[str, int],
-            reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Commit the rows of some batches; with ``reduce``, fold the parts into one now and then."""
-        self._commit(rows, batches, self.state["parts"])
-        if reduce and len(self.state["parts"]) > FOLD_AFTER_PARTS:
-            self._commit(reduce(self.read()), {}, [])
-
-    def _commit(self, rows: DataFrame, batches: dict[str, int], earlier_parts: list[str]) -> None:
-        version = self.state["version"] + 1
-        part = f"{self.root}/parts/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(part)
-        state = {"version": version, "parts": [*earlier_parts, part],
-                 "batches": {**self.state["batches"], **batches}}
-        try:
-            write_new_record(self.spark, f"{self.root}/_log/{version:08d}.json", state)
-        except FileExistsError as error:
-            raise RuntimeError(f"another run is merging into {self.root}; this batch was not merged, "
-                               "run the job again") from error
-        self.state = state
+        """All stored rows, not yet combined; None before the first merge."""
+        return read_stored(self.spark, f"{self.root}/rows", self.schema).drop("batch") if self.schema else None
+
+    def merge(self, rows: DataFrame, batches: dict[str, int]) -> None:
+        """Store the rows of some batches, in the partitions that a column ``batch`` names or else in one."""
+        if "batch" not in rows.columns:
+            rows = rows.withColumn("batch", F.lit(f"step {self.step}"))
+        replace_partitions(rows, f"{self.root}/rows", "batch")
+        self.schema = rows.schema
+        noted = [(name, size, self.step, None if at else rows.schema.json()) for at, (name, size) in enumerate(batches.items())]
+        self.spark.createDataFrame(noted, MERGED).coalesce(1).write.mode("append").parquet(f"{self.root}/merged")
+        self.sizes.update(batches)
+        self.step += 1
+
+
+def in_groups(batches: dict[str, int], at_once: int) -> Iterator[dict[str, int]]:
+    """The batches in order, at most ``at_once`` together."""
+    items = list(batches.items())
+    for start in range(0, len(items), at_once):
+        yield dict(items[start:start + at_once])
 
 
 def batch_sizes(df: DataFrame, batch) -> dict[str, int]:
@@ -72,28 +73,30 @@ def batch_sizes(df: DataFrame, batch) -> dict[str, int]:
     return {str(row["batch"]): row["count"] for row in counts.collect()}
 
 
-# --- the registry, merged one change batch at a time ---------------------------------------
+# --- the registry, merged by change batches -------------------------------------------------
 
-def _pending_events(table: MergedTable, registry: DataFrame, changes: DataFrame):
-    """(batch, mark, its events) for the registry extract and then each change batch not merged yet."""
-    batches = {"extract": registry.count(), **batch_sizes(changes, F.col("batch_id"))}
-    for name, mark in table.pending(batches).items():
-        if name == "extract":
-            yield name, mark, registry_events(registry, changes.limit(0))
-        else:  # the filter reaches the scan of the change table
-            yield name, mark, registry_events(registry.limit(0), changes.where(F.col("batch_id") == int(name)))
+def pending_events(table: BatchTable, registry: DataFrame, changes: DataFrame, at_once: int = CHANGE_BATCHES_AT_ONCE):
+    """(batches, their events): first the registry extract, then the waiting change batches in order.
+
+    A regular run finds one new batch. Only a run with many to catch up on takes several together.
+    """
+    for extract in in_groups(table.pending({"extract": registry.count()}), 1):
+        yield extract, registry_events(registry, changes.limit(0))
+    for batches in in_groups(table.pending(batch_sizes(changes, F.col("batch_id"))), at_once):
+        delivered = changes.where(F.col("batch_id").isin([int(name) for name in batches]))  # reaches the scan
+        yield batches, registry_events(registry.limit(0), delivered)
 
 
 def merge_registry_batches(spark: SparkSession, registry: DataFrame, changes: DataFrame,
                            root: str) -> DataFrame:
     """Current registry kept by merging change batches in batch_id order.
 
-    The stored table holds the last event per NPI, deletes included, so a change that arrives
-    late never overwrites a newer record.
+    The stored table holds the last event per NPI and merge, deletes included, so a change that
+    arrives late never overwrites a newer record.
     """
-    table = MergedTable(spark, root)
-    for name, mark, events in _pending_events(table, registry, changes):
-        table.add(latest_events(events), {name: mark}, latest_events)
+    table = BatchTable(spark, root)
+    for batches, events in pending_events(table, registry, changes):
+        table.merge(latest_events(events), batches)
     return current_registry(latest_events(table.read()))
 
 
@@ -102,7 +105,7 @@ VERSION_COLUMNS = ["npi", "provider_name", "primary_specialty", "practice_name",
 
 
 def newest_history(stored: DataFrame) -> DataFrame:
-    """Each event once, and for each NPI the versions of the last commit that touched it."""
+    """Each event once, and for each NPI the versions of the last merge that touched it."""
     events = stored.where(F.col("part") == "event").dropDuplicates(["npi", "opened_by"])
     last = F.max("merged_in").over(Window.partitionBy("npi"))
     versions = (stored.where(F.col("part") == "version").withColumn("_last", last)
@@ -117,8 +120,8 @@ def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFr
     The stored table keeps events and versions. A batch adds its own events and the versions of the
     NPIs that it touches, derived from all their events, so late events land in the right place.
     """
-    table = MergedTable(spark, root)
-    for name, mark, events in _pending_events(table, registry, changes):
+    table = BatchTable(spark, root)
+    for batches, events in pending_events(table, registry, changes):
         stored = table.read()
         known = events
         if stored is not None:
@@ -128,8 +131,8 @@ def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFr
                      .unionByName(events).dropDuplicates(["npi", "opened_by"]))
         rows = (events.withColumn("part", F.lit("event"))
                 .unionByName(scd2_versions(known).withColumn("part", F.lit("version")), allowMissingColumns=True)
-                .withColumn("merged_in", F.lit(table.state["version"] + 1)))
-        table.add(rows, {name: mark}, newest_history)
+                .withColumn("merged_in", F.lit(table.step)))
+        table.merge(rows, batches)
     return newest_history(table.read()).where(F.col("part") == "version").select(*VERSION_COLUMNS)
 
 
@@ -138,23 +141,15 @@ def merge_scd2_batches(spark: SparkSession, registry: DataFrame, changes: DataFr
 LINK_KEY = ["provider_npi", "practice_site_id"]
 
 
-def fold_link_facts(facts: DataFrame) -> DataFrame:
-    """One row per link, record and patient, with its earliest and latest times."""
-    return facts.groupBy(*LINK_KEY, "record_id", "internal_patient_id").agg(
-        F.min("first_encounter_ts").alias("first_encounter_ts"),
-        F.max("last_encounter_ts").alias("last_encounter_ts"),
-        F.min("first_received_ts").alias("first_received_ts"),
-        F.max("last_received_ts").alias("last_received_ts"))
-
-
-def link_facts(encounters: DataFrame) -> DataFrame:
-    """What some encounters say about links, as :func:`fold_link_facts` stores it."""
-    return fold_link_facts(encounters.where(F.col("treating_provider_npi").isNotNull()).select(
+def link_facts(encounters: DataFrame, *keep: str) -> DataFrame:
+    """What some encounters say about links: a row per link, record and patient, with first and last times."""
+    facts = encounters.where(F.col("treating_provider_npi").isNotNull()).select(
         F.col("treating_provider_npi").alias("provider_npi"),
         site_id_of_struct("encounter_location_address").alias("practice_site_id"),
-        "record_id", "internal_patient_id",
-        F.col("encounter_ts").alias("first_encounter_ts"), F.col("encounter_ts").alias("last_encounter_ts"),
-        F.col("received_ts").alias("first_received_ts"), F.col("received_ts").alias("last_received_ts")))
+        "record_id", "internal_patient_id", "encounter_ts", "received_ts", *keep)
+    return facts.groupBy(*LINK_KEY, "record_id", "internal_patient_id", *keep).agg(
+        F.min("encounter_ts").alias("first_encounter_ts"), F.max("encounter_ts").alias("last_encounter_ts"),
+        F.min("received_ts").alias("first_received_ts"), F.max("received_ts").alias("last_received_ts"))
 
 
 def links_of_facts(facts: DataFrame) -> DataFrame:
@@ -171,19 +166,18 @@ def links_of_facts(facts: DataFrame) -> DataFrame:
 def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str) -> DataFrame:
     """The enriched link table, merged from encounters by UTC receipt day.
 
-    A run merges the days that are new or have grown since they were merged. A daily run thus
-    writes one day; a first run catches up on all days with one commit.
+    Each day is a partition, merged when it is new or has grown. A daily run thus writes one day; a
+    run with many days to catch up on takes a month's worth at a time.
     """
-    table = MergedTable(spark, root)
+    table = BatchTable(spark, root)
     day = utc_date("received_ts")
-    days = table.pending(batch_sizes(encounters, day))
-    if days:
+    for days in in_groups(table.pending(batch_sizes(encounters, day)), 31):
         # the time range reaches the scan; the list of days drops merged days in between
         start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (min(days), max(days)))
         received = F.col("received_ts")
         rows = encounters.where((received >= start) & (received < end + F.expr("INTERVAL 24 HOURS"))
                                 & day.cast("string").isin(list(days)))
-        table.add(link_facts(rows), days, fold_link_facts)
+        table.merge(link_facts(rows.withColumn("batch", day.cast("string")), "batch"), days)
     stored = table.read()
     return links_of_facts(link_facts(encounters.limit(0)) if stored is None else stored)
 
@@ -191,16 +185,16 @@ def merge_link_days(spark: SparkSession, encounters: DataFrame, root: str) -> Da
 # --- resumable ingest of delivered files -----------------------------------------------------
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Land each delivered file once; a rerun lands only the files that are not there yet.
+    """Land each delivered file once, by the date in its path; a rerun lands the files that are missing.
 
-    The landed table itself tells which files it holds, so no list of files passes through the
-    driver. A run that stops while writing leaves nothing visible, and its files land next time.
+    A file is a partition of the landed table, readable and unreadable lines together, and becomes
+    visible whole. So the table itself is the record of landed files, whenever a run stops.
     """
-    table = MergedTable(spark, root)
-    landed = table.read()
-    if landed is not None:
-        files = landed.select(F.col("file_name").alias("_landed")).distinct()
-        lines = lines.join(files, lines["file_name"].eqNullSafe(files["_landed"]), "left_anti")
-    if landed is None or not lines.isEmpty():
-        table.add(parse_lines(lines), {})
-    return table.read()
+    parsed = parse_lines(lines)
+    landed = read_stored(spark, root, parsed.schema)
+    files = landed.select(F.col("file_name").alias("landed")).distinct()
+    waiting = lines.join(files, F.col("file_name").eqNullSafe(F.col("landed")), "left_anti")
+    date = F.regexp_extract("file_name", "dt=([^/]*)", 1)
+    for row in waiting.select(date.alias("date")).distinct().orderBy("date").collect():  # a short row per day
+        replace_partitions(parse_lines(waiting.where(date.eqNullSafe(row["date"]))), root, "file_name")
+    return read_stored(spark, root, parsed.schema)

@@ -10,12 +10,11 @@ and rerunning replaces every table whole.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -73,44 +72,22 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return RunFolder(spark, root, run_id).read(table)
 
 
-# --- small commit records, on the same file system as the tables ---------------------------
+# --- tables that grow by partitions ----------------------------------------------------------
 
-def write_new_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Write a small JSON record that appears whole, or raise if one of that name exists.
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write a table's rows, replacing only the partitions that ``df`` has rows for.
 
-    Records go through the session's Hadoop file systems, like the tables that they describe.
+    Spark moves each partition into place whole, once all of them are written.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    conf = spark._jsc.hadoopConfiguration()
-    target = hadoop.Path(path)
-    files = target.getFileSystem(conf)
-    draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex[:8]}")
-    out = files.create(draft)
-    out.write(bytearray(json.dumps(record), "utf-8"))
-    out.close()
-    never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    never_replace[0] = hadoop.Options.Rename.NONE
-    try:
-        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(draft, target, never_replace)
-    except Py4JJavaError as error:
-        files.delete(draft, False)
-        if "FileAlreadyExists" in error.java_exception.getClass().getName():
-            raise FileExistsError(path) from error
-        raise
-
-
-def newest_record(spark: SparkSession, folder: str) -> dict | None:
-    """The JSON record with the greatest name in a folder; None if there is none."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return None
-    names = [n for n in (f.getPath().getName() for f in files.listStatus(path)) if not n.startswith(".")]
-    if not names:
-        return None
-    stream = files.open(hadoop.Path(path, max(names)))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with the given columns; empty before its first write."""
     try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -5,7 +5,7 @@ from provmesh.operators import publish as P
 from provmesh.operators import resolve as R
 from provmesh.operators.history import current_registry, latest_events, registry_events
 from provmesh.plans import gold_refresh as GR
-from provmesh.plans.incremental import MergedTable
+from provmesh.plans.incremental import BatchTable
 from provmesh.sources import observations as O
 from provmesh.sources import tables as T
 
@@ -27,7 +27,7 @@ def test_equals_the_view_built_at_once(spark, data_root, tmp_path):
     events = registry_events(registry, changes)
     batches = [("record_id % 3 = 0", "event_id % 2 = 0"), ("record_id % 3 > 0", "event_id % 5 = 0"),
                ("record_id % 2 = 0", "true")]  # the last batch repeats rows of both earlier ones
-    for seen, known in batches:
-        table = MergedTable(spark, str(tmp_path))  # opened anew, as after a stop
-        GR.apply_batch(table, {}, encounters.where(seen), events.where(known))
+    for step, (seen, known) in enumerate(batches):
+        table = BatchTable(spark, str(tmp_path))  # opened anew, as after a stop
+        GR.apply_batch(table, {str(step): 1}, encounters.where(seen), events.where(known))
     assert rows_of(GR.current_view(table)) == rows_of(_built_at_once(spark, folder, events))
