@@ -116,7 +116,7 @@ def anchor_windows(words: int) -> set[tuple[int, int]]:
         return max(s for s in SIZES if s <= max(n, 1))
 
     size = fitting(words)
-    lost = int(max(words - SHINGLE_WORDS + 1, 0) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + 1e-9)
+    lost = lost_words(words)
     edge = min(lost, SHINGLE_WORDS - 2)  # a change nearer to an end costs fewer shingles
     pieces = lost // (SHINGLE_WORDS - 1) + 1
     room = (words - 2 * edge) // pieces
@@ -160,6 +160,30 @@ def similarity(items: Items, item: int, passage: np.ndarray) -> float:
     return weight(a & b) / weight(a | b)
 
 
+def lost_words(words: int) -> int:
+    """Words that a passage may have more or fewer than an item of so many words, still being similar enough."""
+    return int(max(words - SHINGLE_WORDS + 1, 0) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + 1e-9)
+
+
+def best_stretch(items: Items, item: int, words: np.ndarray, begin: int, start: int, end: int,
+                 min_similarity: float) -> tuple[float, int]:
+    """Similarity and first word of the best passage about as long as an item and near ``begin``.
+
+    A word added or left out moves the passage's end, or its beginning if the item was found by a
+    window behind that word. Each is tried in turn, unless the passage is far from similar.
+    """
+    size, slack = len(items.words[item]), lost_words(len(items.words[item]))
+
+    def best(stretches):
+        return max((similarity(items, item, words[max(a, start):min(b, end)]), -max(a, start), b) for a, b in stretches)
+
+    value, first, to = best([(begin, begin + size)])
+    if min_similarity / 2 <= value < 1 and slack:
+        value, first, to = best([(begin, to + k) for k in range(-slack, slack + 1)])
+        value, first, to = best([(begin + k, to) for k in range(-slack, slack + 1)])
+    return value, -first
+
+
 def find(items: Items, words: np.ndarray, ends: np.ndarray, max_bits: int = MAX_BITS,
          min_similarity: float = MIN_SIMILARITY) -> dict[tuple[int, int], tuple[float, int]]:
     """Best match of each (text, item): similarity and the passage's first word in the text."""
@@ -184,8 +208,7 @@ def find(items: Items, words: np.ndarray, ends: np.ndarray, max_bits: int = MAX_
                     seen.update(zip((inside - offset[anchor]).tolist(), inside.tolist(), item[anchor].tolist()))
     for begin, inside, k in seen:
         text = int(np.searchsorted(ends, inside, side="right"))
-        begin = max(begin, int(starts[text]))
-        value = similarity(items, k, words[begin:min(begin + len(items.words[k]), int(ends[text]))])
+        value, begin = best_stretch(items, k, words, begin, int(starts[text]), int(ends[text]), min_similarity)
         first = begin - int(starts[text])
         known_value, known_first = best.get((text, k), (min_similarity, np.inf))
         if (value, -first) > (known_value, -known_first):

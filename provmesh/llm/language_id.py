@@ -20,8 +20,10 @@ from pyspark.sql.window import Window
 
 from provmesh.llm.common import each_text
 
-DOCS_PER_LANGUAGE = 80
-CHARS_PER_DOCUMENT = 400
+DOCS_PER_LANGUAGE = 80  # most labelled texts that a language is learned from
+CHARS_PER_LANGUAGE = 40_000  # no further text is added from here on
+LONG = 4_000  # longer texts are only used where shorter ones are too few
+LONGEST = 100_000  # longer texts are never used to learn
 SYMBOLS = 64  # 0: unknown letter, 1: anything between words, then the most frequent letters
 PIECE = 512  # texts are parsed in pieces of so many symbols, side by side
 CHARS_AT_ONCE = 1 << 19
@@ -144,19 +146,21 @@ def learn(samples: dict[str, str]) -> Languages:
     return known
 
 
-def train(docs: DataFrame, docs_each: int = DOCS_PER_LANGUAGE, chars_each: int = CHARS_PER_DOCUMENT) -> Languages:
-    """Learn from at most ``docs_each`` documents per language, ``chars_each`` characters of each.
+def train(docs: DataFrame, docs_each: int = DOCS_PER_LANGUAGE, chars_each: int = CHARS_PER_LANGUAGE) -> Languages:
+    """Learn from whole labelled texts: per language at most ``docs_each``, until they have ``chars_each`` characters.
 
-    Documents are chosen by the hash of their id among those with a language and a text.
+    Texts are chosen by their hash among the different ones of a language.
     """
-    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
-    chosen = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
+    known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "lang", "doc_id", "text", F.xxhash64("text").alias("hash"), F.length("text").alias("chars"))
+    order = Window.partitionBy("lang").orderBy(F.col("chars") > LONG, "hash")
+    before = F.coalesce(F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = (known.where(F.col("chars").between(1, LONGEST)).groupBy("lang", "hash", "chars").agg(F.min("doc_id").alias("doc_id"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_each)
-              .select("lang", "doc_id"))
-    rows = (docs.where("text IS NOT NULL").join(F.broadcast(chosen), ["lang", "doc_id"])
-            .select("lang", "doc_id", F.substring("text", 1, chars_each).alias("text")).collect())
+              .withColumn("before", before).where(F.col("before") < chars_each).select("lang", "doc_id", "hash"))
+    rows = known.join(F.broadcast(chosen), ["lang", "doc_id", "hash"]).select("lang", "hash", "text").distinct().collect()
     samples: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
+    for r in sorted(rows):
         samples.setdefault(r["lang"], []).append(r["text"])
     return learn({k: "\n".join(v) for k, v in samples.items()})
 

@@ -7,85 +7,97 @@ pages, also when each has a few words changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provmesh.llm.common import stage
 
 MAX_SHARE = 0.01
 MIN_PAGES = 3
-SKETCH = 32  # word triples that stand for a page
-OWN = 1 / 8  # a page with a smaller share of triples of its own is a copy
+SHARES = 16  # parts of a site whose pages are handled apart from each other
 
 
-def _line_keys(text: str):
+def _line_keys(text: Column) -> Column:
     """64-bit hashes of a text's lines without outer white space; blank lines have none."""
-    return F.transform(F.split(F.col(text), "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def _sketch(text: str):
-    """The least hashes of the text's word triples; similar texts have most of them in common."""
-    words = F.split(F.trim(F.col(text)), r"\s+")
-    triples = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"),
-                                       F.slice(words, 3, F.size(words)).alias("c")),
-                          lambda t: F.xxhash64(t["a"], t["b"], t["c"]))
-    return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH)
+def _parts(line: Column) -> Column:
+    """Hashes of a line's clauses, or of its halves if it has one clause. A changed word alters one of them."""
+    clauses = F.split(line, r"(?<=[.,;:!?])\s+")
+    words = F.split(line, r"\s+")
+    half = (F.size(words) / 2).cast("int")
+    halves = F.array(F.slice(words, F.lit(1), half), F.slice(words, half + 1, F.size(words)))
+    return F.when((F.size(clauses) > 1) | (F.size(words) < 6), F.transform(clauses, lambda part: F.xxhash64(part))).otherwise(
+        F.transform(halves, lambda part: F.xxhash64(F.array_join(part, " "))))
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of lines on more than ``max_share`` of its pages.
 
-    Pages with the same text count once, and so do near copies, so that copies of a document
-    don't make frames of its lines. Near copies are pages with hardly a word triple that isn't
-    common on the site; they are told apart by their first common one. A line on fewer than
-    ``min_pages`` pages is never boilerplate. Each page adds to the counts of its lines before
-    anything meets per site. A site has at most (lines per page / ``max_share``) such lines,
-    whatever its number of pages.
+    Pages with the same text count once. Lines and parts of lines that are frequent on the site are
+    found first; what is left of a page decides whether it is a page of its own. Pages are grouped by
+    a line out of the rarest frequent ones that they have. A group in which most pages have nothing
+    of their own are copies of one document, and counts as one page. A line on fewer than
+    ``min_pages`` pages is never boilerplate. A site has at most (lines per page / ``max_share``)
+    such lines, whatever its number of pages.
     """
+    lines = F.filter(F.transform(F.split(F.col(text), "\n"), lambda line: F.trim(line)), lambda line: line != "")
     pages = stage(docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
                   .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                          F.array_distinct(F.array_compact(_line_keys(text))).alias("lines"),
-                          _sketch(text).alias("sketch")).distinct(), "page-lines")
+                          F.transform(lines, lambda line: F.struct(
+                              F.xxhash64(line).alias("key"), _parts(line).alias("parts"))).alias("lines"))
+                  .dropDuplicates(["site", "page"]), "page-lines")
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
 
-    def common(column: str, share: float, least: int) -> DataFrame:
-        counts = (pages.select("site", F.explode(column).alias("key")).groupBy("site", "key")
-                  .agg(F.count(F.lit(1)).alias("on_pages")).where(F.col("on_pages") >= least))
-        return (counts.join(totals, "site").where(F.col("on_pages") > share * F.col("pages"))
-                .groupBy("site").agg(F.collect_list("key").alias(f"common_{column}")))
-
-    # Copies lose some triples to their changes, so half the share makes a triple common.
-    known = common("lines", max_share, min_pages).join(common("sketch", max_share / 2, 2), "site", "left")
-    shared = F.coalesce(F.array_intersect("sketch", "common_sketch"), F.array().cast("array<long>"))
-    copy = F.size("sketch") - F.size("shared") < OWN * F.size("sketch")
-    different = (pages.join(known, "site").withColumn("shared", shared)
-                 .select("site", F.when(copy, F.get("shared", F.lit(0))).otherwise(F.col("page")).alias("page"),
-                         F.explode(F.array_intersect("lines", "common_lines")).alias("line")).distinct())
-    return (different.groupBy("site", "line").agg(F.count(F.lit(1)).alias("on_pages"))
-            .where(F.col("on_pages") >= min_pages).join(totals, "site")
-            .where(F.col("on_pages") > max_share * F.col("pages"))
+    def frequent(keys: Column) -> DataFrame:
+        counts = (pages.select("site", F.explode(F.array_distinct(keys)).alias("key")).groupBy("site", "key")
+                  .agg(F.count(F.lit(1)).alias("on_pages")).where(F.col("on_pages") >= min_pages))
+        return counts.join(totals, "site").where(F.col("on_pages") > max_share * F.col("pages"))
+
+    line_keys, part_keys = F.col("lines.key"), F.flatten("lines.parts")
+    # A line that is frequent is looked up as a whole, so its parts are only needed on sites with such lines.
+    known = (frequent(line_keys).groupBy("site").agg(F.collect_list(F.struct("on_pages", "key")).alias("common"))
+             .join(frequent(part_keys).groupBy("site").agg(F.collect_list("key").alias("common_parts")), "site", "left")
+             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    here = F.filter("common", lambda c: F.array_contains(F.col("keys"), c["key"]))
+    rare = F.filter("here", lambda c: c["on_pages"] <= 2 * F.array_min("here")["on_pages"])
+    other = F.filter("lines", lambda line: ~F.array_contains(F.col("here.key"), line["key"]))
+    own = F.exists("other", lambda line: 2 * F.size(F.array_except(line["parts"], F.coalesce(
+        "common_parts", F.array().cast("array<long>")))) > F.size(F.array_distinct(line["parts"])))
+    seen = (pages.withColumns({"share": F.pmod("page", F.lit(SHARES)).cast("int"), "keys": line_keys})
+            .join(known, ["site", "share"]).withColumn("here", here).where(F.size("here") > 0)
+            .withColumn("other", other)
+            .select("site", F.array_min(F.transform(rare, lambda c: c["key"])).alias("group"), own.alias("own"),
+                    F.explode("here.key").alias("line")))
+    groups = seen.groupBy("site", "line", "group").agg(F.count(F.lit(1)).alias("pages_in"), F.count_if("own").alias("own"))
+    different = F.when(2 * F.col("own") > F.col("pages_in"), F.col("pages_in")).otherwise(1)
+    return (groups.groupBy("site", "line").agg(F.sum(different).alias("on_pages")).where(F.col("on_pages") >= min_pages)
+            .join(totals, "site").where(F.col("on_pages") > max_share * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("frame")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
-                     max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
+                     min_pages: int = MIN_PAGES, count_as: str | None = "dropped_lines") -> DataFrame:
     """The documents without their site's boilerplate lines, and ``dropped_lines``, their number.
 
     All other lines, blank ones too, stay as they are and in order. A document that has nothing
     but boilerplate keeps it, so no document is emptied. Missing texts stay missing, and
-    documents without a site stay whole. Other columns and repeated rows are kept.
+    documents without a site stay whole. Other columns and repeated rows are kept; ``count_as``
+    names the new column, which replaces one of that name, or is None for none.
     """
-    frames = stage(boilerplate_lines(docs, site, text, max_share, min_pages), "boilerplate").select(
-        F.col("site").alias("_site"), F.col("frame").alias("_frame"))
-    lines = F.arrays_zip(F.split(F.col(text), "\n").alias("line"), _line_keys(text).alias("key"))
-    framed = F.col("_frame").isNotNull() & F.col(text).isNotNull()
-    marked = (docs.join(frames, F.col(site) == F.col("_site"), "left")
-              .withColumn("_kept", F.when(framed, F.filter(lines, lambda x: x["key"].isNull() | ~F.array_contains(
-                  F.col("_frame"), x["key"])))))
-    changed = F.coalesce(F.exists("_kept", lambda x: x["key"].isNotNull()), F.lit(False))
-    dropped = F.when(changed, F.size(F.split(F.col(text), "\n")) - F.size("_kept")).otherwise(0)
-    return marked.select(
-        *[F.when(changed, F.array_join(F.col("_kept.line"), "\n")).otherwise(F.col(text)).alias(c) if c == text
-          else F.col(f"`{c}`") for c in docs.columns],
-        dropped.alias("dropped_lines"))
+    frames = stage(boilerplate_lines(docs, site, text, max_share, min_pages), "boilerplate").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(site).alias("site"),
+                       F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(SHARES)).cast("int").alias("share"))
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), _line_keys(F.col("text")).alias("key"))
+    kept = F.filter(lines, lambda x: x["key"].isNull() | ~F.array_contains("frame", x["key"]))
+    marked = rows.join(frames, ["site", "share"], "left").withColumn(
+        "kept", F.when(F.col("frame").isNotNull() & F.col("text").isNotNull(), kept))
+    changed = F.coalesce(F.exists("kept", lambda x: x["key"].isNotNull()), F.lit(False))
+    out = {c: F.col("row").getField(c) for c in docs.columns}
+    out[text] = F.when(changed, F.array_join(F.col("kept.line"), "\n")).otherwise(F.col("text"))
+    if count_as:
+        out[count_as] = F.when(changed, F.size(F.split("text", "\n")) - F.size("kept")).otherwise(0)
+    return marked.select(*[value.alias(name) for name, value in out.items()])

@@ -26,8 +26,8 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 CACHED_WORDS = 500_000
 
-# A token never spans a letter followed by a sign, so a space may be put between them.
-SIGN_AFTER_LETTER = re.compile(r"(?<=[a-z])[^\w\s]")
+# A token never spans a letter followed by one of these signs, so a space may be put between them.
+SIGN_AFTER_LETTER = re.compile(r"(?<=[a-z])[!-/:-@\[-^`{-~]")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = PIECES + ", sequence_id long, offset long"

@@ -19,6 +19,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 24
+MIN_REST = 6  # characters that are reported beside a known secret
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
 # Bits per character from which a window looks random, by the characters of the candidate.
 MIN_ENTROPY = [(re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z0-9]+"), 3.9), (re.compile(r".+"), 4.0)]
@@ -57,28 +58,42 @@ def random_part(string: str, threshold: float, window: int = WINDOW) -> tuple[in
     return None if first is None else (first, last)
 
 
-def random_strings(text: str) -> list[tuple[int, int, str]]:
-    """Spans of random-looking strings with letters and digits that are not on the allow-list."""
+def _random_span(string: str) -> tuple[int, int] | None:
+    """The random-looking part of a string with letters and digits, unless it is on the allow-list."""
+    if not any(map(str.isdigit, string)) or not any(map(str.isalpha, string)) or ALLOWED.search(string):
+        return None
+    return random_part(string, next(t for form, t in MIN_ENTROPY if form.fullmatch(string)))
+
+
+def random_strings(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Spans of random-looking strings outside the known secrets.
+
+    What a known secret leaves of a longer string is judged by itself. A rest too short for that, but
+    with at least MIN_REST characters, counts if the whole string looks random.
+    """
     found = []
     for m in CANDIDATE.finditer(text):
-        s = m[0]
-        if s.isalpha() or not any(map(str.isdigit, s)) or not any(map(str.isalpha, s)) or ALLOWED.search(s):
+        inside = [s for s in known if s[0] < m.end() and m.start() < s[1]]
+        whole = _random_span(m[0])
+        if not inside:
+            found += [(m.start() + whole[0], m.start() + whole[1], "entropy")] if whole else []
             continue
-        part = random_part(s, next(t for form, t in MIN_ENTROPY if form.fullmatch(s)))
-        if part:
-            found.append((m.start() + part[0], m.start() + part[1], "entropy"))
+        at = m.start()
+        for a, b, _ in [*inside, (m.end(), m.end(), "")]:
+            part = _random_span(text[at:a]) if a - at >= WINDOW else None
+            if part:
+                found.append((at + part[0], at + part[1], "entropy"))
+            elif whole and MIN_REST <= a - at < WINDOW:
+                found.append((at, a, "entropy"))
+            at = max(at, b)
     return found
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Secrets in a known form, and all secrets, each by start and kind.
-
-    A random string that overlaps a known form is not reported again.
-    """
+    """Secrets in a known form, and all secrets, each by start and kind."""
     order = lambda s: (s[0], KINDS.index(s[2]))
     known = sorted(known_secrets(text), key=order)
-    more = [r for r in random_strings(text) if not any(a < r[1] and r[0] < b for a, b, _ in known)]
-    return known, sorted(known + more, key=order)
+    return known, sorted(known + random_strings(text, known), key=order)
 
 
 def _listed(spans: list[tuple[int, int, str]]) -> str:

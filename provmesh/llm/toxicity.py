@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from provmesh.llm.common import each_text, stage
 
 MAX_LABELLED = 20_000  # most labelled documents that the lexicon and the classifier are fitted on
-MAX_TERMS = 64
+MAX_TERMS = 100  # each finds one in a hundred of the toxic documents that the others miss
 LEXICON_VOTERS = 10
 STEMS = (4, 6)  # word beginnings of these lengths may be terms; "$" marks the end of a word
 WORD = re.compile(r"[^\W\d_]+")
@@ -55,20 +55,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled))
     seen = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
                  .select("toxic", _arrays(lambda t: sorted(stems(t)), "string")("text").alias("terms")), "terms")
-    least = max(3, seen.where("toxic = 1").count() // 100)
+    least = max(3, -(-seen.where("toxic = 1").count() // 100))
     counts = (seen.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
-              .where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("all")))
-              .orderBy(F.desc("bad"), F.length("term"), "term").limit(4 * MAX_TERMS).collect())
-    known = F.array(*[F.lit(r["term"]) for r in counts] or [F.lit("")])
-    open_docs = [set(r[0]) for r in seen.where("toxic = 1").select(F.array_intersect("terms", known)).collect()]
+              .where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("all"))))
+    held = (seen.where("toxic = 1").select(F.monotonically_increasing_id().alias("doc"), F.explode("terms").alias("term"))
+            .join(F.broadcast(counts), "term").groupBy("doc").agg(F.collect_list("term").alias("terms")))
+    open_docs = [set(r["terms"]) for r in held.collect()]
     terms: list[str] = []
-    for r in counts:
+    for r in counts.orderBy(F.desc("bad"), F.length("term"), "term").collect():
         rest = [d for d in open_docs if r["term"] not in d]
         if len(open_docs) - len(rest) >= least:
             terms.append(r["term"])
             open_docs = rest
-    return terms[:MAX_TERMS]
+    return terms
 
 
 def hits(text: str, terms: dict[str, int]) -> list[int]:

@@ -149,6 +149,20 @@ def test_every_changed_passage_of_enough_similarity_is_found():
     assert checked > 80
 
 
+def test_passages_with_added_or_left_out_words_are_found():
+    for n in (44, 46, 48, 90, 150):
+        item = words(f"item {n}", n)
+        items = decontamination.prepare([n], [" ".join(item)])
+        for at in (n // 4, n // 2, n - 9):
+            for passage in (item[:at] + ["other"] + item[at:], item[:at] + item[at + 1:]):
+                around = words("around", 30)
+                text = " ".join(around + passage + around).encode()
+                hashes, ends = decontamination.word_hashes(np.frombuffer(text, "u1"), np.array([len(text)]))
+                whole = decontamination.similarity(items, 0, hashes[30:30 + len(passage)])
+                if whole >= decontamination.MIN_SIMILARITY:
+                    assert decontamination.find(items, hashes, ends)[0, 0] == (whole, 30), (n, at, len(passage))
+
+
 def test_boilerplate_lines_go_per_site(spark):
     texts = [(i, f"All rights reserved\nown line {i}\n\n  All rights reserved ") for i in range(10)]
     texts += [(20 + i, "copied\ndocument") for i in range(5)] + [(30, "All rights reserved"), (31, None), (32, "")]
@@ -164,6 +178,16 @@ def test_boilerplate_lines_go_per_site(spark):
     assert line_dedup.drop_boilerplate(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("own", [1, 6, 10])
+def test_pages_of_little_but_menu_lose_it(spark, own):
+    menu = [" ".join(words(f"menu {k}", 3)) for k in range(40)]
+    texts = [(i, "\n".join([*menu, " ".join([f"w{i}", *words(i, own - 1)])])) for i in range(400)]
+    docs = table(spark, texts).withColumnRenamed("score", "_site").withColumnRenamed("fingerprint", "frame")
+    rows = line_dedup.drop_boilerplate(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: t.rsplit("\n", 1)[1] for i, t in texts}
+    assert rows[0]["frame"] == "x" and rows[0]["_site"] == 0.5
+
+
 def test_lines_on_a_small_share_of_a_large_site_are_boilerplate(spark):
     texts = [(i, " ".join(words(i, 30)) + ("\nAll rights reserved" if i < 10 else "")) for i in range(400)]
     rows = {r["doc_id"]: r for r in line_dedup.drop_boilerplate(table(spark, texts)).collect()}
