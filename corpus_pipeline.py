@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that a source repeats on many of its documents."""
-    return line_dedup.drop_boilerplate(docs).select(docs.columns)
+    return line_dedup.drop_boilerplate(docs, count_as=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
