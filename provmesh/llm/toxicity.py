@@ -59,7 +59,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     counts = (seen.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
               .where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("all"))))
-    held = (seen.where("toxic = 1").select(F.monotonically_increasing_id().alias("doc"), F.explode("terms").alias("term"))
+    held = (seen.where("toxic = 1").withColumn("doc", F.monotonically_increasing_id()).select("doc", F.explode("terms").alias("term"))
             .join(F.broadcast(counts), "term").groupBy("doc").agg(F.collect_list("term").alias("terms")))
     open_docs = [set(r["terms"]) for r in held.collect()]
     terms: list[str] = []
