@@ -57,8 +57,16 @@ STD_FIELDS = {"practice_line1": "std_line1", "practice_line2": "std_line2",
 
 
 def standardized_view(registry: DataFrame, encounters: DataFrame, abbreviations: Column) -> DataFrame:
-    """The provider-site view with valid NPIs, standard addresses and address fallback.
+    """The provider-site view with valid NPIs, standard addresses and address fallback."""
+    return standardized_tables(registry, encounters, abbreviations)["view"]
 
+
+def standardized_tables(registry: DataFrame, encounters: DataFrame, abbreviations: Column,
+                        registry_order: tuple[str, str] = ("row_id", "CAST(NULL AS TIMESTAMP)"),
+                        encounter_order: tuple[str, str] = ("record_id", "received_ts")) -> dict[str, DataFrame]:
+    """``providers``, ``sites`` and ``view``: valid NPIs, standard addresses and address fallback.
+
+    Registry rows are observed before encounters, and each by two expressions that tell its rows apart.
     Registry rows need a valid NPI; encounter NPIs that fail become NULL and such
     encounters are attributed by a unique registry provider at their standard site.
     Providers, sites and links are each one aggregation; the fallback joins encounters to
@@ -68,23 +76,20 @@ def standardized_view(registry: DataFrame, encounters: DataFrame, abbreviations:
            .withColumn("npi", trimmed_valid_npi(F.col("npi")))
            .where(F.col("npi").isNotNull())
            .select(F.lit(0).alias("src_rank"),
-                   F.struct(F.lit(0).alias("rank"), F.col("row_id").alias("k0"),
-                            F.lit(None).cast("timestamp").alias("k1")).alias("obs_order"),
+                   F.struct(F.lit(0).alias("rank"), F.expr(registry_order[0]).alias("k0"),
+                            F.expr(registry_order[1]).alias("k1")).alias("obs_order"),
                    "npi", "provider_name", F.col("primary_specialty").alias("specialty"),
                    F.col("practice_name").alias("site_name"),
-                   F.col("std_site_id").alias("practice_site_id"), *STD_FIELDS.values(),
-                   F.lit(None).cast("long").alias("record_id"),
-                   F.lit(None).cast("timestamp").alias("received_ts")))
+                   F.col("std_site_id").alias("practice_site_id"), *STD_FIELDS.values()))
     enc = (with_standard_address(encounters, "encounter_location_address", abbreviations)
            .select(F.lit(1).alias("src_rank"),
-                   F.struct(F.lit(1).alias("rank"), F.col("record_id").alias("k0"),
-                            F.col("received_ts").alias("k1")).alias("obs_order"),
+                   F.struct(F.lit(1).alias("rank"), F.expr(encounter_order[0]).alias("k0"),
+                            F.expr(encounter_order[1]).alias("k1")).alias("obs_order"),
                    trimmed_valid_npi(F.col("treating_provider_npi")).alias("npi"),
                    F.col("treating_provider_name").alias("provider_name"),
                    F.lit(None).cast("string").alias("specialty"),
                    F.col("encounter_location_name").alias("site_name"),
-                   F.col("std_site_id").alias("practice_site_id"), *STD_FIELDS.values(),
-                   "record_id", "received_ts"))
+                   F.col("std_site_id").alias("practice_site_id"), *STD_FIELDS.values()))
     # Standardisation (regex and dictionary work on every row) feeds four aggregations;
     # it is computed once and kept in the reliable checkpoint folder.
     obs = reliable_checkpoint(reg.unionByName(enc))
@@ -102,15 +107,17 @@ def standardized_view(registry: DataFrame, encounters: DataFrame, abbreviations:
                   *[first_non_null(F.col(src), order).alias(out) for out, src in STD_FIELDS.items()]))
 
     enc_rows = (obs.where(~is_reg)
-                .select("record_id", "received_ts", "npi", "practice_site_id").distinct())
+                .select(order["k0"].alias("record_id"), order["k1"].alias("received_ts"), "npi", "practice_site_id")
+                .distinct())
     matched = address_fallback(enc_rows, registry_site_candidates(obs.where(is_reg)))
     links = (matched.where(F.col("match_method").isin("npi", "address"))
              .groupBy(F.col("matched_npi").alias("provider_npi"), "practice_site_id")
              .agg(F.max("match_method").alias("link_method")))  # "npi" sorts after "address"
-    return (links.join(providers, "provider_npi", "left").join(sites, "practice_site_id", "left")
+    view = (links.join(providers, "provider_npi", "left").join(sites, "practice_site_id", "left")
             .select("provider_npi", "canonical_provider_name", "primary_specialty",
                     "practice_site_id", "canonical_practice_name", *STD_FIELDS.keys(),
                     "link_method"))
+    return {"providers": providers, "sites": sites, "view": view}
 
 
 

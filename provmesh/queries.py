@@ -9,6 +9,7 @@ under the folder that the session setting ``provmesh.output.root`` names.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets as _secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,22 @@ from provmesh.functions.address import (normalized_fields, site_id_of_struct, sq
 from provmesh.operators import activity as A
 from provmesh.operators import approx as AP
 from provmesh.operators import attribution as AT
+from provmesh.operators import directory as DI
 from provmesh.operators import history as H
 from provmesh.operators import lineage as LN
 from provmesh.operators import links as L
 from provmesh.operators import matching as M
 from provmesh.operators import networks as NW
+from provmesh.operators import patients as PT
 from provmesh.operators import publish as P
 from provmesh.operators import quality as QA
 from provmesh.operators import referrals as RE
 from provmesh.operators import resolve as R
+from provmesh.operators import similar_names as SN
 from provmesh.operators import site_pairs as SP
+from provmesh.operators import site_volume as SVOL
 from provmesh.operators import standardize as ST
+from provmesh.operators import stays as SY
 from provmesh.operators import survivorship as SV
 from provmesh.plans import gold as PG
 from provmesh.plans import gold_refresh as GR
@@ -502,6 +508,57 @@ def site_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       ST.abbreviation_map(T.street_words(spark, data_dir))))
 
 
+def provider_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that seem to be at two sites at once."""
+    stays = SE.reliable_checkpoint(SY.stays(SY.standard_visits(
+        T.encounters(spark, data_dir), ST.abbreviation_map(T.street_words(spark, data_dir)))))
+    return SY.overlapping_stays(stays, site_merge_candidates(spark, data_dir))
+
+
+def stale_registry_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that lately saw patients only at sites that the registry doesn't list for them."""
+    current = H.current_registry(H.latest_events(_events(spark, data_dir)))
+    return DI.stale_addresses(T.registry(spark, data_dir), current, T.encounters(spark, data_dir),
+                              ST.abbreviation_map(T.street_words(spark, data_dir)),
+                              _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc))
+
+
+def similar_provider_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of NPIs with similar names anywhere in the registry."""
+    return SN.similar_provider_names(T.registry(spark, data_dir))
+
+
+PERIODS = [(_dt.date(2023, 2, 14), _dt.date(2023, 2, 20)), (_dt.date(2023, 12, 1), _dt.date(2024, 1, 31)),
+           (_dt.date(2024, 1, 1), _dt.date(2024, 12, 31))]
+
+
+def distinct_patients_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per provider in some periods, from stored daily summaries."""
+    table = PT.add_daily_patients(spark, T.encounters(spark, data_dir), SE.job_root(spark, "daily_patients"))
+    return PT.patients_in_periods(table.read(), PERIODS)
+
+
+def care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of specialties that many patients pass through."""
+    return PT.care_pathways(T.encounters(spark, data_dir), T.registry(spark, data_dir))
+
+
+def deidentified_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters in which patients can be followed but not recognised.
+
+    The session setting ``provmesh.patient.secret`` keeps tokens equal from run to run. Without it,
+    every run draws a secret of its own.
+    """
+    secret = spark.conf.get("provmesh.patient.secret", None) or _secrets.token_hex(32)
+    return PT.deidentified_encounters(T.encounters(spark, data_dir), ST.abbreviation_map(T.street_words(spark, data_dir)), secret)
+
+
+def site_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a site's number of encounters rose or fell lastingly."""
+    visits = SY.standard_visits(T.encounters(spark, data_dir), ST.abbreviation_map(T.street_words(spark, data_dir)))
+    return SVOL.site_volume_shifts(visits, _dt.date(2023, 1, 2), _dt.date(2024, 12, 23))
+
+
 def shared_patient_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered provider pairs with the number of patients the second saw soon after the first."""
     return RE.shared_patient_network(T.encounters(spark, data_dir))
