@@ -22,17 +22,25 @@ EVENT_ORDER = ["event_ts", "event_rank", "event_id"]
 
 def registry_events(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """Both tables as one event stream: npi, is_delete, attributes, time and order keys."""
-    reg = registry.select("npi", F.lit(False).alias("is_delete"), *ATTRIBUTES,
-                          F.col("updated_ts").alias("event_ts"), F.lit(0).alias("event_rank"),
-                          F.col("row_id").alias("event_id"),
-                          F.lit(None).cast("bigint").alias("change_id"),
-                          F.concat(F.lit("registry:"), F.col("row_id").cast("string")).alias("opened_by"))
+    return extract_events(registry).unionByName(change_events(changes))
+
+
+def extract_events(registry: DataFrame) -> DataFrame:
+    """The registry extract as upserts."""
+    return registry.select("npi", F.lit(False).alias("is_delete"), *ATTRIBUTES,
+                           F.col("updated_ts").alias("event_ts"), F.lit(0).alias("event_rank"),
+                           F.col("row_id").alias("event_id"),
+                           F.lit(None).cast("bigint").alias("change_id"),
+                           F.concat(F.lit("registry:"), F.col("row_id").cast("string")).alias("opened_by"))
+
+
+def change_events(changes: DataFrame) -> DataFrame:
+    """Change rows as upserts and deletes."""
     kind = F.upper(F.btrim(F.col("change_type"), F.lit(STRIP_CHARS)))
-    chg = changes.select("npi", (kind == "DELETE").alias("is_delete"), *ATTRIBUTES,
-                         F.col("changed_ts").alias("event_ts"), F.lit(1).alias("event_rank"),
-                         F.col("change_id").alias("event_id"), "change_id",
-                         F.concat(F.lit("change:"), F.col("change_id").cast("string")).alias("opened_by"))
-    return reg.unionByName(chg)
+    return changes.select("npi", (kind == "DELETE").alias("is_delete"), *ATTRIBUTES,
+                          F.col("changed_ts").alias("event_ts"), F.lit(1).alias("event_rank"),
+                          F.col("change_id").alias("event_id"), "change_id",
+                          F.concat(F.lit("change:"), F.col("change_id").cast("string")).alias("opened_by"))
 
 
 def _order_key():

@@ -559,6 +559,21 @@ def site_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SVOL.site_volume_shifts(visits, _dt.date(2023, 1, 2), _dt.date(2024, 12, 23))
 
 
+def referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each provider is among those that share patients."""
+    return RE.referral_rank(shared_patient_network(spark, data_dir))
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published view after the newest files of each feed were taken back out of all tables."""
+    lines = T.feed_lines(spark, data_dir)
+    root = SE.job_root(spark, "withdraw_deliveries")
+    RF.end_to_end(spark, lines, root)
+    files = lines.select("feed", "file_name", F.regexp_extract("file_name", "dt=([^/]*)", 1).alias("date")).distinct()
+    newest = files.groupBy("feed").agg(F.max("date").alias("date"))
+    return RF.withdraw_deliveries(spark, files.join(newest, ["feed", "date"]), root)
+
+
 def shared_patient_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered provider pairs with the number of patients the second saw soon after the first."""
     return RE.shared_patient_network(T.encounters(spark, data_dir))

@@ -3,13 +3,18 @@
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from provmesh.operators.publish import GOLD_VIEW_SQL
+from provmesh.plans import refresh as RF
+from provmesh.plans.gold import GOLD_TABLES
+from provmesh.plans.ingest import BRONZE_TABLES, QUARANTINE_TABLE
 from provmesh.plans.refresh import end_to_end
+from provmesh.plans.silver import SILVER_TABLES
 from provmesh.sources import tables as T
 from provmesh.sources.storage import RunFolder, latest_committed_run, read_published
 
-from oracle import assert_same
+from oracle import assert_same, rows_of
 
 
 def test_end_to_end_view_and_rerun(spark, sf_mid):
@@ -43,3 +48,17 @@ def test_end_to_end_view_and_rerun(spark, sf_mid):
         a = RunFolder(spark, root, first_run).read(table)
         b = read_published(spark, root, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf_small, tmp_path):
+    lines = T.feed_lines(spark, sf_small)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    gone = [[names[0]], [names[-1], "never delivered"], [names[0]]]
+    RF.end_to_end(spark, lines, str(tmp_path / "all"))
+    for files in gone:
+        RF.withdraw_deliveries(spark, spark.createDataFrame([(f,) for f in files], "file_name string"), str(tmp_path / "all"))
+    RF.end_to_end(spark, lines.where(~F.col("file_name").isin(names[0], names[-1])), str(tmp_path / "rest"))
+    for table in [*BRONZE_TABLES.values(), QUARANTINE_TABLE, *SILVER_TABLES, *GOLD_TABLES]:
+        left, want = (read_published(spark, str(tmp_path / root), table) for root in ("all", "rest"))
+        assert rows_of(left.select(want.columns)) == rows_of(want), table
+    assert read_published(spark, str(tmp_path / "all"), RF.WITHDRAWN).count() == 3
