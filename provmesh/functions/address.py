@@ -94,16 +94,21 @@ def collapse_whitespace(c) -> Column:
     return F.upper(F.btrim(spaced, F.lit(" ")))
 
 
+def word_bucket(word: Column, count: Column) -> Column:
+    """Which of ``count`` buckets of a word list holds ``word``."""
+    return F.pmod(F.hash(word), count)
+
+
 def abbreviate_words(c, abbreviations: Column) -> Column:
-    """Replace whole words found in ``abbreviations`` (a map column) by their short form.
+    """Replace whole words found in ``abbreviations`` by their short form.
 
-    A word matches after removing one trailing '.'; words not in the map stay unchanged.
+    ``abbreviations`` is an array of maps, one for each :func:`word_bucket`. A word matches after
+    removing one trailing '.'; words not in the list stay unchanged.
     """
-    words = F.split(_as_col(c), " ")
-    return F.array_join(
-        F.transform(words, lambda w: F.coalesce(
-            F.try_element_at(abbreviations, F.regexp_replace(w, "[.]\\z", "")), w)),
-        " ")
+    def short(word: Column) -> Column:
+        plain = F.regexp_replace(word, "[.]\\z", "")
+        return F.try_element_at(F.get(abbreviations, word_bucket(plain, F.size(abbreviations))), plain)
+    return F.array_join(F.transform(F.split(_as_col(c), " "), lambda w: F.coalesce(short(w), w)), " ")
 
 
 def standard_postal(c) -> Column:

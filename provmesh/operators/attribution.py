@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from provmesh.functions.address import (EMPTY_SITE_ID, STRIP_CHARS, sql_chars, sql_standardized_fields,
                                         standardized_fields)
-from provmesh.functions.names import sql_word_set, word_set
+from provmesh.functions.names import sql_telling_words, telling_words
 from provmesh.functions.npi import npi_format_ok, npi_luhn_ok, sql_npi_format_ok, sql_npi_luhn_ok
 from provmesh.operators.activity import current_encounters
 from provmesh.operators.standardize import trimmed_valid_npi
@@ -22,7 +22,7 @@ from provmesh.session import reliable_checkpoint
 
 def name_words(name: str) -> Column:
     """The words of a name in a fixed order, without titles; empty for a missing name."""
-    return F.coalesce(F.array_sort(word_set(name)), F.array().cast("array<string>"))
+    return F.coalesce(telling_words(name), F.array().cast("array<string>"))
 
 
 def _longest(words: Column) -> Column:
@@ -157,9 +157,9 @@ _CURRENT_CTE = "cur AS (SELECT DISTINCT ON (record_id) * FROM encounters ORDER B
 ATTRIBUTE_ENCOUNTERS_SQL = f"""
 WITH {_WORDS_CTE}, {_CURRENT_CTE},
 e AS (SELECT record_id, {_sql_trimmed('treating_provider_npi')} AS npi, {_sql_site('encounter_location_address')} AS site,
-             {sql_word_set('treating_provider_name')} AS words FROM cur, wm),
+             {sql_telling_words('treating_provider_name')} AS words FROM cur, wm),
 r AS (SELECT DISTINCT {_sql_trimmed('npi')} AS npi, {_sql_site('practice_address')} AS site,
-             {sql_word_set('provider_name')} AS words FROM npi_registry, wm
+             {sql_telling_words('provider_name')} AS words FROM npi_registry, wm
       WHERE {sql_npi_luhn_ok(_sql_trimmed('npi'))}),
 d AS (SELECT DISTINCT ON (record_id, npi) record_id, npi, decision
       FROM (SELECT *, {_sql_trimmed('candidate_npi')} AS npi FROM match_reviews)
@@ -181,9 +181,9 @@ FROM e LEFT JOIN n USING (record_id) LEFT JOIN m USING (record_id)"""
 REPAIR_MISTYPED_NPIS_SQL = f"""
 WITH {_CURRENT_CTE},
 e AS (SELECT record_id, {_sql_trimmed('treating_provider_npi')} AS cited,
-             {sql_word_set('treating_provider_name')} AS words FROM cur),
+             {sql_telling_words('treating_provider_name')} AS words FROM cur),
 bad AS (SELECT * FROM e WHERE {sql_npi_format_ok('cited')} AND NOT {sql_npi_luhn_ok('cited')}),
-r AS (SELECT DISTINCT {_sql_trimmed('npi')} AS npi, {sql_word_set('provider_name')} AS words FROM npi_registry
+r AS (SELECT DISTINCT {_sql_trimmed('npi')} AS npi, {sql_telling_words('provider_name')} AS words FROM npi_registry
       WHERE {sql_npi_luhn_ok(_sql_trimmed('npi'))}),
 near AS (SELECT c.cited, n.npi FROM (SELECT DISTINCT cited FROM bad) c JOIN (SELECT DISTINCT npi FROM r) n
          ON hamming(c.cited, n.npi) = 1 OR hamming(c.cited, n.npi) = 2 AND damerau_levenshtein(c.cited, n.npi) = 1)

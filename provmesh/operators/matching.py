@@ -1,6 +1,5 @@
 """Matching encounters without a usable NPI to clinicians.
 
-* pseudo-providers: NPI-less encounters grouped by surname and standardised site;
 * Fellegi-Sunter weights estimated by expectation-maximisation over candidate pairs;
 * a logistic-regression score learned from steward reviews.
 
@@ -18,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provmesh.functions.address import EMPTY_SITE_ID, fingerprint, standardized_fields
+from provmesh.functions.address import EMPTY_SITE_ID, standardized_fields
 from provmesh.functions.names import first_initial, jaccard, surname, word_set
 from provmesh.operators.activity import current_encounters
 from provmesh.operators.standardize import trimmed_valid_npi
@@ -28,48 +27,6 @@ def _std_site(address: str, abbreviations: Column) -> Column:
     return standardized_fields(address, abbreviations)["std_site_id"]
 
 
-# --- pseudo-providers -----------------------------------------------------------------------
-
-def pseudo_providers(encounters: DataFrame, registry: DataFrame, abbreviations: Column) -> DataFrame:
-    """Current encounters lacking a usable NPI, grouped into pseudo-providers.
-
-    A pseudo-provider is a (surname, standardised site) pair; encounters with no name
-    form one unknown clinician per site. Each row counts its records, patients and name
-    spellings, shows one example spelling, and suggests the registry NPI when exactly one
-    registry provider with that surname lists that site.
-    """
-    cur = current_encounters(encounters, "internal_patient_id", "treating_provider_npi",
-                             "treating_provider_name", "encounter_location_address",
-                             "encounter_ts", "received_ts")
-    rows = (cur.where(trimmed_valid_npi(F.col("treating_provider_npi")).isNull())
-            .select("record_id", "internal_patient_id", "treating_provider_name", "encounter_ts",
-                    "received_ts",
-                    F.coalesce(surname("treating_provider_name"), F.lit("")).alias("surname"),
-                    _std_site("encounter_location_address", abbreviations).alias("practice_site_id")))
-    order = F.struct("record_id", "received_ts")
-    clusters = (rows.groupBy("surname", "practice_site_id")
-                .agg(F.count(F.lit(1)).alias("encounter_count"),
-                     F.count_distinct("internal_patient_id").alias("patient_count"),
-                     F.count_distinct("treating_provider_name").alias("name_variants"),
-                     F.min_by("treating_provider_name",
-                              F.when(F.col("treating_provider_name").isNotNull(), order)).alias("example_name"),
-                     F.min("encounter_ts").alias("first_encounter_ts"),
-                     F.max("encounter_ts").alias("last_encounter_ts")))
-    listed = (registry.select(trimmed_valid_npi(F.col("npi")).alias("npi"),
-                              surname("provider_name").alias("surname"),
-                              _std_site("practice_address", abbreviations).alias("practice_site_id"))
-              .where(F.col("npi").isNotNull() & F.col("surname").isNotNull()
-                     & (F.col("practice_site_id") != EMPTY_SITE_ID))
-              .groupBy("surname", "practice_site_id")
-              .agg(F.count_distinct("npi").alias("registry_candidates"), F.min("npi").alias("npi")))
-    return (clusters.join(listed, ["surname", "practice_site_id"], "left")
-            .select(fingerprint([F.col("surname"), F.col("practice_site_id")]).alias("pseudo_provider_id"),
-                    "surname", "practice_site_id", "encounter_count", "patient_count",
-                    "name_variants", "example_name", "first_encounter_ts", "last_encounter_ts",
-                    F.coalesce("registry_candidates", F.lit(0)).cast("bigint").alias("registry_candidates"),
-                    F.when(F.col("registry_candidates") == 1, F.col("npi")).alias("suggested_npi")))
-
-
 # --- comparison vectors ----------------------------------------------------------------------
 
 def encounter_profiles(encounters: DataFrame, abbreviations: Column) -> DataFrame:

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provmesh.functions.address import (STRIP_CHARS, sql_chars, sql_site_id,
-                                        sql_standardized_fields, standardized_fields)
+                                        sql_standardized_fields, standardized_fields, word_bucket)
 from provmesh.functions.npi import npi_luhn_ok, sql_npi_luhn_ok
 from provmesh.operators.links import address_fallback, registry_site_candidates
 from provmesh.operators.survivorship import first_non_null
 from provmesh.session import reliable_checkpoint
 
-# Street-word dictionaries are short reference lists (a national list has a few hundred
-# entries). They are turned into one map literal; a larger table is refused rather than
-# pulled into the driver.
-MAX_ABBREVIATIONS = 5000
-
-
-def abbreviation_map(street_words: DataFrame, max_entries: int = MAX_ABBREVIATIONS) -> Column:
-    """A map column from upper-case word to its standard abbreviation."""
-    rows = street_words.select("word", "abbreviation").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"street word list exceeds {max_entries} entries")
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    pairs = []
-    for r in sorted(rows):
-        pairs += [F.lit(r["word"]), F.lit(r["abbreviation"])]
-    return F.create_map(*pairs)
+def abbreviation_map(street_words: DataFrame) -> Column:
+    """The list of street words as a constant for :func:`~provmesh.functions.address.abbreviate_words`.
+
+    The list describes a language, so it doesn't grow with the addresses. Words are dealt into
+    buckets by hash: a lookup reads a few words, however long the list.
+    """
+    count = street_words.count() // 16 + 1
+    buckets = [{} for _ in range(count)]
+    for r in street_words.select(word_bucket(F.col("word"), F.lit(count)).alias("bucket"), "word", "abbreviation").collect():
+        buckets[r["bucket"]][r["word"]] = r["abbreviation"]
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
 
 
 def with_standard_address(df: DataFrame, address: str, abbreviations: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from provmesh.functions.address import (normalized_fields, site_id_of_struct, sq
 from provmesh.operators import activity as A
 from provmesh.operators import approx as AP
 from provmesh.operators import attribution as AT
+from provmesh.operators import communities as CO
 from provmesh.operators import directory as DI
 from provmesh.operators import history as H
 from provmesh.operators import lineage as LN
@@ -31,6 +32,7 @@ from provmesh.operators import links as L
 from provmesh.operators import matching as M
 from provmesh.operators import networks as NW
 from provmesh.operators import patients as PT
+from provmesh.operators import pseudo_providers as PP
 from provmesh.operators import publish as P
 from provmesh.operators import quality as QA
 from provmesh.operators import referrals as RE
@@ -564,6 +566,11 @@ def referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return RE.referral_rank(shared_patient_network(spark, data_dir))
 
 
+def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of providers who care for the same patients."""
+    return CO.referral_communities(RE.shared_patient_network(T.encounters(spark, data_dir)))
+
+
 def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published view after the newest files of each feed were taken back out of all tables."""
     lines = T.feed_lines(spark, data_dir)
@@ -680,9 +687,8 @@ REVIEW_CUTOFF = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
 
 
 def pseudo_provider_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NPI-less encounters grouped into pseudo-providers by surname and standard site."""
-    return M.pseudo_providers(T.encounters(spark, data_dir), T.registry(spark, data_dir),
-                            ST.abbreviation_map(T.street_words(spark, data_dir)))
+    """Encounters without a usable NPI, grouped into pseudo-providers by name and standard site."""
+    return PP.pseudo_providers(T.encounters(spark, data_dir), ST.abbreviation_map(T.street_words(spark, data_dir)))
 
 
 def linkage_em_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Matching jobs: name parsing, pseudo-providers, EM weights and the review model."""
+"""Matching jobs: name parsing, EM weights and the review model."""
 
 import math
 
@@ -77,29 +77,3 @@ def test_saved_model_scores_new_candidates(spark, sf_mid):
     a = {(r[0], r[1]): r[2] for r in M.score_candidates(fitted, feats).collect()}
     b = {(r[0], r[1]): r[2] for r in M.score_candidates(again, feats).collect()}
     assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], abs_tol=1e-12) for k in a)
-
-
-def test_pseudo_providers_group_by_surname_and_site(spark):
-    # made-up encounters: two spellings of one clinician, a valid NPI, a junk NPI
-    enc = spark.createDataFrame([
-        (1, "P1", None, "Dr. Kowal", "A", (" 1 Oak St", None, "X", "TX", "75001"), "2024-01-01 10:00:00", "2024-01-01 11:00:00"),
-        (2, "P2", "N/A", "KOWAL, Ann", "A", ("1 Oak Street", None, "x", "tx", "75001"), "2024-01-02 10:00:00", "2024-01-02 11:00:00"),
-        (3, "P2", "1234567893", "Dr. Kowal", "A", ("1 Oak St", None, "X", "TX", "75001"), "2024-01-03 10:00:00", "2024-01-03 11:00:00"),
-        (4, "P3", "123", None, "B", None, None, "2024-01-04 11:00:00"),
-        (4, "P3", "123", None, "B", None, None, "2024-01-04 11:00:00"),
-    ], "record_id long, internal_patient_id string, treating_provider_npi string, "
-       "treating_provider_name string, encounter_location_name string, "
-       "encounter_location_address struct<line1:string,line2:string,city:string,state:string,postal_code:string>, "
-       "encounter_ts string, received_ts string")
-    enc = (enc.withColumn("encounter_ts", F.col("encounter_ts").cast("timestamp"))
-           .withColumn("received_ts", F.col("received_ts").cast("timestamp")))
-    reg = spark.createDataFrame([("1234567893", "KOWAL, ANN", ("1 OAK ST", None, "X", "TX", "75001"))],
-                                "npi string, provider_name string, practice_address "
-                                "struct<line1:string,line2:string,city:string,state:string,postal_code:string>")
-    words = spark.createDataFrame([("STREET", "ST")], "word string, abbreviation string")
-    out = {(r["surname"]): r for r in
-           M.pseudo_providers(enc, reg, abbreviation_map(words)).collect()}
-    assert set(out) == {"kowal", ""}
-    assert out["kowal"]["encounter_count"] == 2 and out["kowal"]["name_variants"] == 2
-    assert out["kowal"]["suggested_npi"] == "1234567893"
-    assert out[""]["encounter_count"] == 1 and out[""]["registry_candidates"] == 0
