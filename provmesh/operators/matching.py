@@ -3,16 +3,17 @@
 * Fellegi-Sunter weights estimated by expectation-maximisation over candidate pairs;
 * a logistic-regression score learned from steward reviews.
 
-Candidate pairs are always formed between distinct encounter profiles and distinct
-registry listings that share a blocking key (standardised site and the surname's first
-letter), never between raw rows; the empty site never blocks, so even the busiest
-address only pairs names that could plausibly be the same person. Only aggregates of bounded size (one row per
-comparison pattern) reach the driver.
+Candidate pairs are always formed between distinct encounter profiles and distinct registry
+listings that share a blocking key, never between raw rows. Names are compared where the
+standardised site and the surname's first letter agree, addresses where surname and state
+agree: a field can't be weighed among pairs that were chosen by it. The empty site never
+blocks. Only aggregates of bounded size (one row per comparison pattern) reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,39 +90,83 @@ def comparison_vectors(profiles: DataFrame, listings: DataFrame) -> DataFrame:
                [(F.col("e_specialty") == F.col("r_specialty"), 1)]).alias("specialty"))
 
 
+ADDRESS_COMPARISONS = ["first_initial", "address_line", "city", "postal_code", "specialty"]
+
+
+def _placed_names(df: DataFrame, npi: str, name: str, specialty: str, address: str, abbreviations: Column,
+                  prefix: str) -> DataFrame:
+    """Distinct (NPI, surname, initial, specialty, standardised address) with row counts."""
+    std = standardized_fields(address, abbreviations)
+    fields = {"npi": trimmed_valid_npi(F.col(npi)), "initial": first_initial(name), "specialty": F.upper(F.btrim(specialty)),
+              "line": std["std_line1"], "city": std["std_city"], "postal": std["std_postal"]}
+    keys = {"surname": surname(name), "state": std["std_state"]}
+    rows = df.select(*[c.alias(k) for k, c in keys.items()], *[c.alias(f"{prefix}_{k}") for k, c in fields.items()])
+    return (rows.where("surname IS NOT NULL AND state <> ''")
+            .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(f"{prefix}_rows")))
+
+
+def address_vectors(encounters: DataFrame, registry: DataFrame, abbreviations: Column) -> DataFrame:
+    """Pairs with equal surname and state, one level per address field, first initial and specialty.
+
+    Levels: address line 2 equal, 1 within edit distance 3, 0 different; postal code 2 equal, 1 with the same
+    first three digits, 0 different; city, initial and specialty 1 agree, 0 disagree; -1 means missing.
+    """
+    seen = _placed_names(encounters, "treating_provider_npi", "treating_provider_name", "treating_specialty",
+                         "encounter_location_address", abbreviations, "e")
+    listed = _placed_names(registry, "npi", "provider_name", "primary_specialty", "practice_address", abbreviations,
+                           "r").where("r_npi IS NOT NULL")
+
+    def level(field, *looser):
+        e, r = F.col(f"e_{field}"), F.col(f"r_{field}")
+        return _level(F.coalesce((e == "") | (r == ""), F.lit(True)), [(e == r, len(looser) + 1), *looser])
+    return seen.join(listed, ["surname", "state"]).select(
+        "e_npi", "r_npi", F.col("e_rows").alias("rows"), level("initial").alias("first_initial"),
+        level("line", (F.levenshtein("e_line", "r_line") <= 3, 1)).alias("address_line"), level("city").alias("city"),
+        level("postal", (F.substring("e_postal", 1, 3) == F.substring("r_postal", 1, 3), 1)).alias("postal_code"),
+        level("specialty").alias("specialty"))
+
+
 # --- expectation-maximisation ------------------------------------------------------------------
 
-def em_weights(vectors: DataFrame, iterations: int = 50, tol: float = 1e-7) -> DataFrame:
+def em_weights(vectors: DataFrame, comparisons: list[str] = COMPARISONS, iterations: int = 10_000,
+               tol: float = 1e-7) -> DataFrame:
     """Fellegi-Sunter m and u probabilities per comparison level, estimated by EM.
 
     The pairs are first reduced in Spark to one weighted row per comparison pattern (at
-    most 4*3*3*3 combinations, missing included), so each EM step runs over that small table.
-    Missing levels contribute nothing to a pair's likelihood.
+    most 3*4*3*4*3 combinations, missing included), so each EM step runs over that small table.
+    Missing levels contribute nothing to a pair's likelihood. Steps end when they change the
+    probabilities by less than ``tol``; a warning tells if ``iterations`` steps were not enough.
+    Without pairs there are no weights.
     """
-    patterns = (vectors.groupBy(*COMPARISONS).agg(F.sum("rows").alias("w")).collect())
-    levels = {c: sorted({r[c] for r in patterns if r[c] >= 0}) for c in COMPARISONS}
+    patterns = (vectors.groupBy(*comparisons).agg(F.sum("rows").alias("w")).collect())
+    spark, columns = vectors.sparkSession, ("field string, level string, m_probability double, "
+                                            "u_probability double, match_weight double")
+    if not patterns:
+        return spark.createDataFrame([], columns)
+    levels = {c: sorted({r[c] for r in patterns if r[c] >= 0}) for c in comparisons}
     top = {c: max(v) if v else 0 for c, v in levels.items()}
     # start: agreement is likely among matches and unlikely among non-matches
     m = {c: {lv: (0.9 if lv == top[c] else 0.1 / max(1, len(levels[c]) - 1)) for lv in levels[c]}
-         for c in COMPARISONS}
+         for c in comparisons}
     u = {c: {lv: (0.1 if lv == top[c] else 0.9 / max(1, len(levels[c]) - 1)) for lv in levels[c]}
-         for c in COMPARISONS}
+         for c in comparisons}
     prior = 0.1
     total = sum(r["w"] for r in patterns)
     for _ in range(iterations):
         post = []
         for r in patterns:
             pm, pu = prior, 1 - prior
-            for c in COMPARISONS:
+            for c in comparisons:
                 if r[c] >= 0:
                     pm *= m[c][r[c]]
                     pu *= u[c][r[c]]
             post.append(pm / (pm + pu) if pm + pu > 0 else 0.0)
         new_prior = sum(p * r["w"] for p, r in zip(post, patterns)) / total
         new_m, new_u = {}, {}
-        for c in COMPARISONS:
-            mw = {lv: 1e-9 for lv in levels[c]}
-            uw = {lv: 1e-9 for lv in levels[c]}
+        for c in comparisons:
+            # Half a pair for each level keeps the weights of unseen levels finite.
+            mw = {lv: 0.5 for lv in levels[c]}
+            uw = {lv: 0.5 for lv in levels[c]}
             for p, r in zip(post, patterns):
                 if r[c] >= 0:
                     mw[r[c]] += p * r["w"]
@@ -129,24 +174,24 @@ def em_weights(vectors: DataFrame, iterations: int = 50, tol: float = 1e-7) -> D
             sm, su = sum(mw.values()), sum(uw.values())
             new_m[c] = {lv: v / sm for lv, v in mw.items()}
             new_u[c] = {lv: v / su for lv, v in uw.items()}
-        delta = abs(new_prior - prior) + sum(abs(new_m[c][lv] - m[c][lv]) for c in COMPARISONS
+        delta = abs(new_prior - prior) + sum(abs(new_m[c][lv] - m[c][lv]) for c in comparisons
                                              for lv in levels[c])
         prior, m, u = new_prior, new_m, new_u
         if delta < tol:
             break
-    spark = vectors.sparkSession
+    else:
+        warnings.warn(f"match weights still changed by {delta:.1e} after {iterations} steps")
     rows = [(c, str(lv), float(m[c][lv]), float(u[c][lv]), math.log2(m[c][lv] / u[c][lv]))
-            for c in COMPARISONS for lv in levels[c]]
+            for c in comparisons for lv in levels[c]]
     rows.append(("match_prior", "all", float(prior), float(1 - prior), math.log2(prior / (1 - prior))))
-    return spark.createDataFrame(rows, "field string, level string, m_probability double, "
-                                       "u_probability double, match_weight double")
+    return spark.createDataFrame(rows, columns)
 
 
 def score_pairs(vectors: DataFrame, weights: DataFrame) -> DataFrame:
     """Total match weight of each candidate pair (sum of its levels' weights)."""
     total = None
     w = {(r["field"], r["level"]): r["match_weight"] for r in weights.collect()}
-    for c in COMPARISONS:
+    for c in (c for c in vectors.columns if any(field == c for field, _ in w)):
         expr = F.lit(0.0)
         for (field, level), weight in w.items():
             if field == c:

@@ -692,11 +692,16 @@ def pseudo_provider_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linkage_em_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fellegi-Sunter match weights for encounter-to-registry comparisons, fitted by EM."""
+    """Fellegi-Sunter weights of names, places and addresses for matching encounters to the registry.
+
+    ``compared_at`` tells among which pairs a field was weighed: those at one site, or those with one name.
+    """
     abbr = ST.abbreviation_map(T.street_words(spark, data_dir))
-    vectors = M.comparison_vectors(M.encounter_profiles(T.encounters(spark, data_dir), abbr),
-                                   M.registry_listings(T.registry(spark, data_dir), abbr))
-    return M.em_weights(vectors)
+    encounters, registry = T.encounters(spark, data_dir), T.registry(spark, data_dir)
+    names = M.em_weights(M.comparison_vectors(M.encounter_profiles(encounters, abbr), M.registry_listings(registry, abbr)))
+    places = M.em_weights(M.address_vectors(encounters, registry, abbr), M.ADDRESS_COMPARISONS)
+    return (names.withColumn("compared_at", F.lit("same site"))
+            .unionByName(places.withColumn("compared_at", F.lit("same name"))))
 
 
 def match_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:

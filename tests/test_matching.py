@@ -49,6 +49,19 @@ def test_em_weights_separate_known_matches(spark, sf_mid):
     assert _auc([(r[0], r[1], r[2]) for r in counts]) >= 0.9
 
 
+def test_address_weights_separate_known_matches(spark, sf_mid):
+    abbr = abbreviation_map(T.street_words(spark, sf_mid))
+    vectors = M.address_vectors(T.encounters(spark, sf_mid), T.registry(spark, sf_mid), abbr)
+    weights = M.em_weights(vectors, M.ADDRESS_COMPARISONS)
+    by_level = {(r["field"], r["level"]): r["match_weight"] for r in weights.collect()}
+    assert by_level["address_line", "2"] > 0 > by_level["address_line", "0"]
+    scored = M.score_pairs(vectors.where(F.col("e_npi").isNotNull()), weights)
+    counts = (scored.groupBy("match_weight", (F.col("e_npi") == F.col("r_npi")).alias("t"))
+              .agg(F.sum("rows").alias("n")).collect())
+    assert _auc([(r[0], r[1], r[2]) for r in counts]) >= 0.9
+    assert M.em_weights(vectors.limit(0), M.ADDRESS_COMPARISONS).count() == 0
+
+
 def test_review_model_quality_and_determinism(spark, data_root):
     sf = f"{data_root}/sf0.1"
     first = Q.match_scoring_model(spark, sf)
