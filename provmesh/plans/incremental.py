@@ -8,6 +8,7 @@ itself. Readers combine the partitions by key with an aggregate that doesn't dep
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from provmesh.operators.history import (current_registry, latest_events, registr
 from provmesh.sources.jsonl import parse_lines
 from provmesh.sources.storage import read_stored, replace_partitions
 
+LANDING_PARTS = 4  # most parts in which waiting files land
 CHANGE_BATCHES_AT_ONCE = 13  # a quarter of weekly deliveries, when many wait
 MERGED = "batch string, size long, step int, columns string"
 
@@ -188,13 +190,18 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataF
     """Land each delivered file once, by the date in its path; a rerun lands the files that are missing.
 
     A file is a partition of the landed table, readable and unreadable lines together, and becomes
-    visible whole. So the table itself is the record of landed files, whenever a run stops.
+    visible whole. So the table itself is the record of landed files, whenever a run stops. However many
+    days wait, they land in a few parts, each a single pass over the lines, and a stop costs at most one part.
     """
     parsed = parse_lines(lines)
     landed = read_stored(spark, root, parsed.schema)
     files = landed.select(F.col("file_name").alias("landed")).distinct()
     waiting = lines.join(files, F.col("file_name").eqNullSafe(F.col("landed")), "left_anti")
-    date = F.regexp_extract("file_name", "dt=([^/]*)", 1)
-    for row in waiting.select(date.alias("date")).distinct().orderBy("date").collect():  # a short row per day
-        replace_partitions(parse_lines(waiting.where(date.eqNullSafe(row["date"]))), root, "file_name")
+    date = F.coalesce(F.regexp_extract("file_name", "dt=([^/]*)", 1), F.lit(""))
+    days = [row["date"] for row in waiting.select(date.alias("date")).distinct().orderBy("date").collect()]  # short rows
+    at_once = math.ceil(len(days) / LANDING_PARTS)
+    for start in range(0, len(days), max(at_once, 1)):
+        part = days[start:start + at_once]
+        rows = parse_lines(waiting.where(date.between(part[0], part[-1])))
+        replace_partitions(rows.hint("rebalance", "file_name"), root, "file_name")  # few files per delivery
     return read_stored(spark, root, parsed.schema)

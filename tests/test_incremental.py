@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from provmesh import queries as Q
 from provmesh.operators import history as H
+from provmesh.plans import incremental
 from provmesh.plans.incremental import (BatchTable, ingest_deliveries, merge_link_days,
                                         merge_registry_batches, merge_scd2_batches)
 from provmesh.sources import tables as T
@@ -73,3 +74,19 @@ def test_resumed_ingest_lands_each_line_once(spark, sf_small, root):
     for feed, bronze in (("registry", Q.ingest_registry), ("encounters", Q.ingest_encounters)):
         got = landed.where(F.col("feed") == feed).select("file_name", "line_no")
         assert rows_of(got) == rows_of(bronze(spark, sf_small).select("file_name", "line_no"))
+
+
+def test_many_waiting_days_land_in_few_parts(spark, root, monkeypatch):
+    """Made-up deliveries of thirty days, of which one had landed before."""
+    lines = spark.createDataFrame(
+        [(i, "registry", f"landing/registry/dt=2023-01-{i // 2 + 1:02d}/reg.jsonl", i % 2 + 1, "{}") for i in range(60)],
+        "line_id long, feed string, file_name string, line_no int, line string")
+    ingest_deliveries(spark, lines.where("line_id < 2"), root)
+    parts = []
+    monkeypatch.setattr(incremental, "replace_partitions", lambda *a: (parts.append(a), replace_partitions(*a)))
+    landed = ingest_deliveries(spark, lines, root)
+    assert rows_of(landed.select("file_name", "line_no")) == rows_of(lines.select("file_name", "line_no"))
+    assert len(parts) <= incremental.LANDING_PARTS
+    parts.clear()
+    ingest_deliveries(spark, lines, root)
+    assert not parts
