@@ -103,7 +103,7 @@ def vectors_around(centres, copies, noise, seed=3):
     return rows
 
 
-@pytest.mark.parametrize("bucket, recall", [(2048, 1.0), (32, 0.9)])
+@pytest.mark.parametrize("bucket, recall", [(2048, 1.0), (32, 1.0)])
 def test_close_embeddings_match_brute_force(spark, monkeypatch, bucket, recall):
     monkeypatch.setattr(embedding_dedup, "BUCKET", bucket)
     vectors = vectors_around(40, 12, 0.2)
@@ -129,8 +129,16 @@ def test_close_embeddings_match_brute_force(spark, monkeypatch, bucket, recall):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-def test_bucket_plan_keeps_its_recall():
+def test_bucket_plan_keeps_its_recall(spark, monkeypatch):
     for n in (10, 10_000, 10**6, 10**9):
-        signs, tables = embedding_dedup.bucket_plan(n)
-        meet = (1 - math.acos(0.95) / math.pi) ** signs
-        assert 1 - (1 - meet) ** tables >= 0.99 and n / 2**signs <= 2048
+        assert n * 64 * 8 / embedding_dedup.bucket_plan(n, 64) <= 2**24
+    monkeypatch.setattr(embedding_dedup, "BUCKET", 64)
+    pick = np.random.default_rng(5)
+    vectors = []
+    for _ in range(1500):  # pairs just above the threshold
+        a, b = np.linalg.qr(pick.standard_normal((64, 2)))[0].T
+        vectors += [a, 0.9501 * a + math.sqrt(1 - 0.9501**2) * b]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got.collect()) == [
+        (i, 1, i - i % 2) for i in range(3000)]
