@@ -1,22 +1,26 @@
 """The published provider-site view, kept current batch by batch.
 
-The store keeps three kinds of rows. A *claim* holds the first non-NULL value of each attribute that
-the encounters of one provider at one site carry, with its place in the observation order; claims
-merge by taking the smaller. An *event* is a provider's newest registry record. A *link* is a row of
-the view. A batch adds its claims and events, and writes again only the links whose provider or site
-it touches. All three are stored together, and a batch that a stop cut short is applied again.
+The store keeps four kinds of rows. A *provider* and a *site* hold what encounters say about them, with
+its place in the observation order, and the values that the view shows. An *event* is a provider's newest
+registry record. A *link* is a row of the view. A batch adds the providers and sites for which it has
+something new, its events, and the links that are new or show a value that changed. All are stored
+together, and a batch that a stop cut short is applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provmesh.functions.address import display_field, site_id_of_struct
 from provmesh.functions.time import utc_date
 from provmesh.operators.history import current_registry, latest_events, registry_events
 from provmesh.operators.publish import VIEW_COLUMNS
-from provmesh.plans.incremental import BatchTable, batch_sizes, pending_events
+from provmesh.plans.incremental import BatchTable, batch_sizes, in_groups
+from provmesh.session import reliable_checkpoint
 from provmesh.sources.observations import ENCOUNTER_LABEL
 
 LINK = ["provider_npi", "practice_site_id"]
@@ -24,37 +28,25 @@ PROVIDER_VALUES = ["canonical_provider_name", "primary_specialty"]
 ADDRESS_VALUES = {"practice_line1": "line1", "practice_line2": "line2", "practice_city": "city",
                   "practice_state": "state", "practice_postal": "postal_code"}
 SITE_VALUES = ["canonical_practice_name", *ADDRESS_VALUES]
-CHANGE_BATCHES_AT_ONCE = 26  # half a year of weekly deliveries, when many wait
-
-
-def _claims(df: DataFrame, order: Column, npi: str, name: str, specialty: Column, site_name: str,
-            address: str) -> DataFrame:
-    """Per provider and site the first non-NULL value of every attribute, as (order, value)."""
-    values = {"canonical_provider_name": F.col(name), "primary_specialty": specialty,
-              "canonical_practice_name": F.col(site_name),
-              **{out: display_field(F.col(address).getField(f)) for out, f in ADDRESS_VALUES.items()}}
-    return (df.select(F.col(npi).alias("provider_npi"), site_id_of_struct(address).alias("practice_site_id"),
-                      *[F.when(v.isNotNull(), F.struct(order.alias("at"), v.alias("value"))).alias(out)
-                        for out, v in values.items()])
-            .groupBy(*LINK).agg(*[F.min(c).alias(c) for c in values]))
-
+CATCH_UP_PARTS = 2  # most parts in which waiting batches are merged
 
-def _order(rank: int, npi: Column, record_id: Column, received_ts: Column) -> Column:
-    return F.struct(F.lit(rank).alias("rank"), npi.cast("string").alias("npi"),
-                    record_id.cast("long").alias("record_id"), received_ts.cast("timestamp").alias("received_ts"))
 
+def _stored_type(key: str, values: list[str]) -> str:
+    claims = ", ".join(f"{v}: struct<record_id: bigint, received_ts: timestamp, value: string, fresh: boolean>"
+                       for v in values)
+    shown = ", ".join(f"{v}: string" for v in values)
+    return f"struct<{key}: string, claims: struct<{claims}>, shown: struct<{shown}>, merged_in: int>"
 
-def encounter_claims(encounters: DataFrame) -> DataFrame:
-    none = F.lit(None)
-    return _claims(encounters, _order(1, none, F.col("record_id"), F.col("received_ts")), "treating_provider_npi",
-                   "treating_provider_name", none.cast("string"), "encounter_location_name", "encounter_location_address")
 
-
-def registry_claims(registry: DataFrame) -> DataFrame:
-    """Claims of current registry records; they precede those of encounters, by NPI."""
-    none = F.lit(None)
-    return _claims(registry, _order(0, F.col("npi"), none, none), "npi", "provider_name",
-                   F.col("primary_specialty"), "practice_name", "practice_address")
+def _store(table: BatchTable, events: DataFrame) -> DataFrame:
+    """All stored rows; none before the first batch."""
+    store = table.read()
+    if store is not None:
+        return store
+    link = ", ".join(f"{c}: string" for c in [*LINK, *PROVIDER_VALUES, *SITE_VALUES])
+    return table.spark.createDataFrame([], (
+        f"provider {_stored_type('provider_npi', PROVIDER_VALUES)}, site {_stored_type('practice_site_id', SITE_VALUES)}, "
+        f"event {events.schema.simpleString()}, link struct<{link}, merged_in: int>"))
 
 
 def _rows(df: DataFrame, kind: str) -> DataFrame:
@@ -65,55 +57,83 @@ def _stored(store: DataFrame, kind: str) -> DataFrame:
     return store.where(F.col(kind).isNotNull()).select(f"{kind}.*")
 
 
-def _newest_links(links: DataFrame) -> DataFrame:
-    payload = F.struct(*[c for c in links.columns if c not in LINK])
-    return links.groupBy(*LINK).agg(F.max_by(payload, "merged_in").alias("row")).select(*LINK, "row.*")
+def _values(name: str, specialty, site_name: str, address: str) -> dict:
+    return {"canonical_provider_name": F.col(name), "primary_specialty": specialty, "canonical_practice_name": F.col(site_name),
+            **{out: display_field(F.col(address).getField(f)) for out, f in ADDRESS_VALUES.items()}}
+
+
+def _merged(stored: DataFrame, seen: DataFrame, listed: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """What the view shows of every provider or site after a batch, and the claims of those with something new.
+
+    A claim is the first non-NULL value among encounters, fresh if the batch brought it. What the registry
+    lists goes before it. The result is stored, as both the links and the next batch need it.
+    """
+    at = [F.col("record_id").cast("long").alias("record_id"), F.col("received_ts").cast("timestamp").alias("received_ts")]
+    claims = F.struct(*[F.when(F.col(v).isNotNull(), F.struct(*at, F.col(v).alias("value"), F.lit(True).alias("fresh")))
+                        .alias(v) for v in values])
+    earlier = F.struct(*[F.col(f"claims.{v}").withField("fresh", F.lit(False)).alias(v) for v in values])
+    known = (stored.withColumn("claims", earlier).unionByName(seen.where(F.col(key).isNotNull()).select(key, claims.alias("claims")), allowMissingColumns=True)
+             .groupBy(key).agg(*[F.min(f"claims.{v}").alias(v) for v in values],
+                               F.max_by("shown", "merged_in").alias("before")))
+    shown = F.struct(*[F.coalesce(f"listed.{v}", f"{v}.value").alias(v) for v in values])
+    changed = ~F.col("before").eqNullSafe(F.col("shown"))
+    fresh = F.greatest(*[F.coalesce(f"claims.{v}.fresh", F.lit(False)) for v in values])
+    return reliable_checkpoint(
+        known.join(listed.select(key, F.struct(*values).alias("listed")), key, "left")
+        .select(key, F.struct(*values).alias("claims"), shown.alias("shown"), "before")
+        .select(key, "shown", changed.alias("changed"), F.when(changed | fresh, F.col("claims")).alias("claims")))
 
 
 def apply_batch(table: BatchTable, batch: dict[str, int], encounters: DataFrame, events: DataFrame) -> None:
-    """Merge some encounters and registry events, and renew the links that they touch."""
-    claims, events = encounter_claims(encounters), latest_events(events)
-    store = table.read()
-    all_claims, known = claims, events
-    if store is not None:
-        all_claims = _stored(store, "claim").unionByName(claims)
-        known = _stored(store, "event").unionByName(events)
-    # A provider that moved touches its earlier site too.
-    records = known.join(events.select("npi"), "npi", "left_semi").select(
-        F.col("npi").alias("provider_npi"), site_id_of_struct("practice_address").alias("practice_site_id"))
-    touched = claims.select(*LINK).unionByName(records)
-    links = all_claims.where(F.col("provider_npi").isNotNull()).select(*LINK).distinct()
-    renewed = (links.join(touched.select("provider_npi"), "provider_npi", "left_semi").select(*LINK)
-               .unionByName(links.join(touched.select("practice_site_id"), "practice_site_id", "left_semi").select(*LINK))
-               .distinct())
-    evidence = all_claims.unionByName(registry_claims(current_registry(latest_events(known))))
-
-    def resolved(key: str, values: list[str]) -> DataFrame:
-        return (evidence.join(renewed.select(key), key, "left_semi").groupBy(key)
-                .agg(*[F.min(v)["value"].alias(v) for v in values]))
-
-    view = (renewed.join(resolved("provider_npi", PROVIDER_VALUES), "provider_npi")
-            .join(resolved("practice_site_id", SITE_VALUES), "practice_site_id")
-            .select(*LINK, *PROVIDER_VALUES, *SITE_VALUES, F.lit(table.step).alias("merged_in")))
-    table.merge(_rows(claims, "claim").unionByName(_rows(events, "event"), True).unionByName(_rows(view, "link"), True), batch)
+    """Merge some encounters and registry events, and renew the links that they change."""
+    step, store, events = F.lit(table.step).alias("merged_in"), _store(table, events), latest_events(events)
+    seen = encounters.select(
+        F.col("treating_provider_npi").alias("provider_npi"), site_id_of_struct("encounter_location_address").alias("practice_site_id"),
+        "record_id", "received_ts", *[v.alias(out) for out, v in _values(
+            "treating_provider_name", F.lit(None).cast("string"), "encounter_location_name", "encounter_location_address").items()])
+    registry = current_registry(latest_events(_stored(store, "event").unionByName(events))).select(
+        F.col("npi").alias("provider_npi"), site_id_of_struct("practice_address").alias("practice_site_id"),
+        *[v.alias(out) for out, v in _values(
+            "provider_name", F.col("primary_specialty"), "practice_name", "practice_address").items()])
+    first = [F.min(F.when(F.col(v).isNotNull(), F.struct("provider_npi", v)))[v].alias(v) for v in SITE_VALUES]
+    providers = _merged(_stored(store, "provider"), seen, registry, "provider_npi", PROVIDER_VALUES)
+    sites = _merged(_stored(store, "site"), seen, registry.groupBy("practice_site_id").agg(*first), "practice_site_id", SITE_VALUES)
+    links = (_stored(store, "link").select(*LINK, F.lit(False).alias("new"))
+             .union(seen.where("provider_npi IS NOT NULL").select(*LINK, F.lit(True)))
+             .groupBy(*LINK).agg(F.min("new").alias("new")))
+    view = (links.join(providers.select("provider_npi", F.col("shown").alias("provider"), F.col("changed").alias("renamed")), "provider_npi")
+            .join(sites.select("practice_site_id", F.col("shown").alias("site"), "changed"), "practice_site_id")
+            .where("new OR renamed OR changed").select(*LINK, "provider.*", "site.*", step))
+    rows = _rows(events, "event").unionByName(_rows(view, "link"), True)
+    for kind, entities in (("provider", providers), ("site", sites)):
+        rows = rows.unionByName(_rows(entities.where("claims IS NOT NULL").drop("changed").select("*", step), kind), True)
+    table.merge(rows, batch)
 
 
 def current_view(table: BatchTable) -> DataFrame:
     """The view as of the last batch."""
-    return _newest_links(_stored(table.read(), "link")).withColumn(
-        "source_system", F.lit(ENCOUNTER_LABEL)).select(*VIEW_COLUMNS)
+    links = _stored(table.read(), "link")
+    payload = F.struct(*[c for c in links.columns if c not in LINK])
+    return (links.groupBy(*LINK).agg(F.max_by(payload, "merged_in").alias("row")).select(*LINK, "row.*")
+            .withColumn("source_system", F.lit(ENCOUNTER_LABEL)).select(*VIEW_COLUMNS))
 
 
 def refresh_gold(spark: SparkSession, registry: DataFrame, changes: DataFrame, encounters: DataFrame,
                  root: str) -> DataFrame:
-    """The current view after merging what is new: the registry extract, encounters by the quarter of
-    their receipt, and registry changes by delivery. A batch with late rows is merged again."""
+    """The current view after merging what is new: the registry extract, then encounters by the quarter of
+    their receipt together with registry changes by delivery. A batch with late rows is merged again.
+
+    A regular run finds a batch or two. However many wait, they are merged in a few parts.
+    """
     table = BatchTable(spark, root)
     quarter = F.trunc(utc_date("received_ts"), "quarter")
-    no_events = registry_events(registry.limit(0), changes.limit(0))
-    for start, size in table.pending(batch_sizes(encounters, quarter)).items():
-        since = F.col("received_ts") >= F.lit(f"{start}T00:00:00Z").cast("timestamp")  # reaches the scan
-        apply_batch(table, {start: size}, encounters.where(since & (quarter == F.lit(start).cast("date"))), no_events)
-    for batches, events in pending_events(table, registry, changes, CHANGE_BATCHES_AT_ONCE):
-        apply_batch(table, batches, encounters.limit(0), events)
+    for extract in in_groups(table.pending({"extract": registry.count()}), 1):
+        apply_batch(table, extract, encounters.limit(0), registry_events(registry, changes.limit(0)))
+    waiting = [table.pending(batch_sizes(encounters, quarter)), table.pending(batch_sizes(changes, F.col("batch_id")))]
+    parts = [in_groups(batches, max(math.ceil(len(batches) / CATCH_UP_PARTS), 1)) for batches in waiting]
+    for quarters, deliveries in zip_longest(*parts, fillvalue={}):
+        since = F.col("received_ts") >= F.lit(f"{min(quarters, default='9999-01-01')}T00:00:00Z").cast("timestamp")  # reaches the scan
+        arrived = encounters.where(since & quarter.cast("string").isin(list(quarters)))
+        delivered = changes.where(F.col("batch_id").isin([int(name) for name in deliveries]))
+        apply_batch(table, quarters | deliveries, arrived, registry_events(registry.limit(0), delivered))
     return current_view(table)

@@ -1,5 +1,7 @@
 """The view kept current batch by batch equals the view built at once."""
 
+import datetime as dt
+
 from provmesh.operators import links as L
 from provmesh.operators import publish as P
 from provmesh.operators import resolve as R
@@ -31,3 +33,17 @@ def test_equals_the_view_built_at_once(spark, data_root, tmp_path):
         table = BatchTable(spark, str(tmp_path))  # opened anew, as after a stop
         GR.apply_batch(table, {str(step): 1}, encounters.where(seen), events.where(known))
     assert rows_of(GR.current_view(table)) == rows_of(_built_at_once(spark, folder, events))
+
+
+def test_a_batch_stores_only_links_that_it_changes(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    registry, changes, encounters = (t(spark, folder).limit(0) for t in (T.registry, T.registry_changes, T.encounters))
+    place = {"line1": "1 Elm St", "line2": None, "city": "Troy", "state": "NY", "postal_code": "12180"}
+    rows = [{"record_id": i, "internal_patient_id": "p", "treating_provider_npi": f"{i % 3}", "treating_provider_name": f"Name {i % 3}",
+             "encounter_location_name": "Clinic", "encounter_location_address": place, "source_system": "s",
+             "received_ts": dt.datetime(2022 + i // 12, i % 12 + 1, 5)} for i in range(36)]  # made up, a row a month
+    refreshed = GR.refresh_gold(spark, registry, changes, spark.createDataFrame(rows, encounters.schema), str(tmp_path))
+    assert {(r["provider_npi"], r["canonical_provider_name"]) for r in refreshed.collect()} == {(f"{n}", f"Name {n}") for n in range(3)}
+    table = BatchTable(spark, str(tmp_path))
+    assert len(table.sizes) == 13 and table.step == 4  # the extract, and twelve quarters in two parts
+    assert table.read().where("link IS NOT NULL").count() == 3
