@@ -35,14 +35,17 @@ def test_equals_the_view_built_at_once(spark, data_root, tmp_path):
     assert rows_of(GR.current_view(table)) == rows_of(_built_at_once(spark, folder, events))
 
 
-def test_a_batch_stores_only_links_that_it_changes(spark, data_root, tmp_path):
-    folder = f"{data_root}/odd"
-    registry, changes, encounters = (t(spark, folder).limit(0) for t in (T.registry, T.registry_changes, T.encounters))
+def test_a_batch_stores_only_links_that_it_changes(spark, tmp_path):
+    address = "struct<line1: string, line2: string, city: string, state: string, postal_code: string>"
+    record = f"npi string, provider_name string, primary_specialty string, practice_name string, practice_address {address}"
+    registry = spark.createDataFrame([], f"{record}, row_id long, updated_ts timestamp")
+    changes = spark.createDataFrame([], f"{record}, change_id long, batch_id long, change_type string, changed_ts timestamp")
     place = {"line1": "1 Elm St", "line2": None, "city": "Troy", "state": "NY", "postal_code": "12180"}
-    rows = [{"record_id": i, "internal_patient_id": "p", "treating_provider_npi": f"{i % 3}", "treating_provider_name": f"Name {i % 3}",
-             "encounter_location_name": "Clinic", "encounter_location_address": place, "source_system": "s",
-             "received_ts": dt.datetime(2022 + i // 12, i % 12 + 1, 5)} for i in range(36)]  # made up, a row a month
-    refreshed = GR.refresh_gold(spark, registry, changes, spark.createDataFrame(rows, encounters.schema), str(tmp_path))
+    # Made up for the test: a visit a month to three providers in turn.
+    rows = [(i, f"{i % 3}", f"Name {i % 3}", "Clinic", place, dt.datetime(2022 + i // 12, i % 12 + 1, 5)) for i in range(36)]
+    encounters = spark.createDataFrame(rows, "record_id long, treating_provider_npi string, treating_provider_name string, "
+                                       f"encounter_location_name string, encounter_location_address {address}, received_ts timestamp")
+    refreshed = GR.refresh_gold(spark, registry, changes, encounters, str(tmp_path))
     assert {(r["provider_npi"], r["canonical_provider_name"]) for r in refreshed.collect()} == {(f"{n}", f"Name {n}") for n in range(3)}
     table = BatchTable(spark, str(tmp_path))
     assert len(table.sizes) == 13 and table.step == 4  # the extract, and twelve quarters in two parts
